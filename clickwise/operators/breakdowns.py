@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from clickwise.functions.dates import event_hour_start, local_hour, valid_epoch
 from clickwise.functions.text import referer_host, site_name
 
-_EVENTS = F.count(F.lit(1))
-_VIEWS = F.count_if(F.col("cov") == 0)
+
+
+def _events():
+    return F.count(F.lit(1))
+
+
+def _views():
+    return F.count_if(F.col("cov") == 0)
 
 
 def _engagement(events: DataFrame, keys: Sequence, users: bool = False, campaigns: bool = False) -> DataFrame:
-    aggs = [_EVENTS.alias("events"), _VIEWS.alias("views")]
+    aggs = [_events().alias("events"), _views().alias("views")]
     if users:
         aggs.append(F.count_distinct("guid").alias("users"))
     if campaigns:
@@ -47,7 +53,7 @@ def banner_engagement(events: DataFrame) -> DataFrame:
 def referer_host_traffic(events: DataFrame) -> DataFrame:
     keyed = events.withColumn("referer_host", referer_host(F.col("referer")))
     return keyed.groupBy("date", "referer_host").agg(
-        _EVENTS.alias("events"), F.count_distinct("guid").alias("users")
+        _events().alias("events"), F.count_distinct("guid").alias("users")
     )
 
 
@@ -55,7 +61,7 @@ def hourly_traffic_profile(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Events and views per location and local hour of day in ``tz``."""
     rows = events.where(valid_epoch(F.col("time_log")))
     return rows.groupBy("location", local_hour(F.col("time_log"), tz).alias("hour")).agg(
-        _EVENTS.alias("events"), _VIEWS.alias("views")
+        _events().alias("events"), _views().alias("views")
     )
 
 
@@ -97,8 +103,8 @@ def engagement_rollup(events: DataFrame) -> DataFrame:
     sets = [[F.col(c) for c in keys] for keys in ROLLUP_LEVELS.values()]
     agg = events.groupingSets(sets, *[F.col(c) for c in cols]).agg(
         F.grouping_id(*[F.col(c) for c in cols]).alias("gid"),
-        _EVENTS.alias("events"),
-        _VIEWS.alias("views"),
+        _events().alias("events"),
+        _views().alias("views"),
     )
     # grouping_id bit order: date (4), location (2), campaign (1); 1 = rolled up.
     level = (
