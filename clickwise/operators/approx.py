@@ -18,9 +18,16 @@ from clickwise.operators.reports import CAMPAIGN_KEYS
 HLL_LG_K = 12
 
 
+def sketch_key(guid):
+    """The value fed to a sketch for a guid: the sketch library skips empty
+    strings, so every guid gets a one-letter prefix ('' stays a user, NULL
+    stays NULL and is skipped)."""
+    return F.concat(F.lit("g"), guid)
+
+
 def user_sketches(events: DataFrame, keys, lg_k: int = HLL_LG_K) -> DataFrame:
     """One HLL sketch of the non-NULL guids per group."""
-    return events.groupBy(*keys).agg(F.hll_sketch_agg("guid", lg_k).alias("sketch"))
+    return events.groupBy(*keys).agg(F.hll_sketch_agg(sketch_key(F.col("guid")), lg_k).alias("sketch"))
 
 
 def estimate(sketch_col: str = "sketch"):

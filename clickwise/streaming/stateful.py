@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.functions.dates import event_date, event_time, valid_epoch
+from clickwise.operators.approx import sketch_key
 from clickwise.session import scratch_dir
 from clickwise.sources.messages import stream_archived_messages
 from clickwise.streaming.ingest import lake_rows
@@ -77,7 +78,9 @@ def user_sessions(rows: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 
 def reach_sketches(rows: DataFrame, lg_k: int = 12) -> DataFrame:
     """A HyperLogLog sketch of users per day and campaign, kept as state."""
-    agg = _dated(rows).groupBy("date", "campaign").agg(F.hll_sketch_agg("guid", lg_k).alias("sketch"))
+    agg = _dated(rows).groupBy("date", "campaign").agg(
+        F.hll_sketch_agg(sketch_key(F.col("guid")), lg_k).alias("sketch")
+    )
     return agg.select(
         "date", "campaign", F.hll_sketch_estimate("sketch").cast("double").alias("users")
     )
