@@ -268,3 +268,29 @@ UNION ALL SELECT 'campaign_reach', date, NULL, campaign, NULL, NULL, NULL, users
 UNION ALL SELECT 'repeat_users', date, NULL, NULL, NULL, NULL, NULL, users FROM ru
 """
 )
+
+REPORT_PREVIEWS_SQL = (
+    LAKE_EVENTS_SQL
+    + """
+, ce AS (""" + CAMPAIGN_ENGAGEMENT_SQL.replace(LAKE_EVENTS_SQL, "") + """)
+, le AS (""" + LOCATION_ENGAGEMENT_SQL.replace(LAKE_EVENTS_SQL, "") + """)
+, cr AS (""" + CAMPAIGN_REACH_SQL.replace(LAKE_EVENTS_SQL, "") + """)
+, ru AS (""" + REPEAT_USERS_SQL.replace(LAKE_EVENTS_SQL, "") + """)
+, ranked AS (
+  SELECT 'campaign_engagement' AS report,
+    row_number() OVER (ORDER BY date DESC NULLS LAST, campaign DESC NULLS LAST) AS rank,
+    date, NULL::INT AS location, campaign, NULL::BIGINT AS total, views, clicks, NULL::BIGINT AS users
+  FROM ce
+  UNION ALL SELECT 'location_engagement',
+    row_number() OVER (ORDER BY date DESC NULLS LAST, location DESC NULLS LAST, campaign DESC NULLS LAST),
+    date, location, campaign, total, views, clicks, NULL FROM le
+  UNION ALL SELECT 'campaign_reach',
+    row_number() OVER (ORDER BY date DESC NULLS LAST, campaign DESC NULLS LAST),
+    date, NULL, campaign, NULL, NULL, NULL, users FROM cr
+  UNION ALL SELECT 'repeat_users', row_number() OVER (ORDER BY date DESC NULLS LAST),
+    date, NULL, NULL, NULL, NULL, NULL, users FROM ru
+)
+SELECT report, rank::INT AS rank, date, location, campaign, total, views, clicks, users
+FROM ranked WHERE rank <= 20
+"""
+)

@@ -296,3 +296,41 @@ def run_user_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, ERASURE_TABLE))
+
+
+# Reference SQL (DuckDB dialect) for the read-only jobs above.
+_LAKE_UNION_SQL = """
+WITH lake AS (
+  SELECT * FROM ad_lake UNION ALL BY NAME SELECT * FROM ad_lake_legacy
+)
+"""
+
+LAKE_MERGE_SCHEMA_SQL = _LAKE_UNION_SQL + "SELECT " + ", ".join(LAKE_COLUMNS) + " FROM lake"
+
+LAKE_QUALITY_PROFILE_SQL = _LAKE_UNION_SQL + """
+, g AS (SELECT *, count(*) AS n FROM lake GROUP BY ALL)
+, d AS (
+  SELECT *, CASE WHEN year BETWEEN 1 AND 9999
+    THEN TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) END AS date
+  FROM g
+)
+SELECT date, sum(n) AS rows, sum(n - 1) AS repeated_rows,
+  coalesce(sum(n) FILTER (WHERE guid IS NULL), 0) AS null_guid,
+  coalesce(sum(n) FILTER (WHERE guid = ''), 0) AS empty_guid,
+  coalesce(sum(n) FILTER (WHERE campaign IS NULL), 0) AS null_campaign,
+  coalesce(sum(n) FILTER (WHERE campaign = ''), 0) AS empty_campaign,
+  coalesce(sum(n) FILTER (WHERE cov IS NULL OR cov NOT IN (0, 1)), 0) AS unknown_cov
+FROM d GROUP BY date
+"""
+
+REPORT_CSV_EXPORT_SQL = _LAKE_UNION_SQL + """
+, ev AS (
+  SELECT *, CASE WHEN year BETWEEN 1 AND 9999
+    THEN TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) END AS date
+  FROM lake
+)
+SELECT date, campaign,
+  count(*) FILTER (WHERE cov = 0 AND date IS NOT NULL AND campaign IS NOT NULL) AS views,
+  count(*) - count(*) FILTER (WHERE cov = 0 AND date IS NOT NULL AND campaign IS NOT NULL) AS clicks
+FROM ev GROUP BY date, campaign
+"""

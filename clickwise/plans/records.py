@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickwise.operators import records as REC
 from clickwise.operators.parse import clean_file_lines, decode_records, parse_events, parse_records
-from clickwise.schema import LAKE_COLUMNS, MESSAGE_ID, PARTITION_COLUMNS
+from clickwise.schema import EVENT_COLUMNS, EVENT_FIELDS, LAKE_COLUMNS, MESSAGE_ID, PARTITION_COLUMNS
 from clickwise.session import scratch_dir
 from clickwise.sources.files import read_file_lines
 from clickwise.sources.messages import distinct_records, read_messages
@@ -97,3 +98,87 @@ def run_file_backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill_lines(lines, lake, ledger)
     cols = ["file_name", "line_no"] + LAKE_COLUMNS
     return spark.read.parquet(lake).select(*cols)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.  Numeric fields follow
+# the lenient rule: trim code points up to U+0020, then an optional sign and
+# ASCII digits with at most one decimal point, truncated toward zero.
+def _number_sql(field: str, sql_type: str) -> str:
+    trimmed = f"regexp_replace({field}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_matches({trimmed}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+        f"THEN TRY_CAST(regexp_replace({trimmed}, '^([+-]?)([0-9]*).*$', '\\10\\2') AS {sql_type}) END"
+    )
+
+
+def _event_columns_sql(fields: str) -> str:
+    cols = []
+    for i, (name, dtype) in enumerate(EVENT_FIELDS):
+        raw = f"{fields}[{i + 1}]"
+        if isinstance(dtype, T.StringType):
+            cols.append(f"{raw} AS {name}")
+        else:
+            sql_type = "INTEGER" if isinstance(dtype, T.IntegerType) else "BIGINT"
+            cols.append(f"{_number_sql(raw, sql_type)} AS {name}")
+    return ",\n  ".join(cols)
+
+
+_HEADER_SQL = " || chr(9) || ".join(f"'{c}'" for c in EVENT_COLUMNS)
+
+PARSE_AD_LOG_SQL = f"""
+SELECT file_name, line_no,
+  {_event_columns_sql('f')}
+FROM (SELECT file_name, line_no, string_split(line, chr(9)) AS f FROM ad_log_files)
+"""
+
+FILE_BACKFILL_INGEST_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line
+  FROM (SELECT DISTINCT file_name, line_no, line FROM ad_log_files)
+), parsed AS (
+  SELECT file_name, line_no,
+    {_event_columns_sql('f')}
+  FROM (SELECT file_name, line_no, string_split(line, chr(9)) AS f FROM lines
+        WHERE line <> '' AND line <> ({_HEADER_SQL}))
+), dated AS (
+  SELECT *, CASE WHEN time_log BETWEEN -62135596800 AND 253402300799
+    THEN CAST(make_timestamp(time_log * 1000000) AS DATE) END AS d
+  FROM parsed
+)
+SELECT * EXCLUDE (d), year(d)::INTEGER AS year, month(d)::INTEGER AS month, day(d)::INTEGER AS day
+FROM dated
+"""
+
+REDELIVERY_DEDUP_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, broker_time, msg_key, msg_value FROM ad_messages
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset FROM ad_messages WHERE kafka_offset IS NOT NULL
+), n AS (
+  SELECT *, lead(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS nxt
+  FROM o
+)
+SELECT topic, kafka_partition, kafka_offset + 1 AS gap_start, nxt - 1 AS gap_end,
+  nxt - kafka_offset - 1 AS missing
+FROM n WHERE nxt > kafka_offset + 1
+"""
+
+LATE_EVENTS_BY_DAY_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, broker_time,
+    coalesce(try(decode(msg_value)), replace(msg_value::VARCHAR, '\\x09', chr(9))) AS line
+  FROM ad_messages
+), t AS (
+  SELECT broker_time, {_number_sql("split_part(line, chr(9), 1)", "BIGINT")} AS time_log FROM r
+), v AS (
+  SELECT *, epoch(broker_time)::DOUBLE AS bs FROM t
+  WHERE time_log BETWEEN -62135596800 AND 253402300799
+)
+SELECT CAST(make_timestamp(time_log * 1000000) AS DATE) AS event_date, count(*) AS events,
+  count(*) FILTER (WHERE CAST(make_timestamp(floor(bs)::BIGINT * 1000000) AS DATE)
+                   > CAST(make_timestamp(time_log * 1000000) AS DATE)) AS late_events,
+  max(floor(bs)::BIGINT - time_log) AS max_delay_seconds
+FROM v GROUP BY 1
+"""

@@ -58,8 +58,9 @@ def test_campaign_store_keeps_campaign_text(spark, sf_small, parsed):
     assert_same_rows(stored.collect(), parsed.select(*LAKE_COLUMNS).collect(), "store")
 
 
-def test_daily_report_stream_equals_batch_run(spark, sf_small):
-    streamed = run_stream_daily_reports(spark, sf_small).collect()
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_daily_report_stream_equals_batch_run(spark, sf_small, files_per_batch):
+    streamed = run_stream_daily_reports(spark, sf_small, files_per_batch).collect()
     batch = run_batch_reports(spark, sf_small, preview_rows=0).collect()
     assert_same_rows(streamed, batch, "daily reports")
 
