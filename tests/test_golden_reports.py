@@ -69,3 +69,23 @@ def test_day_follows_time_zone(spark):
     raw = spark.createDataFrame(golden.lines(), "line string")
     parsed = parse_events(raw, "line", tz="Asia/Ho_Chi_Minh").where("guid = 'u9'").collect()
     assert (parsed[0].year, parsed[0].month, parsed[0].day) == (2022, 8, 22)
+
+
+@pytest.mark.parametrize("keys", [R.CAMPAIGN_KEYS, R.LOCATION_KEYS])
+def test_sql_join_of_aggregates_equals_views_join(events, keys):
+    from clickwise.operators.named_sql import views_join_sql
+    from tests.helpers import assert_same_rows
+
+    by_sql = views_join_sql(R.cov_counts(events, keys), R.totals(events, keys), keys).collect()
+    assert_same_rows(by_sql, R.views_join(events, keys).collect(), "views join")
+
+
+def test_totals_from_counts(events):
+    from tests.helpers import assert_same_rows
+
+    counts = R.cov_counts(events, R.LOCATION_KEYS)
+    assert_same_rows(
+        R.totals_from_counts(counts, R.LOCATION_KEYS).collect(),
+        R.totals(events, R.LOCATION_KEYS).collect(),
+        "totals",
+    )
