@@ -78,7 +78,10 @@ def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
     """
     per_user = events.groupBy("date", "guid").agg(F.count(F.lit(1)).alias("events"))
     totals = per_user.groupBy("date").agg(F.sum("events").alias("day_events"))
-    u, t = per_user.alias("u"), totals.alias("t")
+    # One row per calendar day (at most 3.65 million for years 1..9999, a few
+    # hundred in practice), so the totals are broadcast and the per-user side
+    # is never shuffled by day.
+    u, t = per_user.alias("u"), F.broadcast(totals).alias("t")
     joined = u.join(t, F.col("u.date").eqNullSafe(F.col("t.date")))
     return joined.where(
         F.col("u.guid").isNotNull() & (F.col("u.events") >= F.lit(share) * F.col("t.day_events"))

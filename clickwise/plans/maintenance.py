@@ -18,7 +18,7 @@ from clickwise.operators import reports as R
 from clickwise.operators.parse import parse_records
 from clickwise.plans.export import read_report_csv, write_report_csv
 from clickwise.schema import LAKE_COLUMNS, LAKE_SCHEMA, MESSAGE_ID, PARTITION_COLUMNS
-from clickwise.session import scratch_dir
+from clickwise.session import remove_own, scratch_dir
 from clickwise.sources.lake import lake_paths, read_lake, report_input, table_path, with_date
 from clickwise.sources.messages import distinct_records, read_messages
 
@@ -38,12 +38,13 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, lake_path: str, max
     written by one task (one file) unless ``max_records_per_file`` caps files.
     """
     staged = scratch_dir(spark, "staged")
-    rows.select(*LAKE_COLUMNS).write.mode("overwrite").parquet(staged)
+    rows.select(*LAKE_COLUMNS).write.parquet(staged)
     fresh = spark.read.schema(LAKE_SCHEMA).parquet(staged).repartition(*PARTITION_COLUMNS)
     writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.partitionBy(*PARTITION_COLUMNS).parquet(lake_path)
+    remove_own(spark, staged)
 
 
 def run_lake_merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +228,7 @@ def merge_profiles(spark: SparkSession, events: DataFrame, profile_path: str) ->
         F.filter("days", lambda d: d.isNotNull()).alias("days"),
     )
     path = f"{profile_path}/version={version:08d}"
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return path
 
 
@@ -265,13 +266,14 @@ def merge_messages_into_profiles(
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     staged = scratch_dir(spark, "profile_input")
-    fresh.write.mode("overwrite").parquet(staged)
+    fresh.write.parquet(staged)
     batch = spark.read.parquet(staged)
-    if batch.isEmpty():
-        return None
-    parsed = with_date(parse_records(batch, "UTC"))
-    path = merge_profiles(spark, parsed, profile_path)
-    batch.select(*MESSAGE_ID).write.mode("append").parquet(ledger_path)
+    path = None
+    if not batch.isEmpty():
+        parsed = with_date(parse_records(batch, "UTC"))
+        path = merge_profiles(spark, parsed, profile_path)
+        batch.select(*MESSAGE_ID).write.mode("append").parquet(ledger_path)
+    remove_own(spark, staged)
     return path
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from clickwise.operators import records as REC
 from clickwise.operators.parse import clean_file_lines, decode_records, parse_events, parse_records
 from clickwise.schema import EVENT_COLUMNS, EVENT_FIELDS, LAKE_COLUMNS, MESSAGE_ID, PARTITION_COLUMNS
-from clickwise.session import scratch_dir
+from clickwise.session import remove_own, scratch_dir
 from clickwise.sources.files import read_file_lines
 from clickwise.sources.messages import distinct_records, read_messages
 
@@ -36,7 +36,7 @@ def validate_and_route(records: DataFrame, out_dir: str, tz: str = "UTC") -> Dat
     """
     spark = records.sparkSession
     checked = REC.validate_records(distinct_records(records))
-    checked.write.mode("overwrite").parquet(f"{out_dir}/checked")
+    checked.write.parquet(f"{out_dir}/checked")
     stored = spark.read.parquet(f"{out_dir}/checked")
     stored.where(~F.col("valid")).write.mode("append").parquet(f"{out_dir}/quarantine")
     good = parse_records(stored.where(F.col("valid")), tz)
@@ -80,12 +80,13 @@ def backfill_lines(lines: DataFrame, lake_path: str, ledger_path: str, tz: str =
     except Exception as err:  # no ledger yet: nothing was loaded
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    staged = f"{ledger_path}_pending"
-    fresh.write.mode("overwrite").parquet(staged)
+    staged = scratch_dir(spark, "pending_lines")
+    fresh.write.parquet(staged)
     pending = spark.read.parquet(staged)
     rows = parse_events(clean_file_lines(pending), "line", keep=["file_name", "line_no"], tz=tz)
     rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(lake_path)
     pending.select("file_name").distinct().write.mode("append").parquet(ledger_path)
+    remove_own(spark, staged)
 
 
 def run_file_backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwise.session import scratch_dir
+from clickwise.session import remove_own, scratch_dir
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -51,7 +51,7 @@ def merge_changed_rows(
     """
     spark = changed.sparkSession
     stage_in = scratch_dir(spark, "changed")
-    changed.write.mode("overwrite").parquet(stage_in)
+    changed.write.parquet(stage_in)
     fresh = spark.read.parquet(stage_in)
     schema = fresh.schema
     current = read_or_empty(spark, path, schema)
@@ -63,7 +63,7 @@ def merge_changed_rows(
         kept = superseded(existing, fresh)
     merged = kept.select(*schema.names).unionByName(fresh.select(*schema.names))
     stage_out = scratch_dir(spark, "merged")
-    merged.write.mode("overwrite").parquet(stage_out)
+    merged.write.parquet(stage_out)
     (
         spark.read.parquet(stage_out)
         .repartition(part_col)
@@ -72,6 +72,8 @@ def merge_changed_rows(
         .partitionBy(part_col)
         .parquet(path)
     )
+    remove_own(spark, stage_in)
+    remove_own(spark, stage_out)
 
 
 def bucket_of(col: str, buckets: int):
