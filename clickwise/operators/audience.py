@@ -74,18 +74,21 @@ def campaign_retention(events: DataFrame) -> DataFrame:
     """Of a campaign's users on a day, those active (in any campaign) the next
     day, and within the next seven days.
 
-    Each user-day learns the user's next active day from a window over that
-    user's active days (one row per day, so no group grows with traffic); a
-    campaign's users are then joined to it on (guid, date).
+    Each distinct (user, day, campaign) row learns the user's next active day
+    from a window over that user's rows ordered by day (the smallest day
+    after its own); the window holds at most campaigns x days rows per user,
+    bounded by the campaign vocabulary, not by traffic.  One scan, no join.
     """
     rows = events.where(_known_user() & F.col("date").isNotNull())
-    user_days = rows.select("guid", "date").distinct()
-    next_day = F.lead("date").over(Window.partitionBy("guid").orderBy("date"))
-    user_days = user_days.withColumn("next_date", next_day)
     reached = rows.select("date", "campaign", "guid").distinct()
-    joined = reached.join(user_days, ["guid", "date"])
+    later = (
+        Window.partitionBy("guid")
+        .orderBy(F.unix_date(F.col("date")))
+        .rangeBetween(1, Window.unboundedFollowing)
+    )
+    marked = reached.withColumn("next_date", F.min("date").over(later))
     gap = F.datediff(F.col("next_date"), F.col("date"))
-    return joined.groupBy("date", "campaign").agg(
+    return marked.groupBy("date", "campaign").agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if(gap == 1).alias("next_day"),
         F.count_if(gap <= 7).alias("within_7_days"),
@@ -97,29 +100,25 @@ def rolling_reach(events: DataFrame, days: int = 7) -> DataFrame:
     the campaign has rows.
 
     Each distinct (campaign, user, day) is credited to the ``days`` window
-    ends it falls in (a fixed fan-out), then counted exactly per window end.
+    ends it falls in (a fixed fan-out) and counted exactly per window end; a
+    window end is kept when the campaign has a row on that very day, which the
+    same pass records, so no join is needed.
     """
     rows = events.where(F.col("date").isNotNull())
-    active = rows.select("date", "campaign").distinct()
-    seen = rows.where(F.col("guid").isNotNull()).select("date", "campaign", "guid").distinct()
-    credited = seen.select(
-        F.explode(
-            F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1))
-        ).alias("end_date"),
+    distinct_rows = rows.select("date", "campaign", "guid").distinct()
+    credited = distinct_rows.select(
+        F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1))).alias("end_date"),
+        "date",
         "campaign",
         "guid",
     )
+    col = f"users_{days}d"
     counts = credited.groupBy("end_date", "campaign").agg(
-        F.count_distinct("guid").alias(f"users_{days}d")
-    ).withColumnRenamed("end_date", "date")
-    # NULL campaign is a group of its own, so the keys match NULL-safely.
-    a, c = active.alias("a"), counts.alias("c")
-    cond = (F.col("a.date") == F.col("c.date")) & F.col("a.campaign").eqNullSafe(F.col("c.campaign"))
-    out = a.join(c, cond, "left")
-    return out.select(
-        F.col("a.date").alias("date"),
-        F.col("a.campaign").alias("campaign"),
-        F.coalesce(F.col(f"c.users_{days}d"), F.lit(0)).alias(f"users_{days}d"),
+        F.count_distinct("guid").alias(col),
+        F.max(F.col("end_date") == F.col("date")).alias("active"),
+    )
+    return counts.where(F.col("active")).select(
+        F.col("end_date").alias("date"), "campaign", F.col(col).cast("long").alias(col)
     )
 
 
@@ -203,7 +202,12 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, sli
 
 
 def campaign_daily_rank(events: DataFrame) -> DataFrame:
-    """Per day, each campaign's dense rank by views and its rank the day before."""
+    """Per day, each campaign's dense rank by views and its rank the day before.
+
+    The rank is a window per day (one row per campaign); the previous day's
+    rank is a lag over each campaign's days, taken only when that row is
+    exactly the day before.
+    """
     views = (
         events.where(F.col("date").isNotNull() & F.col("campaign").isNotNull())
         .groupBy("date", "campaign")
@@ -212,12 +216,11 @@ def campaign_daily_rank(events: DataFrame) -> DataFrame:
     ranked = views.withColumn(
         "rank", F.dense_rank().over(Window.partitionBy("date").orderBy(F.desc("views")))
     )
-    before = ranked.select(
-        F.date_add("date", 1).alias("date"), "campaign", F.col("rank").alias("prev_rank")
-    )
-    out = ranked.join(before, ["date", "campaign"], "left")
-    return out.select(
-        "date", "campaign", "views", F.col("rank").cast("int"), F.col("prev_rank").cast("int")
+    by_campaign = Window.partitionBy("campaign").orderBy("date")
+    prev_date = F.lag("date").over(by_campaign)
+    prev_rank = F.when(prev_date == F.date_sub(F.col("date"), 1), F.lag("rank").over(by_campaign))
+    return ranked.select(
+        "date", "campaign", "views", F.col("rank").cast("int"), prev_rank.cast("int").alias("prev_rank")
     )
 
 
