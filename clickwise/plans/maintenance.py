@@ -30,16 +30,29 @@ def read_lake_folder(spark: SparkSession, lake_path: str, merge_schema: bool = T
     return read_lake(spark, [lake_path], merge_schema=merge_schema)
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, lake_path: str, max_records_per_file: int | None = None) -> None:
+def replace_partitions(
+    spark: SparkSession,
+    rows: DataFrame,
+    lake_path: str,
+    max_records_per_file: int | None = None,
+    one_file_per_day: bool = False,
+) -> None:
     """Replace the day partitions present in ``rows`` with exactly ``rows``.
 
     ``rows`` is staged first, so it may be derived from the lake itself;
-    partitions absent from ``rows`` are left as they are.  Each partition is
-    written by one task (one file) unless ``max_records_per_file`` caps files.
+    partitions absent from ``rows`` are left as they are.  With
+    ``one_file_per_day`` each partition is written by one task (one file,
+    unless ``max_records_per_file`` caps files); otherwise rows are
+    rebalanced by day, so adaptive execution splits a very large day over
+    several writers and merges small ones.
     """
     staged = scratch_dir(spark, "staged")
     rows.select(*LAKE_COLUMNS).write.parquet(staged)
-    fresh = spark.read.schema(LAKE_SCHEMA).parquet(staged).repartition(*PARTITION_COLUMNS)
+    fresh = spark.read.schema(LAKE_SCHEMA).parquet(staged)
+    if one_file_per_day:
+        fresh = fresh.repartition(*PARTITION_COLUMNS)
+    else:
+        fresh = fresh.hint("rebalance", *PARTITION_COLUMNS)
     writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -64,7 +77,9 @@ def dedup_lake(spark: SparkSession, lake_path: str) -> None:
 
 def compact_lake(spark: SparkSession, lake_path: str, max_records_per_file: int | None = None) -> None:
     """Rewrite every day partition of a lake folder as one file (rows unchanged)."""
-    replace_partitions(spark, read_lake_folder(spark, lake_path), lake_path, max_records_per_file)
+    replace_partitions(
+        spark, read_lake_folder(spark, lake_path), lake_path, max_records_per_file, one_file_per_day=True
+    )
 
 
 def erasure_ids(requests: DataFrame) -> DataFrame:
