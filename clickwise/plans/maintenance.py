@@ -83,9 +83,10 @@ def compact_lake(spark: SparkSession, lake_path: str, max_records_per_file: int
 
 
 def erasure_ids(requests: DataFrame) -> DataFrame:
-    """Requests with ``matched_id``: the guid trimmed and lower-cased, NULL if empty."""
-    ident = F.lower(F.trim(F.col("guid")))
-    return requests.withColumn("matched_id", F.when(ident != "", ident))
+    """Requests with ``matched_id``: the guid with surrounding white space
+    removed and lower-cased (an id that is empty matches nothing)."""
+    ident = F.lower(F.regexp_replace(F.col("guid"), r"(?U)^\s+|\s+$", ""))
+    return requests.withColumn("matched_id", ident)
 
 
 def erase_users(spark: SparkSession, lake_path: str, requests: DataFrame, log_path: str) -> DataFrame:
@@ -100,7 +101,7 @@ def erase_users(spark: SparkSession, lake_path: str, requests: DataFrame, log_pa
     requests carried out, then returned.
     """
     reqs = erasure_ids(requests).select("request_id", "guid", "matched_id")
-    ids = reqs.where(F.col("matched_id").isNotNull()).select("matched_id").distinct()
+    ids = reqs.where(F.col("matched_id") != "").select("matched_id").distinct()
     lake = read_lake_folder(spark, lake_path)
     keyed = lake.withColumn("matched_id", F.lower(F.col("guid")))
     hits = keyed.join(ids, "matched_id", "left_semi")

@@ -29,12 +29,13 @@ def read_dropped_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Each file is read whole (one task per file, so a file is never split
     across tasks and line numbers stay exact) and split at newlines.
     """
-    whole = spark.read.schema("value string").option("wholetext", "true").text(list(paths))
+    whole = spark.read.schema("value string").text(list(paths), wholetext=True)
     lines = whole.select(
         F.input_file_name().alias("file_name"),
         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
     )
-    # A final newline leaves one empty element after it; it is no line.
+    # A final newline leaves one empty element after it; like other empty
+    # lines it is dropped when lines are cleaned for loading.
     return lines.select(
         "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
     )

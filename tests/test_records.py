@@ -104,3 +104,23 @@ def test_backfill_loads_each_line_once(spark, sf_small):
     wanted = {(r.file_name, r.line_no) for r in raw
               if r.line.removesuffix("\r") not in ("", header)}
     assert set(keys) == wanted
+
+
+def test_dropped_text_files_read_with_line_numbers(spark, tmp_path):
+    from clickwise.operators.parse import clean_file_lines, parse_events
+    from clickwise.sources.files import read_dropped_files
+
+    header = "\t".join(n for n, _ in EVENT_FIELDS)
+    # Made-up dropped files: one with a header and CRLF endings, one plain with a blank line.
+    a = tmp_path / "a.tsv"
+    a.write_bytes((header + "\r\n1661040000\t1.1.1.1\r\n1661040060\t2.2.2.2\r\n").encode())
+    b = tmp_path / "b.tsv"
+    b.write_bytes("1661040120\t3.3.3.3\n\n1661040180\t4.4.4.4".encode())
+    lines = read_dropped_files(spark, [str(a), str(b)])
+    raw = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect() if r.line != "")
+    assert raw[0] == ("a.tsv", 1, header + "\r")
+    assert ("b.tsv", 3, "1661040180\t4.4.4.4") in raw
+    parsed = parse_events(clean_file_lines(lines), "line", keep=["file_name", "line_no"], tz="UTC").collect()
+    assert sorted((r.line_no, r.time_log, r.ip) for r in parsed) == [
+        (1, 1661040120, "3.3.3.3"), (2, 1661040000, "1.1.1.1"), (3, 1661040060, "2.2.2.2"), (3, 1661040180, "4.4.4.4"),
+    ]
