@@ -20,7 +20,7 @@ def top_k(
     order: Sequence[Column],
     k: int,
     tie_key: Sequence[str],
-    slices: int = 16,
+    slices: int = 64,
     rank_col: str = "rank",
 ) -> DataFrame:
     """The first ``k`` rows of each group by ``order`` (ties broken by the

@@ -121,26 +121,65 @@ def erase_users(spark: SparkSession, lake_path: str, requests: DataFrame, log_pa
     return done
 
 
+def row_fingerprint(columns: list[str]) -> list:
+    """Columns that identify a row's content: two 64-bit hashes over all values
+    and a mask of which values are NULL (hashing skips NULLs, so the mask
+    keeps rows that differ only in where their NULLs are apart)."""
+    cols = [F.col(c) for c in columns]
+    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return [
+        F.xxhash64(*cols).alias("h1"),
+        F.xxhash64(F.lit("second"), *reversed(cols)).alias("h2"),
+        mask.alias("null_mask"),
+    ]
+
+
 def lake_quality_profile(lake: DataFrame) -> DataFrame:
     """Per day: rows, repeated rows, missing and empty users and campaigns, and
-    unknown event kinds.  Rows are first collapsed to distinct rows with a
-    count, so repeats are found in the same pass."""
-    grouped = lake.select(*LAKE_COLUMNS).groupBy(*LAKE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    dated = with_date(grouped)
-    n = F.col("n")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, n).otherwise(0))
+    unknown event kinds.
 
+    Repeats are found exactly without shuffling whole rows: rows are grouped
+    by a fingerprint (two hashes and the NULL mask), which only equal rows are
+    guaranteed to share.  A fingerprint held by one row is a unique row; only
+    rows whose fingerprint occurs more than once (the repeats, plus any hash
+    collision) are compared on all columns.
+    """
+    rows = with_date(lake.select(*LAKE_COLUMNS))
+    fp = ["h1", "h2", "null_mask"]
     cov = F.col("cov")
-    return dated.groupBy("date").agg(
-        F.sum(n).alias("rows"),
-        F.sum(n - 1).alias("repeated_rows"),
-        weighted(F.col("guid").isNull()).alias("null_guid"),
-        weighted(F.col("guid") == "").alias("empty_guid"),
-        weighted(F.col("campaign").isNull()).alias("null_campaign"),
-        weighted(F.col("campaign") == "").alias("empty_campaign"),
-        weighted(cov.isNull() | ~cov.isin(0, 1)).alias("unknown_cov"),
+    flags = {
+        "null_guid": F.col("guid").isNull(),
+        "empty_guid": F.col("guid") == "",
+        "null_campaign": F.col("campaign").isNull(),
+        "empty_campaign": F.col("campaign") == "",
+        "unknown_cov": cov.isNull() | ~cov.isin(0, 1),
+    }
+    marked = rows.select(
+        "*", *row_fingerprint(LAKE_COLUMNS),
+        *[F.coalesce(c, F.lit(False)).cast("long").alias(n) for n, c in flags.items()],
+    )
+    groups = marked.groupBy("date", *fp).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for n in flags]
+    )
+    per_day = groups.groupBy("date").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("in_shared"),
+        *[F.sum(n).alias(n) for n in flags],
+    )
+    shared = groups.where(F.col("n") > 1).select("date", *fp).alias("s")
+    m = marked.alias("m")
+    same = F.col("m.date").eqNullSafe(F.col("s.date"))
+    for c in fp:
+        same = same & (F.col(f"m.{c}") == F.col(f"s.{c}"))
+    candidates = m.join(shared, same, "left_semi").select("date", *LAKE_COLUMNS)
+    distinct_shared = candidates.distinct().groupBy("date").agg(F.count(F.lit(1)).alias("distinct_shared"))
+    p, d = per_day.alias("p"), distinct_shared.alias("d")
+    joined = p.join(d, F.col("p.date").eqNullSafe(F.col("d.date")), "left")
+    return joined.select(
+        F.col("p.date").alias("date"),
+        F.col("rows").cast("long"),
+        (F.col("in_shared") - F.coalesce(F.col("distinct_shared"), F.lit(0))).cast("long").alias("repeated_rows"),
+        *[F.col(n).cast("long").alias(n) for n in flags],
     )
 
 

@@ -134,3 +134,17 @@ def test_hourly_profile_counts_every_timed_row(spark, sf_small, tz):
     ).count()
     assert sum(r.events for r in rows) == timed
     assert all(0 <= r.hour <= 23 for r in rows)
+
+
+def test_quality_profile_tells_null_positions_apart(spark):
+    from clickwise.schema import LAKE_SCHEMA
+
+    base = {c: None for c in LAKE_COLUMNS}
+    base.update(year=2026, month=1, day=2, cov=0)
+    # Made-up rows: the same text in different columns, NULL elsewhere, plus one exact repeat.
+    a = dict(base, guid=None, campaign="x")
+    b = dict(base, guid="x", campaign=None)
+    rows = [tuple(r[c] for c in LAKE_COLUMNS) for r in (a, b, b)]
+    lake = spark.createDataFrame(rows, LAKE_SCHEMA)
+    out = M.lake_quality_profile(lake).collect()
+    assert [(r.rows, r.repeated_rows, r.null_guid, r.null_campaign) for r in out] == [(3, 1, 1, 2)]
