@@ -29,30 +29,33 @@ def identity_components(events: DataFrame, checkpoint_every: int = CHECKPOINT_EV
     """One row per user id: its component (smallest id in it) and size."""
     shared_root(events.sparkSession)
     nodes = events.where(F.col("guid").isNotNull() & (F.col("guid") != "")).select("guid").distinct()
-    edges = guid_ip_edges(events).checkpoint()
-    labels = edges.select("guid").distinct().withColumn("label", F.col("guid")).checkpoint()
+    edges = guid_ip_edges(events).persist()
+    labels = edges.select("guid").distinct().withColumn("label", F.col("guid"))
     held = None
     rounds = 0
     while True:
         rounds += 1
-        ip_label = edges.join(labels, "guid").groupBy("ip").agg(F.min("label").alias("ip_label"))
-        offered = edges.join(ip_label, "ip").groupBy("guid").agg(F.min("ip_label").alias("offer"))
-        step = labels.join(offered, "guid", "left").select(
-            "guid",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("moved"),
+        ip_label = edges.join(labels, "guid").groupBy("ip").agg(F.min("label").alias("label"))
+        offers = edges.join(ip_label, "ip").select("guid", "label", F.lit(None).cast("string").alias("own"))
+        own = labels.select("guid", "label", F.col("label").alias("own"))
+        # Each user takes the smallest label offered by its addresses or its own.
+        step = offers.unionByName(own).groupBy("guid").agg(
+            F.min("label").alias("label"), F.min("own").alias("own")
         )
+        step = step.persist()
         if rounds % checkpoint_every == 0:
-            step = step.checkpoint()
-        else:
-            step = step.persist()
-        moved = step.where(F.col("moved")).limit(1).count()
+            # Cut the lineage (read back from the checkpoint folder, not recomputed).
+            cut = step.checkpoint()
+            step.unpersist()
+            step = cut.persist()
+        moved = step.where(F.col("label") < F.col("own")).limit(1).count()
         if held is not None:
             held.unpersist()
         held = step
         labels = step.select("guid", "label")
         if moved == 0:
             break
+    edges.unpersist()
     comp = nodes.join(labels, "guid", "left").select(
         "guid", F.coalesce(F.col("label"), F.col("guid")).alias("component")
     )

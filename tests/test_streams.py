@@ -127,3 +127,17 @@ def test_golden_rows_through_both_report_streams(spark):
     reach = [r.users for r in days if r.report == "campaign_reach" and r.campaign == "100"]
     rep = [r.users for r in days if r.report == "repeat_users"]
     assert (ce, reach, rep) == ([(4, 2)], [4], [2])
+
+
+def test_kafka_source_options_and_columns(spark):
+    from clickwise.sources.messages import kafka_options, kafka_records
+
+    opts = kafka_options(["b1:9092", "b2:9092"], "adlog.events")
+    assert opts["kafka.bootstrap.servers"] == "b1:9092,b2:9092"
+    assert opts["subscribe"] == "adlog.events" and opts["startingOffsets"] == "latest"
+    # A made-up frame with the Kafka source's column layout.
+    raw = spark.createDataFrame(
+        [(b"k", b"v", "adlog.events", 3, 42, None, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    assert kafka_records(raw).columns == ["topic", "kafka_partition", "kafka_offset", "broker_time", "msg_key", "msg_value"]
