@@ -3,7 +3,8 @@
 Each stream keeps one copy of each Kafka record, parses it as the lake ingest
 does, and maintains its result as Structured Streaming state: running
 engagement totals per day and campaign, hourly event-time windows, user
-sessions (session windows), and HyperLogLog sketches of reach.  No watermark
+sessions (per-user session lists kept with ``applyInPandasWithState``), and
+HyperLogLog sketches of reach.  No watermark
 is put on event time, so late events still count in their own day, hour or
 session.  Changed rows are merged into a Parquet result table after every
 trigger (``sinks.merge_changed_rows``); a replayed trigger merges the same
@@ -21,10 +22,9 @@ from clickwise.operators.approx import sketch_key
 from clickwise.session import scratch_dir
 from clickwise.sources.messages import stream_archived_messages
 from clickwise.streaming.ingest import lake_rows
-from clickwise.streaming.sinks import bucket_of, merge_changed_rows, read_or_empty
+from clickwise.streaming.sinks import merge_changed_rows, read_or_empty
 from clickwise.streaming.triggers import AVAILABLE_NOW, HOURLY, with_trigger
 
-SESSION_GAP = "30 minutes"
 SESSION_BUCKETS = 64
 
 
@@ -56,26 +56,6 @@ def hourly_engagement(rows: DataFrame) -> DataFrame:
     ).withColumn("day", F.to_date(F.col("window_start")))
 
 
-def user_sessions(rows: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Session windows per user; a gap of ``gap`` or more starts a new session."""
-    ok = F.col("guid").isNotNull() & (F.col("guid") != "") & valid_epoch(F.col("time_log"))
-    timed = rows.where(ok).withColumn("event_time", event_time(F.col("time_log")))
-    agg = timed.groupBy("guid", F.session_window("event_time", gap)).agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.collect_set("campaign").alias("campaign_set"),
-    )
-    return agg.select(
-        "guid",
-        "session_start",
-        "session_end",
-        "events",
-        F.size("campaign_set").cast("long").alias("campaigns"),
-        bucket_of("guid", SESSION_BUCKETS).alias("bucket"),
-    )
-
-
 def reach_sketches(rows: DataFrame, lg_k: int = 12) -> DataFrame:
     """A HyperLogLog sketch of users per day and campaign, kept as state."""
     agg = _dated(rows).groupBy("date", "campaign").agg(
@@ -86,6 +66,74 @@ def reach_sketches(rows: DataFrame, lg_k: int = 12) -> DataFrame:
     )
 
 
+SESSION_GAP_SECONDS = 1800
+SESSION_OUTPUT = (
+    "guid string, session_start timestamp, session_end timestamp, events long, campaigns long, bucket int"
+)
+SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>, campaign_sets array<array<string>>"
+
+
+def _merge_sessions(key, batches, state):
+    """Merge one user's new events into its stored sessions; emit the sessions
+    that changed.  Sessions are intervals [first, last event]; an event or
+    session less than the gap after the previous one's end joins it, so a
+    late event that bridges two sessions merges them."""
+    import numpy as np
+    import pandas as pd
+
+    guid = key[0]
+    frames = [b for b in batches if len(b)]
+    times = np.concatenate([b["time_log"].to_numpy(dtype="int64") for b in frames]) if frames else np.array([], "int64")
+    camps = [c for b in frames for c in b["campaign"].tolist()]
+    items = []  # (start, end, count, campaigns, is_new)
+    if state.exists:
+        starts, ends, counts, sets = state.get
+        for s0, e0, n0, c0 in zip(starts, ends, counts, sets):
+            items.append((int(s0), int(e0), int(n0), set(c0 or []), False))
+    for t, c in zip(times.tolist(), camps):
+        items.append((t, t, 1, {c} if c is not None else set(), True))
+    items.sort(key=lambda x: (x[0], x[1]))
+    merged = []
+    for s0, e0, n0, c0, new in items:
+        if merged and s0 - merged[-1][1] < SESSION_GAP_SECONDS:
+            ms, me, mn, mc, mnew = merged[-1]
+            merged[-1] = (ms, max(me, e0), mn + n0, mc | c0, mnew or new)
+        else:
+            merged.append((s0, e0, n0, set(c0), new))
+    state.update((
+        [m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged],
+        [sorted(m[3]) for m in merged],
+    ))
+    changed = [m for m in merged if m[4]]
+    bucket = None
+    if changed:
+        import zlib
+
+        bucket = zlib.crc32(guid.encode("utf-8", "surrogatepass")) % SESSION_BUCKETS
+    yield pd.DataFrame(
+        {
+            "guid": [guid] * len(changed),
+            "session_start": pd.to_datetime([m[0] for m in changed], unit="s", utc=True),
+            "session_end": pd.to_datetime([m[1] for m in changed], unit="s", utc=True),
+            "events": [m[2] for m in changed],
+            "campaigns": [len(m[3]) for m in changed],
+            "bucket": [bucket] * len(changed),
+        }
+    )
+
+
+def session_updates(rows: DataFrame) -> DataFrame:
+    """Changed user sessions per trigger, with open and closed sessions of
+    every user kept as streaming state (``applyInPandasWithState``)."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    ok = F.col("guid").isNotNull() & (F.col("guid") != "") & valid_epoch(F.col("time_log"))
+    events = rows.where(ok).select("guid", "time_log", "campaign")
+    return events.groupBy("guid").applyInPandasWithState(
+        _merge_sessions, SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
 def _sessions_superseded(existing: DataFrame, changed: DataFrame) -> DataFrame:
     """Existing sessions of a user that a changed session covers were merged into it."""
     e, c = existing.alias("e"), changed.alias("c")
@@ -100,15 +148,12 @@ def _sessions_superseded(existing: DataFrame, changed: DataFrame) -> DataFrame:
 VIEWS = {
     "engagement_totals": (engagement_totals, "date", ["date", "campaign"], None),
     "hourly_engagement": (hourly_engagement, "day", ["window_start", "campaign"], None),
-    "user_sessions": (user_sessions, "bucket", ["guid", "session_start"], _sessions_superseded),
+    "user_sessions": (session_updates, "bucket", ["guid", "session_start"], _sessions_superseded),
     "reach": (reach_sketches, "date", ["date", "campaign"], None),
 }
 
-# Session windows merge earlier sessions when a late event bridges them, and
-# Spark emits session windows only in append (watermark-closed) or complete
-# mode.  Without a watermark the view runs in complete mode and each trigger
-# replaces the touched buckets with every current session of those buckets.
-COMPLETE_MODE_VIEWS = {"user_sessions"}
+# Views whose result is re-emitted whole on every trigger.
+COMPLETE_MODE_VIEWS: set[str] = set()
 
 
 def start_stateful_view(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -141,3 +142,25 @@ def test_kafka_source_options_and_columns(spark):
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
     )
     assert kafka_records(raw).columns == ["topic", "kafka_partition", "kafka_offset", "broker_time", "msg_key", "msg_value"]
+
+
+def test_late_event_merges_two_sessions(spark, tmp_path):
+    from clickwise.schema import EVENT_COLUMNS, MESSAGE_SCHEMA
+    from clickwise.sources.messages import stream_messages
+
+    def record(offset, t, campaign):
+        fields = ["0"] * len(EVENT_COLUMNS)
+        fields[0], fields[6], fields[11] = str(t), "g1", campaign
+        return ("adlog.events", 0, offset, dt.datetime(2026, 11, 29, 0, 0, offset), None, "\t".join(fields).encode())
+
+    # Made-up records: two sessions 50 minutes apart, then a late event between them.
+    landing, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    first = [record(1, 1796000000, "a"), record(2, 1796003000, "b")]
+    late = [record(3, 1796001500, "c")]
+    results = []
+    for drop in (first, late):
+        spark.createDataFrame(drop, MESSAGE_SCHEMA).write.mode("append").parquet(landing)
+        q = stateful.start_stateful_view(stream_messages(spark, landing), "user_sessions", out, cp, AVAILABLE_NOW)
+        q.awaitTermination()
+        results.append(sorted((r.events, r.campaigns) for r in spark.read.parquet(out).collect()))
+    assert results == [[(1, 1), (1, 1)], [(3, 3)]]
