@@ -19,86 +19,107 @@ def _current_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct users per day."""
     return A.daily_active_users(_lake(spark, data_dir))
 
 
 def run_campaign_location_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per day, location and campaign."""
     return A.campaign_location_reach(_lake(spark, data_dir))
 
 
 def run_campaign_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and campaign, how many users saw it once, twice, and so on."""
     return A.campaign_frequency_histogram(_lake(spark, data_dir))
 
 
 def run_campaigns_per_user_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many users were reached by one, two or more campaigns."""
     return A.campaigns_per_user_distribution(_lake(spark, data_dir))
 
 
 def run_new_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: active users, users first seen in the lake, users flagged new by the log."""
     return A.new_users_per_day(_lake(spark, data_dir))
 
 
 def run_campaign_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of a campaign's users on a day, those back the next day and within seven days."""
     return A.campaign_retention(_lake(spark, data_dir))
 
 
 def run_rolling_7d_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per campaign over the seven days ending on each day."""
     return A.rolling_reach(_lake(spark, data_dir), 7)
 
 
 def run_campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, campaign pairs with the users they share."""
     return A.campaign_overlap(_lake(spark, data_dir))
 
 
 def run_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User sessions split by 30 minutes of inactivity, from the stored event times."""
     return A.user_sessions(_current_lake(spark, data_dir))
 
 
 def run_campaign_daily_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, each campaign's dense rank by views and its rank the day before."""
     return A.campaign_daily_rank(_lake(spark, data_dir))
 
 
 def run_top_campaigns_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and location, the three campaigns with the most views."""
     return A.top_campaigns_per_location(_lake(spark, data_dir))
 
 
 def run_top_domains_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the ten sites that reached the most distinct users."""
     return A.top_domains_by_reach(_lake(spark, data_dir))
 
 
 def run_top_ips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the twenty client addresses with the most events."""
     return A.top_ips_per_day(_lake(spark, data_dir))
 
 
 def run_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and views by day-location-campaign, day-campaign, day and overall."""
     return B.engagement_rollup(_lake(spark, data_dir))
 
 
 def run_cov_code_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and campaign, event counts with one column per event-kind code."""
     return B.cov_code_pivot(_lake(spark, data_dir))
 
 
 def run_domain_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, views, clicks and users per day and normalised site."""
     return B.domain_engagement(_lake(spark, data_dir))
 
 
 def run_zone_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, views, clicks and campaigns per day and ad slot."""
     return B.zone_engagement(_lake(spark, data_dir))
 
 
 def run_banner_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, views, clicks and users per day, campaign and banner."""
     return B.banner_engagement(_lake(spark, data_dir))
 
 
 def run_referer_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and users per day and referring host."""
     return B.referer_host_traffic(_lake(spark, data_dir))
 
 
 def run_hourly_traffic_profile(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
+    """Events and views per location and local hour of day in ``tz``."""
     return B.hourly_traffic_profile(_current_lake(spark, data_dir), tz)
 
 
 def run_hourly_campaign_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, views and clicks per campaign and UTC hour of event time."""
     return B.hourly_campaign_engagement(_current_lake(spark, data_dir))
 
 

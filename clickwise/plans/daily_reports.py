@@ -24,70 +24,87 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_campaign_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and clicks per day and campaign over both lake tables."""
     return R.campaign_engagement(_events(spark, data_dir))
 
 
 def run_location_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, views and clicks per day, location and campaign."""
     return R.location_engagement(_events(spark, data_dir))
 
 
 def run_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users per day and campaign."""
     return R.campaign_reach(_events(spark, data_dir))
 
 
 def run_numeric_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per day and campaign, for campaign ids that read as numbers of at most ten digits."""
     return R.campaign_reach(_events(spark, data_dir), numeric_campaigns=True)
 
 
 def run_repeat_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, users with more than one campaign-tagged event."""
     return R.repeat_users(_events(spark, data_dir))
 
 
 def run_multi_campaign_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, users seen in more than one distinct campaign."""
     return R.multi_campaign_users(_events(spark, data_dir))
 
 
 def run_location_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location engagement with the shares of views and clicks in the total."""
     return R.location_rates(_events(spark, data_dir))
 
 
 def run_campaign_engagement_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign engagement with the documented coding (cov 1 view, cov 0 click)."""
     return R.campaign_engagement(_events(spark, data_dir), view_code=1, click_code=0)
 
 
 def run_location_engagement_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location engagement with the documented coding (cov 1 view, cov 0 click)."""
     return R.location_engagement(_events(spark, data_dir), view_code=1, click_code=0)
 
 
 def run_campaign_cov_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per day, campaign and event-kind code."""
     return R.cov_counts(_events(spark, data_dir), R.CAMPAIGN_KEYS)
 
 
 def run_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per day and campaign."""
     return R.totals(_events(spark, data_dir), R.CAMPAIGN_KEYS)
 
 
 def run_location_cov_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per day, location, campaign and event-kind code."""
     return R.cov_counts(_events(spark, data_dir), R.LOCATION_KEYS)
 
 
 def run_location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per day, location and campaign."""
     return R.totals(_events(spark, data_dir), R.LOCATION_KEYS)
 
 
 def run_user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and user, the events that carry a campaign."""
     return R.user_event_counts(_events(spark, data_dir))
 
 
 def run_repeat_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user-days behind the repeat-user count."""
     return R.repeat_user_list(_events(spark, data_dir))
 
 
 def run_campaign_views_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day-campaign total with its view count, NULL where there was no view."""
     return R.views_join(_events(spark, data_dir), R.CAMPAIGN_KEYS)
 
 
 def run_location_views_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day-location-campaign total with its view count, NULL where there was no view."""
     return R.views_join(_events(spark, data_dir), R.LOCATION_KEYS)
 
 

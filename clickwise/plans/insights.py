@@ -11,30 +11,37 @@ from clickwise.sources.lake import lake_events
 
 
 def run_approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per day and campaign (HyperLogLog)."""
     return AP.approx_campaign_reach(lake_events(spark, data_dir))
 
 
 def run_approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per day and over the whole lake."""
     return AP.approx_daily_users(lake_events(spark, data_dir))
 
 
 def run_approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, approximate median and tail of events per user."""
     return AP.approx_user_activity_quantiles(lake_events(spark, data_dir))
 
 
 def run_approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, users with at least one percent of the day's events."""
     return AP.heavy_users(lake_events(spark, data_dir))
 
 
 def run_identity_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User ids grouped into components linked by shared client addresses."""
     return identity_components(lake_events(spark, data_dir))
 
 
 def run_click_view_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and campaign, clicks preceded by a view within 24 hours."""
     return click_view_attribution(lake_events(spark, data_dir, include_legacy=False))
 
 
 def run_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign hours more than three standard deviations above the campaign's mean."""
     return traffic_anomalies(lake_events(spark, data_dir, include_legacy=False))
 
 

@@ -184,6 +184,7 @@ def lake_quality_profile(lake: DataFrame) -> DataFrame:
 
 
 def run_lake_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, rows, repeated rows, missing users and campaigns, unknown event kinds."""
     return lake_quality_profile(read_lake(spark, lake_paths(data_dir)))
 
 
@@ -208,6 +209,7 @@ def stratified_sample(
 
 
 def run_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-percent sample drawn independently within each campaign."""
     lake = read_lake(spark, lake_paths(data_dir))
     return stratified_sample(lake, "campaign", 0.01).select(*LAKE_COLUMNS)
 
@@ -222,6 +224,7 @@ def export_report(report: DataFrame, keys: list[str], out_dir: str) -> DataFrame
 
 
 def run_report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export campaign engagement as delimited text and read it back."""
     report = R.campaign_engagement(report_input(read_lake(spark, lake_paths(data_dir))))
     return export_report(report, R.CAMPAIGN_KEYS, scratch_dir(spark, "report_export"))
 

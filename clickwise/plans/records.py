@@ -45,18 +45,22 @@ def validate_and_route(records: DataFrame, out_dir: str, tz: str = "UTC") -> Dat
 
 
 def run_validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate records, quarantine the bad ones and load the good ones; return the checks."""
     return validate_and_route(read_messages(spark, data_dir), scratch_dir(spark, "validate"))
 
 
 def run_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing offsets per topic partition."""
     return REC.offset_gaps(read_messages(spark, data_dir))
 
 
 def run_late_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day, events arriving after the day ended and the longest delay."""
     return REC.late_events_by_day(distinct_records(read_messages(spark, data_dir)))
 
 
 def run_event_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour, approximate quantiles of the delay from event to broker."""
     return REC.event_lag_quantiles(distinct_records(read_messages(spark, data_dir)))
 
 

@@ -182,22 +182,26 @@ def run_view(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
 
 
 def run_stream_engagement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running views and clicks per day and campaign kept as stream state."""
     return run_view(spark, data_dir, "engagement_totals").select("date", "campaign", "views", "clicks")
 
 
 def run_stream_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly event-time windows of engagement kept as stream state."""
     return run_view(spark, data_dir, "hourly_engagement").select(
         "window_start", "campaign", "events", "views", "clicks"
     )
 
 
 def run_stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User sessions kept as stream state; late events merge sessions."""
     return run_view(spark, data_dir, "user_sessions").select(
         "guid", "session_start", "session_end", "events", "campaigns"
     )
 
 
 def run_stream_approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog reach per day and campaign kept as stream state."""
     return run_view(spark, data_dir, "reach").select("date", "campaign", "users")
 
 
