@@ -43,6 +43,23 @@ def campaign_frequency_histogram(events: DataFrame) -> DataFrame:
     return per_user.groupBy("date", "campaign", "frequency").agg(F.count(F.lit(1)).alias("users"))
 
 
+def frequency_cap_breaches(events: DataFrame, cap: int = 10) -> DataFrame:
+    """Per day and campaign, users who saw the campaign more than ``cap``
+    times and the events beyond the cap: the audit behind frequency capping.
+    Groups without a breach have no row."""
+    per_user = (
+        events.where(F.col("guid").isNotNull() & (F.col("guid") != ""))
+        .groupBy("date", "campaign", "guid")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > cap)
+    )
+    return per_user.groupBy("date", "campaign").agg(
+        F.count(F.lit(1)).alias("users_over_cap"),
+        F.sum(F.col("n") - cap).cast("long").alias("excess_events"),
+        F.max("n").alias("max_frequency"),
+    )
+
+
 def campaigns_per_user_distribution(events: DataFrame) -> DataFrame:
     """Per day, how many users were reached by exactly n distinct campaigns."""
     per_user = (

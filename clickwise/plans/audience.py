@@ -33,6 +33,11 @@ def run_campaign_frequency_histogram(spark: SparkSession, data_dir: str) -> Data
     return A.campaign_frequency_histogram(_lake(spark, data_dir))
 
 
+def run_frequency_cap_breaches(spark: SparkSession, data_dir: str, cap: int = 10) -> DataFrame:
+    """Per day and campaign, users over a frequency cap of ``cap`` events and the excess events."""
+    return A.frequency_cap_breaches(_lake(spark, data_dir), cap)
+
+
 def run_campaigns_per_user_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many users were reached by one, two or more campaigns."""
     return A.campaigns_per_user_distribution(_lake(spark, data_dir))
@@ -158,6 +163,15 @@ SELECT date, campaign, frequency, count(*) AS users FROM (
 ) GROUP BY date, campaign, frequency
 """
 
+FREQUENCY_CAP_BREACHES_SQL = LAKE_EVENTS_SQL + """
+SELECT date, campaign, count(*) AS users_over_cap, sum(n - 10)::BIGINT AS excess_events,
+  max(n) AS max_frequency
+FROM (
+  SELECT date, campaign, guid, count(*) AS n FROM ev WHERE guid IS NOT NULL AND guid <> ''
+  GROUP BY date, campaign, guid
+) WHERE n > 10 GROUP BY date, campaign
+"""
+
 CAMPAIGNS_PER_USER_DISTRIBUTION_SQL = LAKE_EVENTS_SQL + """
 SELECT date, campaigns, count(*) AS users FROM (
   SELECT date, guid, count(DISTINCT campaign) AS campaigns FROM ev WHERE guid IS NOT NULL
