@@ -43,7 +43,7 @@ def campaign_frequency_histogram(events: DataFrame) -> DataFrame:
     return per_user.groupBy("date", "campaign", "frequency").agg(F.count(F.lit(1)).alias("users"))
 
 
-def frequency_cap_breaches(events: DataFrame, cap: int = 10) -> DataFrame:
+def frequency_cap_breaches(events: DataFrame, cap: int = 2) -> DataFrame:
     """Per day and campaign, users who saw the campaign more than ``cap``
     times and the events beyond the cap: the audit behind frequency capping.
     Groups without a breach have no row."""

@@ -33,7 +33,7 @@ def run_campaign_frequency_histogram(spark: SparkSession, data_dir: str) -> Data
     return A.campaign_frequency_histogram(_lake(spark, data_dir))
 
 
-def run_frequency_cap_breaches(spark: SparkSession, data_dir: str, cap: int = 10) -> DataFrame:
+def run_frequency_cap_breaches(spark: SparkSession, data_dir: str, cap: int = 2) -> DataFrame:
     """Per day and campaign, users over a frequency cap of ``cap`` events and the excess events."""
     return A.frequency_cap_breaches(_lake(spark, data_dir), cap)
 
@@ -164,12 +164,12 @@ SELECT date, campaign, frequency, count(*) AS users FROM (
 """
 
 FREQUENCY_CAP_BREACHES_SQL = LAKE_EVENTS_SQL + """
-SELECT date, campaign, count(*) AS users_over_cap, sum(n - 10)::BIGINT AS excess_events,
+SELECT date, campaign, count(*) AS users_over_cap, sum(n - 2)::BIGINT AS excess_events,
   max(n) AS max_frequency
 FROM (
   SELECT date, campaign, guid, count(*) AS n FROM ev WHERE guid IS NOT NULL AND guid <> ''
   GROUP BY date, campaign, guid
-) WHERE n > 10 GROUP BY date, campaign
+) WHERE n > 2 GROUP BY date, campaign
 """
 
 CAMPAIGNS_PER_USER_DISTRIBUTION_SQL = LAKE_EVENTS_SQL + """
