@@ -60,17 +60,24 @@ def engagement(
     view_code: int = 0,
     click_code: int | None = None,
     with_total: bool = False,
+    require_known_keys: bool = True,
+    numeric_campaigns: bool = False,
 ) -> DataFrame:
     """Views and clicks per group.
 
     With ``click_code`` None (the stored coding) views count rows with
-    ``cov = view_code`` whose keys are all known and clicks are the rest of
-    the group.  With a ``click_code`` both are plain conditional counts and
-    rows of any other code count in neither.
+    ``cov = view_code`` and clicks are the rest of the group; a view is only
+    credited when every key is known unless ``require_known_keys`` is False.
+    With a ``click_code`` both are plain conditional counts and rows of any
+    other code count in neither.  ``numeric_campaigns`` keeps only campaign
+    ids that read as a number of at most ten digits.
     """
+    if numeric_campaigns:
+        events = events.where(reads_as_campaign_number(F.col("campaign")))
     total = F.count(F.lit(1))
     if click_code is None:
-        views = F.count_if((F.col("cov") == view_code) & _keys_known(keys))
+        credited = _keys_known(keys) if require_known_keys else F.lit(True)
+        views = F.count_if((F.col("cov") == view_code) & credited)
         aggs = [total.alias("total"), views.alias("views")]
         out = events.groupBy(*keys).agg(*aggs)
         out = out.withColumn("clicks", F.col("total") - F.col("views"))
@@ -84,14 +91,14 @@ def engagement(
     return out.select(*cols)
 
 
-def campaign_engagement(events: DataFrame, view_code: int = 0, click_code: int | None = None) -> DataFrame:
-    """Views and clicks per day and campaign."""
-    return engagement(events, CAMPAIGN_KEYS, view_code, click_code)
+def campaign_engagement(events: DataFrame, view_code: int = 0, click_code: int | None = None, **options) -> DataFrame:
+    """Views and clicks per day and campaign (options as for ``engagement``)."""
+    return engagement(events, CAMPAIGN_KEYS, view_code, click_code, **options)
 
 
-def location_engagement(events: DataFrame, view_code: int = 0, click_code: int | None = None) -> DataFrame:
-    """Events, views and clicks per day, location and campaign."""
-    return engagement(events, LOCATION_KEYS, view_code, click_code, with_total=True)
+def location_engagement(events: DataFrame, view_code: int = 0, click_code: int | None = None, **options) -> DataFrame:
+    """Events, views and clicks per day, location and campaign (options as for ``engagement``)."""
+    return engagement(events, LOCATION_KEYS, view_code, click_code, with_total=True, **options)
 
 
 def location_rates(events: DataFrame) -> DataFrame:

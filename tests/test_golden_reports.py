@@ -89,3 +89,21 @@ def test_totals_from_counts(events):
         R.totals(events, R.LOCATION_KEYS).collect(),
         "totals",
     )
+
+
+def test_engagement_options(events):
+    loose = {(r.date, r.campaign): (r.views, r.clicks)
+             for r in R.campaign_engagement(events, require_known_keys=False).collect()}
+    assert loose[(golden.D21, None)] == (1, 1)
+    assert loose[(None, "100")] == (1, 0)
+    numeric = {r.campaign for r in R.campaign_engagement(events, numeric_campaigns=True).collect()}
+    assert numeric == {"100", "99"}
+
+
+def test_multi_campaign_never_exceeds_repeat_users(spark, sf_medium):
+    from clickwise.sources.lake import lake_events
+
+    ev = report_input(lake_events(spark, sf_medium))
+    repeat = {r.date: r.users for r in R.repeat_users(ev).collect()}
+    for r in R.multi_campaign_users(ev).collect():
+        assert r.users <= repeat.get(r.date, 0)
