@@ -70,15 +70,49 @@ def distinct_rows(lake: DataFrame) -> DataFrame:
     return lake.select(*LAKE_COLUMNS).distinct()
 
 
+def _in_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Rows whose (year, month, day) is listed in ``partitions`` (NULLs equal)."""
+    r, p = rows.alias("r"), partitions.alias("p")
+    same = None
+    for c in PARTITION_COLUMNS:
+        term = F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}"))
+        same = term if same is None else same & term
+    return r.join(p, same, "left_semi")
+
+
 def dedup_lake(spark: SparkSession, lake_path: str) -> None:
-    """Rewrite the partitions of a lake folder without exact repeated rows."""
-    replace_partitions(spark, distinct_rows(read_lake_folder(spark, lake_path)), lake_path)
+    """Rewrite the partitions of a lake folder that hold exact repeated rows,
+    without the repeats; partitions without repeats are not touched.
+
+    Partitions with repeats are found from row fingerprints (two hashes and
+    the NULL mask, shuffled instead of whole rows); only their rows go
+    through the exact whole-row de-duplication and the rewrite.
+    """
+    lake = read_lake_folder(spark, lake_path)
+    fp = lake.select(*PARTITION_COLUMNS, *row_fingerprint(LAKE_COLUMNS))
+    repeats = (
+        fp.groupBy(*PARTITION_COLUMNS, "h1", "h2", "null_mask")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select(*PARTITION_COLUMNS)
+        .distinct()
+    )
+    affected = _in_partitions(lake, repeats)
+    replace_partitions(spark, distinct_rows(affected), lake_path)
 
 
 def compact_lake(spark: SparkSession, lake_path: str, max_records_per_file: int | None = None) -> None:
-    """Rewrite every day partition of a lake folder as one file (rows unchanged)."""
+    """Rewrite every day partition of a lake folder that has more than one
+    file as a single file (rows unchanged); compact partitions are not touched."""
+    lake = read_lake_folder(spark, lake_path)
+    files = lake.select(*PARTITION_COLUMNS, F.input_file_name().alias("file")).distinct()
+    scattered = (
+        files.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("files"))
+        .where(F.col("files") > 1)
+        .select(*PARTITION_COLUMNS)
+    )
     replace_partitions(
-        spark, read_lake_folder(spark, lake_path), lake_path, max_records_per_file, one_file_per_day=True
+        spark, _in_partitions(lake, scattered), lake_path, max_records_per_file, one_file_per_day=True
     )
 
 

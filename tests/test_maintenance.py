@@ -148,3 +148,13 @@ def test_quality_profile_tells_null_positions_apart(spark):
     lake = spark.createDataFrame(rows, LAKE_SCHEMA)
     out = M.lake_quality_profile(lake).collect()
     assert [(r.rows, r.repeated_rows, r.null_guid, r.null_campaign) for r in out] == [(3, 1, 1, 2)]
+
+
+def test_second_dedup_and_compaction_touch_nothing(spark, sf_small):
+    path = _lake_copy(spark, sf_small)
+    M.dedup_lake(spark, path)
+    M.compact_lake(spark, path)
+    before = sorted(glob.glob(f"{path}/year=*/month=*/day=*/*.parquet"))
+    M.dedup_lake(spark, path)
+    M.compact_lake(spark, path)
+    assert sorted(glob.glob(f"{path}/year=*/month=*/day=*/*.parquet")) == before
