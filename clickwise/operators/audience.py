@@ -179,9 +179,10 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, sli
     without events.
 
     Sessions are first cut inside (user, time slice) groups, so a very active
-    user is spread over many tasks; the slice-local sessions (few per slice)
+    user is spread over many tasks; the slice-local pieces (few per slice)
     are then chained across slice boundaries with a window over each user's
-    local sessions.
+    pieces.  Distinct campaigns are counted by joining events back to their
+    session, never by collecting a session's campaigns into one value.
     """
     rows = events.where(_known_user() & valid_epoch(F.col("time_log"))).select(
         "guid", "time_log", "campaign", F.floor(F.col("time_log") / slice_seconds).alias("slice")
@@ -196,7 +197,6 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, sli
         F.min("time_log").alias("start"),
         F.max("time_log").alias("end"),
         F.count(F.lit(1)).alias("events"),
-        F.collect_set("campaign").alias("campaign_set"),
     )
     chain = Window.partitionBy("guid").orderBy("start")
     prev_end = F.lag("end").over(chain)
@@ -207,9 +207,15 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, sli
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.sum("events").alias("events"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("campaign_set")))).alias("campaigns"),
     )
-    return sessions.select(
+    piece_session = chained.select("guid", "slice", "local_id", "session_id")
+    campaigns = (
+        local.join(piece_session, ["guid", "slice", "local_id"])
+        .groupBy("guid", "session_id")
+        .agg(F.count_distinct("campaign").alias("campaigns"))
+    )
+    out = sessions.join(campaigns, ["guid", "session_id"])
+    return out.select(
         "guid",
         F.timestamp_seconds("start").alias("session_start"),
         F.timestamp_seconds("end").alias("session_end"),
