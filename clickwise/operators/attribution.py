@@ -11,18 +11,23 @@ LOOKBACK_SECONDS = 86400
 
 
 def click_view_attribution(
-    events: DataFrame, view_code: int = 0, click_code: int = 1, lookback: int = LOOKBACK_SECONDS
+    events: DataFrame,
+    view_code: int = 0,
+    click_code: int = 1,
+    lookback: int = LOOKBACK_SECONDS,
+    slice_seconds: int = 3600,
 ) -> DataFrame:
     """Per click day and campaign: clicks, clicks preceded by a view of the same
     campaign by the same user within ``lookback`` seconds, and the mean gap to
     the latest such view.
 
-    An as-of join without a range join: views and clicks of a (user,
-    campaign) are cut into time slices of ``lookback`` seconds.  A click's
-    latest earlier view is either in its own slice (a running max over the
-    slice, views ordered before clicks at equal times) or is the last view of
-    the previous slice (one summary row per slice, joined on slice - 1).  No
-    window spans more than one slice of one user's campaign.
+    An as-of join without a range join.  Events of a (user, campaign) are cut
+    into time slices; a click's latest earlier view is either in its own slice
+    (a running max over the slice, views ordered before clicks at equal
+    times) or is the latest view of the slices covering the look-back, taken
+    from one summary row per slice with a range window over slice numbers.
+    No window holds more than one slice of one user's campaign, or more than
+    one summary row per slice.
     """
     ok = (
         F.col("campaign").isNotNull()
@@ -35,7 +40,7 @@ def click_view_attribution(
         "campaign",
         F.col("time_log").alias("t"),
         (F.col("cov") == click_code).alias("is_click"),
-        F.floor(F.col("time_log") / lookback).alias("slice"),
+        F.floor(F.col("time_log") / slice_seconds).alias("slice"),
     )
     view_t = F.when(~F.col("is_click"), F.col("t"))
     w = (
@@ -44,13 +49,13 @@ def click_view_attribution(
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     marked = rows.withColumn("last_view_here", F.max(view_t).over(w))
-    last_in_slice = (
-        rows.where(~F.col("is_click"))
-        .groupBy("guid", "campaign", "slice")
-        .agg(F.max("t").alias("last_view_before"))
-        .withColumn("slice", F.col("slice") + 1)
+    span = -(-lookback // slice_seconds)  # slices that can hold a view in the look-back
+    per_slice = rows.groupBy("guid", "campaign", "slice").agg(F.max(view_t).alias("last_view"))
+    before = Window.partitionBy("guid", "campaign").orderBy("slice").rangeBetween(-span, -1)
+    prior = per_slice.select(
+        "guid", "campaign", "slice", F.max("last_view").over(before).alias("last_view_before")
     )
-    clicks = marked.where(F.col("is_click")).join(last_in_slice, ["guid", "campaign", "slice"], "left")
+    clicks = marked.where(F.col("is_click")).join(prior, ["guid", "campaign", "slice"], "left")
     latest = F.coalesce(F.col("last_view_here"), F.col("last_view_before"))
     gap = F.col("t") - latest
     attributed = latest.isNotNull() & (gap <= lookback)

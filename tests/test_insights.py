@@ -125,3 +125,24 @@ def test_forecast_covers_a_week(spark, sf_small):
         assert r.forecast_events >= 0
         per_campaign[r.campaign].add(r.date)
     assert per_campaign and all(len(d) == 7 for d in per_campaign.values())
+
+
+def test_attribution_across_slices(spark):
+    import datetime as dt
+
+    from clickwise.operators.attribution import click_view_attribution
+
+    base = 1796000400  # 2026-11-30 01:00:00 UTC
+    # Made-up events of one user and campaign, as (time, cov): a click before
+    # any view, a view, a click 23 hours later (another slice and day), one 25
+    # hours later (too late), and a view and click in the same second.
+    events = [(base - 100, 1), (base, 0), (base + 23 * 3600, 1), (base + 25 * 3600, 1),
+              (base + 30 * 3600, 0), (base + 30 * 3600, 1)]
+    df = spark.createDataFrame(
+        [("u1", "c1", t, cov) for t, cov in events], "guid string, campaign string, time_log long, cov long"
+    )
+    out = {r.date: (r.clicks, r.attributed_clicks, r.mean_seconds) for r in click_view_attribution(df).collect()}
+    assert out == {
+        dt.date(2026, 11, 30): (1, 0, None),
+        dt.date(2026, 12, 1): (3, 2, 23 * 3600 / 2),
+    }
