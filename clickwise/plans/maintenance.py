@@ -123,16 +123,22 @@ def erasure_ids(requests: DataFrame) -> DataFrame:
     return requests.withColumn("matched_id", ident)
 
 
+def _partition_folder(lake_path: str, part) -> str:
+    names = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if part[c] is None else part[c]}" for c in PARTITION_COLUMNS]
+    return f"{lake_path.rstrip('/')}/" + "/".join(names)
+
+
 def erase_users(spark: SparkSession, lake_path: str, requests: DataFrame, log_path: str) -> DataFrame:
     """Delete every lake row of the requested users and report rows removed.
 
     A lake row matches a request when its guid, lower-cased, equals the
-    request's id.  Only partitions holding a match are rewritten (a partition
-    whose every row is erased keeps its files, as a dynamic overwrite cannot
-    replace a partition with nothing; its rows stay listed by the matching
-    request in the log for the storage layer to drop).  The report
-    (one row per request) is appended to ``log_path`` as the record of the
-    requests carried out, then returned.
+    request's id (the submitted guid trimmed of white space and lower-cased;
+    an empty id matches nothing).  The per-request counts are staged first;
+    then only the partitions holding a match are rewritten without the
+    matched rows, and a partition left with no rows is replaced by an empty
+    file.  Finally the report (one row per request) is appended to
+    ``log_path`` as the record of requests carried out, and the log is
+    returned.
     """
     reqs = erasure_ids(requests).select("request_id", "guid", "matched_id")
     ids = reqs.where(F.col("matched_id") != "").select("matched_id").distinct()
@@ -144,15 +150,22 @@ def erase_users(spark: SparkSession, lake_path: str, requests: DataFrame, log_pa
         "request_id", "guid", "matched_id",
         F.coalesce(F.col("rows_deleted"), F.lit(0)).alias("rows_deleted"),
     )
-    report.write.mode("append").parquet(log_path)
-    done = spark.read.parquet(log_path)
+    staged_report = scratch_dir(spark, "erasure_report")
+    report.write.parquet(staged_report)
     touched = hits.select(*PARTITION_COLUMNS).distinct()
-    nulls_equal = [F.col(f"l.{c}").eqNullSafe(F.col(f"t.{c}")) for c in PARTITION_COLUMNS]
-    cond = nulls_equal[0] & nulls_equal[1] & nulls_equal[2]
-    in_touched = keyed.alias("l").join(touched.alias("t"), cond, "left_semi")
-    kept = in_touched.join(ids, "matched_id", "left_anti").select(*LAKE_COLUMNS)
+    kept = _in_partitions(keyed, touched).join(ids, "matched_id", "left_anti").select(*LAKE_COLUMNS)
+    # Touched partitions are day folders: a bounded list (one entry per day).
+    emptied = _in_partitions(touched, kept.select(*PARTITION_COLUMNS).distinct())
+    emptied = touched.subtract(emptied).collect()
     replace_partitions(spark, kept, lake_path)
-    return done
+    data_schema = T.StructType([f for f in LAKE_SCHEMA.fields if f.name not in PARTITION_COLUMNS])
+    for part in emptied:
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
+            _partition_folder(lake_path, part)
+        )
+    spark.read.parquet(staged_report).write.mode("append").parquet(log_path)
+    remove_own(spark, staged_report)
+    return spark.read.parquet(log_path)
 
 
 def row_fingerprint(columns: list[str]) -> list:

@@ -158,3 +158,25 @@ def test_second_dedup_and_compaction_touch_nothing(spark, sf_small):
     M.dedup_lake(spark, path)
     M.compact_lake(spark, path)
     assert sorted(glob.glob(f"{path}/year=*/month=*/day=*/*.parquet")) == before
+
+
+def test_erasure_empties_a_partition_of_only_erased_rows(spark, tmp_path):
+    from clickwise.schema import LAKE_SCHEMA
+
+    base = {c: None for c in LAKE_COLUMNS}
+    # Made-up lake: day 1 holds only the erased user, day 2 holds both users.
+    rows = [
+        dict(base, guid="GONE", campaign="a", year=2026, month=1, day=1),
+        dict(base, guid="gone", campaign="b", year=2026, month=1, day=2),
+        dict(base, guid="stays", campaign="c", year=2026, month=1, day=2),
+    ]
+    lake = str(tmp_path / "lake")
+    spark.createDataFrame([tuple(r[c] for c in LAKE_COLUMNS) for r in rows], LAKE_SCHEMA).write.partitionBy(
+        *PARTITION_COLUMNS
+    ).parquet(lake)
+    # Made-up request with surrounding white space.
+    requests = spark.createDataFrame([(1, " Gone\t")], "request_id long, guid string")
+    report = M.erase_users(spark, lake, requests, str(tmp_path / "log")).collect()
+    assert [(r.matched_id, r.rows_deleted) for r in report] == [("gone", 2)]
+    left = M.read_lake_folder(spark, lake).collect()
+    assert [(r.guid, r.day) for r in left] == [("stays", 2)]
