@@ -95,3 +95,33 @@ def test_parse_matches_plain_python(spark, data_root, folder):
     expected = sorted((r.file_name, r.line_no) + py_parse(r.line) for r in raw)
     got = sorted(tuple(r) for r in parsed)
     assert got == expected
+
+
+def test_event_day_edges(spark):
+    from clickwise.functions.dates import epoch_day_parts, event_date
+
+    # Made-up times: the last UTC second of year 9999, a millisecond value,
+    # a negative time, and NULL; Etc/GMT-14 is a fixed UTC+14 zone.
+    df = spark.createDataFrame(
+        [(253402300799,), (1794481872000,), (-1,), (None,)], "t long"
+    )
+    utc = [tuple(r) for r in df.select(*epoch_day_parts(F.col("t"), "UTC")).collect()]
+    assert utc == [(9999, 12, 31), (None, None, None), (1969, 12, 31), (None, None, None)]
+    east = [tuple(r) for r in df.select(*epoch_day_parts(F.col("t"), "Etc/GMT-14")).collect()]
+    assert east[0] == (None, None, None) and east[2] == (1970, 1, 1)
+    parts = spark.createDataFrame(
+        [(2026, 2, 29), (2024, 2, 29), (58733, 1, 1), (2026, 13, 1), (None, 1, 1), (0, 1, 1)],
+        "y int, m int, d int",
+    )
+    got = [r[0] for r in parts.select(event_date(F.col("y"), F.col("m"), F.col("d"))).collect()]
+    import datetime as dt
+
+    assert got == [None, dt.date(2024, 2, 29), None, None, None, None]
+
+
+def test_stratified_sample_with_own_fractions(spark):
+    from clickwise.plans.maintenance import stratified_sample
+
+    df = spark.createDataFrame([("a",)] * 200 + [("b",)] * 200 + [(None,)] * 50, "campaign string")
+    out = stratified_sample(df, "campaign", 0.0, fractions={"a": 1.0}).collect()
+    assert len(out) == 200 and {r.campaign for r in out} == {"a"}
