@@ -180,3 +180,21 @@ def test_erasure_empties_a_partition_of_only_erased_rows(spark, tmp_path):
     assert [(r.matched_id, r.rows_deleted) for r in report] == [("gone", 2)]
     left = M.read_lake_folder(spark, lake).collect()
     assert [(r.guid, r.day) for r in left] == [("stays", 2)]
+
+
+def test_batch_report_files_are_sorted_semicolon_csv(spark, sf_small, tmp_path):
+    from clickwise.plans.daily_reports import run_batch_reports
+
+    out = str(tmp_path / "reports")
+    run_batch_reports(spark, sf_small, output_dir=out, preview_rows=0).count()
+    parts = sorted(glob.glob(f"{out}/campaign_engagement/part-*.csv"))
+    lines = []
+    for p in parts:
+        with open(p, encoding="utf-8") as fh:
+            body = fh.read().splitlines()
+        assert body[0] == "date;campaign;views;clicks"
+        lines += body[1:]
+    dates = [line.split(";", 1)[0] for line in lines]
+    known = [d for d in dates if d != "\\N"]
+    assert known == sorted(known, reverse=True)
+    assert dates[len(known):] == ["\\N"] * (len(dates) - len(known))
