@@ -198,3 +198,19 @@ def test_batch_report_files_are_sorted_semicolon_csv(spark, sf_small, tmp_path):
     known = [d for d in dates if d != "\\N"]
     assert known == sorted(known, reverse=True)
     assert dates[len(known):] == ["\\N"] * (len(dates) - len(known))
+
+
+def test_export_appends_comma_files_in_date_folders(spark, tmp_path):
+    # Made-up report rows, one of them without a date.
+    rows = [(dt.date(2026, 1, 1), "a,b", 1, 0), (None, "", 0, 1)]
+    report = spark.createDataFrame(rows, "date date, campaign string, views bigint, clicks bigint")
+    out = str(tmp_path / "export")
+    M.export_report(report, R.CAMPAIGN_KEYS, out)
+    M.export_report(report, R.CAMPAIGN_KEYS, out)
+    folders = sorted(os.path.basename(p) for p in glob.glob(f"{out}/by_date/date=*"))
+    assert folders == ["date=2026-01-01", "date=__HIVE_DEFAULT_PARTITION__"]
+    texts = []
+    for p in glob.glob(f"{out}/by_date/date=2026-01-01/*.csv"):
+        with open(p, encoding="utf-8") as fh:
+            texts.append(fh.read().splitlines())
+    assert len(texts) == 2 and all(t == ["campaign,views,clicks", '"a,b",1,0'] for t in texts)
