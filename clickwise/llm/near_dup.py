@@ -7,11 +7,12 @@ two sets agree with the probability of their Jaccard similarity.  Five bins
 form a band, and documents that agree in one of the 32 bands share a bucket.
 At a similarity of 0.8 a pair shares no bucket once in about 300,000 cases.
 
-Inside a bucket all documents are first compared with the smallest one, a star
-instead of all pairs.  Confirmed links merge documents into groups.  Only
-buckets that still hold several groups are looked at again, with further
-centres, and only across groups; when no such bucket has centres left, every
-pair that shares a bucket was compared or is in one group anyway.
+Inside a bucket all documents are compared with the smallest one, a star
+instead of all pairs, and confirmed links merge documents into groups.  A star
+misses a link between two documents that are both unlike its centre.  So where
+the documents around a centre still fall into several groups, they are dealt
+into blocks, and each pair of blocks is compared as two matrices of shingles:
+every pair that shares a bucket is then either compared or in one group.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,6 +33,9 @@ from clickwise.session import remove_own, scratch_dir
 
 BANDS = 32
 ROWS = 5
+BLOCK = 256
+"""Documents in a block, about."""
+_COLUMNS = 4096
 _BINS = BANDS * ROWS
 _EDGES = (np.arange(_BINS, dtype=np.float64) * (2.0**64 / _BINS)).astype(np.uint64)
 
@@ -94,6 +98,41 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return sides.mapInArrow(check, "a bigint, b bigint")
 
 
+def _left_out(members: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents that share a centre but not a group."""
+    around = members.select(F.col("centre.set_id").alias("centre"), "set_id").distinct().join(
+        groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("centre", "set_id", F.coalesce("component", "set_id").alias("component"))
+    mixed = around.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low != high AND size > 2")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    cells = (
+        around.join(mixed.select("centre", blocks.alias("blocks")), "centre").withColumn("block", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("centre", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_id", "component")
+        .join(texts, "set_id")
+    )
+
+    def compare(cell: pa.Table) -> pa.Table:
+        ids, component = (np.array(cell[c]) for c in ("set_id", "component"))
+        sets = [shingle_set(text.as_py(), words) for text in cell["text"]]
+        size = np.array([len(s) for s in sets])
+        shingle, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sets)), size)[count[column] > 1]
+        column = np.cumsum(count > 1)[column[count[column] > 1]] - 1
+        order = np.argsort(column, kind="stable")
+        row, column, both = row[order], column[order], np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+            part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+            has = np.zeros((len(sets), _COLUMNS), np.float32)
+            has[row[part], column[part] - start] = 1
+            both += has @ has.T
+        linked = (100 * both >= percent * (size[:, None] + size - both)) & (component[:, None] != component) & (ids[:, None] < ids)
+        a, b = np.nonzero(linked)
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return cells.groupBy("centre", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least
     ``percent`` / 100, directly or through other documents.
@@ -126,27 +165,9 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     links = stored(_confirmed(pairs, texts, shingle_words, percent), f"{folder}/links-0")
     groups = connected_components(links, f"{folder}/groups-0")
 
-    turn, done, step = 0, 1, 8
-    while True:
-        turn += 1
-        placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "bucket", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("set_id"))
-        left = stored(placed.join(mixed.where(f"low != high AND size > {done + 1}").select("bucket"), "bucket").withColumn("place", place), f"{folder}/left-{turn}")
-        if left.isEmpty():
-            break
-        centres = left.where(f"place > {done} AND place <= {done + step}").select(
-            "bucket", F.col("set_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a"), F.col("place").alias("place_a"))
-        pairs = (
-            left.join(centres, "bucket").where("place > place_a AND component != component_a").where(alike(F.col("n_shingles"), F.col("n_a")))
-            .select("a", F.col("set_id").alias("b")).distinct()
-        )
-        more = stored(_confirmed(pairs, texts, shingle_words, percent), f"{folder}/links-{turn}")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = connected_components(links, f"{folder}/groups-{turn}")
-        done, step = done + step, step * 8
+    rest = stored(_left_out(members, groups, texts, shingle_words, percent), f"{folder}/links-1")
+    if not rest.isEmpty():
+        groups = connected_components(links.unionByName(rest), f"{folder}/groups-1")
 
     named_sets = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_key", F.coalesce("component", "set_id").alias("component_id"))
     found = sketches.select("doc_id", "n_shingles", "set_key").join(named_sets, "set_key", "left").select(
