@@ -37,7 +37,9 @@ MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 16
 _NO_ID = -(1 << 63)
 """Stands in the index for a document whose id is NULL."""
-_KNOWN_WORDS = 400_000
+_MARKS = ".,!?:;%*#$&"
+"""Marks after a letter or digit are words of their own to the tokenizer."""
+_KNOWN_WORDS = 600_000
 _KNOWN_CHARS = 32
 
 
@@ -48,8 +50,14 @@ class _Words(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        encoding = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0]
-        ids = np.array(encoding.ids, "<u4").tobytes()
+        core = word.rstrip(_MARKS)
+        if core != word and core and core[-1].lower().isalnum():
+            ids = self[core] + self[word[len(core) :]]
+        elif word.isascii() and (low := word.lower()) != word and "<|" not in word:
+            ids = self[low]
+        else:
+            encoding = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0]
+            ids = np.array(encoding.ids, "<u4").tobytes()
         if len(self) < _KNOWN_WORDS and len(word) <= _KNOWN_CHARS:
             self[word] = ids
         return ids
