@@ -1,6 +1,7 @@
 """Find passages of benchmark items inside documents.
 
-Every word position of a document starts windows about as long as the items
+Texts are read as lower-cased words of letters and digits.  Every word
+position of a document starts windows about as long as the items
 and half as long.  A window's SimHash is a 64-bit fingerprint in which each bit
 is the majority vote of its words' hashes, so a changed word flips few bits.
 Item windows are indexed by each of the four 16-bit blocks of their
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.batches import in_batches, rows_of
-from clickwise.llm.shingles import mix, shingle_hashes, stretches, word_hashes
+from clickwise.llm.shingles import mix, plain_words, shingle_hashes, stretches
 
 RADIUS = 3
 _BLOCKS = RADIUS + 1
@@ -34,19 +35,22 @@ ITEMS_AT_ONCE = 5_000
 SIZES = (*range(1, 8), 8, 11, 15, 20, 27, 36, 48, 64, 85, 113, 150, 200)
 """Window lengths in words."""
 _SLACK = 4
+_COMPARED = 1 << 18
 
 
 def votes(words: np.ndarray) -> np.ndarray:
-    """Running sums, modulo 256, of each of the 64 bits of the words' hashes."""
-    bits = np.unpackbits(mix(words, 3).view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(words) + 1, 64), np.uint8)
-    np.cumsum(bits, axis=0, dtype=np.uint8, out=sums[1:])
+    """Running sums of the words' hash bits: 64 counters of eight bits in eight
+    integers.  Counters may run over into the next one, yet the difference of
+    two sums is exact for up to 255 words."""
+    bits = np.unpackbits(mix(words, 3).view(np.uint8)).view(np.uint64).reshape(-1, 8)
+    sums = np.zeros((len(words) + 1, 8), np.uint64)
+    np.cumsum(bits, axis=0, out=sums[1:])
     return sums
 
 
 def fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
     """SimHash of the window of ``size`` words (at most 255) from each word on."""
-    return np.packbits(sums[size:] - sums[:-size] > size // 2, axis=1).view(np.uint64)[:, 0]
+    return np.packbits((sums[size:] - sums[:-size]).view(np.uint8).ravel() > size // 2).view(np.uint64)
 
 
 def _blocks(prints: np.ndarray) -> np.ndarray:
@@ -66,7 +70,7 @@ class ItemIndex:
         """``spread``: in how many items each shingle occurs."""
         index, found = cls(), defaultdict(list)
         for item_id, text in rows:
-            words = word_hashes(text)
+            words = plain_words(text)
             n = len(words)
             if not n:
                 continue
@@ -99,9 +103,12 @@ class ItemIndex:
             for block in range(1, _BLOCKS):
                 hit |= known[block][blocks[:, block]]
             hit &= owner[: len(seen)] == owner[size - 1 :]
-            for at in np.flatnonzero(hit).tolist():
-                near = np.flatnonzero(np.bitwise_count(prints ^ seen[at]) <= RADIUS)
-                found.update((places[i][0], at - places[i][1], int(owner[at])) for i in near.tolist())
+            hits = np.flatnonzero(hit)
+            some = max(1, _COMPARED // len(prints))
+            for part in (hits[i : i + some] for i in range(0, len(hits), some)):
+                near = np.argwhere(np.bitwise_count(seen[part][:, None] ^ prints) <= RADIUS)
+                for at, i in zip(part[near[:, 0]].tolist(), near[:, 1].tolist()):
+                    found.add((places[i][0], at - places[i][1], int(owner[at])))
         return found
 
     def similarity(self, number: int, at: int, words: np.ndarray, owner: np.ndarray, document: int) -> float:
@@ -134,14 +141,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", tex
     found = None
     for number in range(passes):
         rows = [tuple(r) for r in bank.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()]
-        spread = Counter(s for _, text in rows for s in set(shingle_hashes(word_hashes(text), SHINGLE_WORDS).tolist()))
+        spread = Counter(s for _, text in rows for s in set(shingle_hashes(plain_words(text), SHINGLE_WORDS).tolist()))
         shared = spark.sparkContext.broadcast(ItemIndex.of(rows, spread))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
 
             def leaks():
-                texts = ((doc_id, word_hashes(text)) for doc_id, text in rows_of(batches))
+                texts = ((doc_id, plain_words(text)) for doc_id, text in rows_of(batches))
                 for keys, owner, words in stretches(texts, index.longest + 2 * _SLACK):
                     for item, at, document in index.candidates(words, owner):
                         alike = index.similarity(item, at, words, owner, document)

@@ -12,7 +12,6 @@ have it: what tells two licences apart counts most.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -20,10 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from clickwise.llm.batches import in_batches, rows_of
-from clickwise.llm.shingles import mix, shingle_hashes, stretches
+from clickwise.llm.shingles import mix, plain_words, shingle_hashes, stretches
 
 NOTICES = (
     # Common licence notices: SPDX identifier and wording.
@@ -52,13 +50,6 @@ SHINGLE_WORDS = 5
 LEAST_CONTAINED = 0.8
 HASHES = 32
 _FACTORS = mix(np.arange(HASHES, dtype=np.uint64), 11) | np.uint64(1)
-_WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
-
-
-def plain_words(text: str) -> np.ndarray:
-    """Hashes of the runs of letters and digits, A-Z lower-cased."""
-    words = _WORD.findall(text.encode("utf-8", "surrogatepass").lower())
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def _least(shingles: np.ndarray) -> np.ndarray:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+_PLAIN = re.compile(rb"[a-z0-9\x80-\xff]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -25,6 +27,13 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def plain_words(text: str | None) -> np.ndarray:
+    """Hashes of the runs of letters and digits, all lower-cased; marks beyond
+    ASCII count as letters."""
+    words = _PLAIN.findall((text or "").lower().encode("utf-8", "surrogatepass"))
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash for each run of ``size`` words, in order.  Fewer words than that
     count as one shingle, no words as none."""
@@ -42,7 +51,7 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(shingle_hashes(word_hashes(text), size))
 
 
-def stretches(documents: Iterable[tuple[object, np.ndarray]], overlap: int, at_once: int = 1 << 16) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+def stretches(documents: Iterable[tuple[object, np.ndarray]], overlap: int, at_once: int = 1 << 13) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Words of many documents laid end to end, about ``at_once`` at a time.
 
     Yields the documents' keys, for each word the position of its key, and the
