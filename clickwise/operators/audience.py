@@ -100,8 +100,8 @@ def campaign_retention(events: DataFrame) -> DataFrame:
     reached = rows.select("date", "campaign", "guid").distinct()
     later = (
         Window.partitionBy("guid")
-        .orderBy(F.unix_date(F.col("date")))
-        .rangeBetween(1, Window.unboundedFollowing)
+        .orderBy(F.unix_date(F.col("date")).desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     marked = reached.withColumn("next_date", F.min("date").over(later))
     gap = F.datediff(F.col("next_date"), F.col("date"))

@@ -9,6 +9,7 @@ columns; both read the same way.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,19 +44,32 @@ def read_lake(
     otherwise the declared lake schema is applied, which gives the same rows
     without a footer-reading job, and absent columns read as NULL either way.
     """
-    reader = spark.read
-    if merge_schema:
-        reader = reader.option("mergeSchema", "true")
-    else:
-        reader = reader.schema(LAKE_SCHEMA)
-    df = reader.parquet(*paths)
-    present = set(df.columns)
-    return df.select(
-        [
-            F.col(c) if c in present else F.lit(None).cast(LAKE_SCHEMA[c].dataType).alias(c)
-            for c in LAKE_COLUMNS
-        ]
-    )
+
+    def read(path: str) -> DataFrame:
+        if merge_schema:
+            df = spark.read.option("mergeSchema", "true").parquet(path)
+        else:
+            df = spark.read.schema(LAKE_SCHEMA).parquet(path)
+        present = set(df.columns)
+        return df.select(
+            [
+                (F.col(c) if c in present else F.lit(None)).cast(LAKE_SCHEMA[c].dataType).alias(c)
+                for c in LAKE_COLUMNS
+            ]
+        )
+
+    # Each path is a table of its own: the day folders of two tables have no
+    # common root that Spark could read the partition columns from.
+    return reduce(DataFrame.unionByName, map(read, paths))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """``path`` as the file stream source takes it: folders as they are, a
+    single file as a pattern that matches just this file."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    status = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target)
+    return path if status.isDirectory() else f"{path[:-1]}[{path[-1]}]"
 
 
 def with_date(lake: DataFrame) -> DataFrame:

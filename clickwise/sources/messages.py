@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.schema import MESSAGE_ID, MESSAGE_SCHEMA
-from clickwise.sources.lake import table_path
+from clickwise.sources.lake import stream_path, table_path
 
 MESSAGES_TABLE = "ad_messages"
 
@@ -22,18 +22,18 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, MESSAGES_TABLE))
 
 
-def stream_messages(spark: SparkSession, folder: str, file_glob: str = "*", max_files: int | None = None) -> DataFrame:
-    """Archived records as a stream: Parquet files in ``folder`` matching
-    ``file_glob`` are picked up as they appear."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+def stream_messages(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Archived records as a stream: ``path`` is a Parquet file or a folder
+    whose files are picked up as they appear."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(stream_path(spark, path))
 
 
 def stream_archived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``ad_messages`` table of a snapshot folder read as a stream."""
-    return stream_messages(spark, data_dir, f"{MESSAGES_TABLE}.parquet")
+    return stream_messages(spark, table_path(data_dir, MESSAGES_TABLE))
 
 
 def kafka_options(brokers: str | list[str], topic: str, starting_offsets: str = "latest", **extra: str) -> dict[str, str]:
@@ -43,7 +43,7 @@ def kafka_options(brokers: str | list[str], topic: str, starting_offsets: str =
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     opts.update(extra)
     return opts
@@ -72,11 +72,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(MESSAGE_ID)
 
 
-def distinct_records_stream(records: DataFrame, window: str = "24 hours") -> DataFrame:
-    """One copy of each record in a stream.
+def distinct_records_stream(records: DataFrame) -> DataFrame:
+    """One copy of each record in a stream, however late a copy arrives.
 
-    Repeated copies are identical, broker time included, so the broker time
-    joins the identity and bounds the state: a record's id is remembered
-    until the broker-time watermark passes it by ``window``.
+    Every record's id stays in the stream's state, so no record is taken for
+    late and dropped.  A live Kafka source reads each offset once per
+    checkpoint and needs none of this; it is for archives.
     """
-    return records.withWatermark("broker_time", window).dropDuplicates(MESSAGE_ID + ["broker_time"])
+    return records.dropDuplicates(MESSAGE_ID)

@@ -19,9 +19,10 @@ from clickwise.sources.messages import distinct_records_stream, stream_archived_
 from clickwise.streaming.triggers import AVAILABLE_NOW, HOURLY, MINUTELY, with_trigger
 
 
-def lake_rows(records: DataFrame, tz: str = "UTC", redelivery_window: str = "24 hours") -> DataFrame:
-    """Distinct records of a stream parsed into lake rows."""
-    return parse_records(distinct_records_stream(records, redelivery_window), tz)
+def lake_rows(records: DataFrame, tz: str = "UTC", may_repeat: bool = True) -> DataFrame:
+    """Records of a stream parsed into lake rows.  ``may_repeat`` removes copies
+    of a record; a live Kafka source has none and saves that state."""
+    return parse_records(distinct_records_stream(records) if may_repeat else records, tz)
 
 
 def start_lake_ingest(
@@ -31,7 +32,7 @@ def start_lake_ingest(
     trigger: str = HOURLY,
     tz: str = "UTC",
     files_per_day: int | None = 1,
-    redelivery_window: str = "24 hours",
+    may_repeat: bool = True,
 ) -> StreamingQuery:
     """Start appending a record stream to the lake.
 
@@ -39,7 +40,7 @@ def start_lake_ingest(
     folder (rows of a day are hashed into that many writers); None leaves
     one writer per upstream task.
     """
-    rows = lake_rows(records, tz, redelivery_window)
+    rows = lake_rows(records, tz, may_repeat)
     if files_per_day == 1:
         rows = rows.repartition(*PARTITION_COLUMNS)
     elif files_per_day:
@@ -54,6 +55,12 @@ def start_lake_ingest(
     return with_trigger(writer, trigger).start(lake_path)
 
 
+def start_minutely_ingest(records: DataFrame, lake_path: str, checkpoint: str, **options) -> StreamingQuery:
+    """Append a record stream to its own lake every 60 seconds, with as many
+    files per day folder as there are tasks."""
+    return start_lake_ingest(records, lake_path, checkpoint, trigger=MINUTELY, files_per_day=None, **options)
+
+
 def read_lake_folder(spark: SparkSession, lake_path: str) -> DataFrame:
     """A lake folder written by the ingest, read back in lake column order."""
     return spark.read.schema(LAKE_SCHEMA).parquet(lake_path).select(*LAKE_COLUMNS)
@@ -72,8 +79,7 @@ def ingest_archive(
     lake, checkpoint = f"{base}/lake", f"{base}/checkpoint"
     query = start_lake_ingest(
         stream_archived_messages(spark, data_dir), lake, checkpoint,
-        trigger=AVAILABLE_NOW if trigger == AVAILABLE_NOW else trigger,
-        tz=tz, files_per_day=files_per_day,
+        trigger=trigger, tz=tz, files_per_day=files_per_day,
     )
     query.awaitTermination()
     return read_lake_folder(spark, lake)
@@ -96,15 +102,15 @@ def start_campaign_store(
     path: str | None = None,
     trigger: str = HOURLY,
     writers_per_campaign: int = 4,
-    redelivery_window: str = "24 hours",
+    may_repeat: bool = True,
 ) -> StreamingQuery:
     """Store parsed events in a catalog table partitioned by campaign.
 
     A partition value cannot tell ``''`` from NULL, so the table is partitioned
-    on ``campaign_key`` (a copy of the campaign) and the ``campaign`` column
-    keeps the exact text.  A hot campaign is written by several writers.
+    on ``campaign_key``, a digest of the campaign that also fits a folder name
+    however long the campaign is, and the ``campaign`` column keeps the text.  A hot campaign is written by several writers.
     """
-    rows = lake_rows(records, "UTC", redelivery_window).withColumn("campaign_key", F.col("campaign"))
+    rows = lake_rows(records, "UTC", may_repeat).withColumn("campaign_key", F.sha1("campaign"))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in LAKE_COLUMNS]), F.lit(writers_per_campaign))
     rows = rows.repartition(F.col("campaign_key"), spread)
     writer = (
@@ -131,9 +137,9 @@ def run_campaign_store_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "MINUTELY",
     "lake_rows",
     "start_lake_ingest",
+    "start_minutely_ingest",
     "read_lake_folder",
     "run_kafka_ingest_hourly",
     "run_kafka_ingest_minutely",

@@ -68,7 +68,7 @@ def reach_sketches(rows: DataFrame, lg_k: int = 12) -> DataFrame:
 
 SESSION_GAP_SECONDS = 1800
 SESSION_OUTPUT = (
-    "guid string, session_start timestamp, session_end timestamp, events long, campaigns long, bucket int"
+    "guid string, session_start long, session_end long, events long, campaigns long, bucket int"
 )
 SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>, campaign_sets array<array<string>>"
 
@@ -113,8 +113,8 @@ def _merge_sessions(key, batches, state):
     yield pd.DataFrame(
         {
             "guid": [guid] * len(changed),
-            "session_start": pd.to_datetime([m[0] for m in changed], unit="s", utc=True),
-            "session_end": pd.to_datetime([m[1] for m in changed], unit="s", utc=True),
+            "session_start": [m[0] for m in changed],
+            "session_end": [m[1] for m in changed],
             "events": [m[2] for m in changed],
             "campaigns": [len(m[3]) for m in changed],
             "bucket": [bucket] * len(changed),
@@ -129,9 +129,12 @@ def session_updates(rows: DataFrame) -> DataFrame:
 
     ok = F.col("guid").isNotNull() & (F.col("guid") != "") & valid_epoch(F.col("time_log"))
     events = rows.where(ok).select("guid", "time_log", "campaign")
-    return events.groupBy("guid").applyInPandasWithState(
+    changed = events.groupBy("guid").applyInPandasWithState(
         _merge_sessions, SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
+    # Spark's timestamps hold all years from 1 to 9999, those of pandas don't.
+    times = {c: F.timestamp_seconds(c) for c in ("session_start", "session_end")}
+    return changed.withColumns(times)
 
 
 def _sessions_superseded(existing: DataFrame, changed: DataFrame) -> DataFrame:
