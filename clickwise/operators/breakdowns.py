@@ -114,3 +114,21 @@ def engagement_rollup(events: DataFrame) -> DataFrame:
         .otherwise("all")
     )
     return agg.select(level.alias("level"), *cols, "events", "views")
+
+
+def zone_fill_rate(events: DataFrame) -> DataFrame:
+    """Per day and ad slot: events, distinct users and hours with events, and
+    events per user and per such hour.  Rows without a valid time count as
+    events but in no hour."""
+    hour = F.when(valid_epoch(F.col("time_log")), F.floor(F.col("time_log") / 3600))
+    counts = events.withColumn("hour", hour).groupBy("date", "zone_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.countDistinct("guid").alias("users"),
+        F.countDistinct("hour").alias("active_hours"),
+        F.count("hour").alias("timed"),
+    )
+    return counts.select(
+        "date", "zone_id", "events", "users", "active_hours",
+        F.try_divide("events", "users").alias("events_per_user"),
+        F.try_divide("timed", "active_hours").alias("events_per_hour"),
+    )

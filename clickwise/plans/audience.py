@@ -108,6 +108,11 @@ def run_zone_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.zone_engagement(_lake(spark, data_dir))
 
 
+def run_zone_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per user and per active hour, per day and ad slot."""
+    return B.zone_fill_rate(_lake(spark, data_dir))
+
+
 def run_banner_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, views, clicks and users per day, campaign and banner."""
     return B.banner_engagement(_lake(spark, data_dir))

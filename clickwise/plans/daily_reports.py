@@ -10,8 +10,10 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwise.operators import reports as R
+from clickwise.operators.named_sql import sql_over
 from clickwise.plans.export import read_report_csv, write_report_csv
 from clickwise.session import scratch_dir
 from clickwise.sources.lake import lake_events, report_input
@@ -78,6 +80,42 @@ def run_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.totals(_events(spark, data_dir), R.CAMPAIGN_KEYS)
 
 
+def run_totals_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals per campaign and per location and campaign, summed from the
+    stored counts by event kind: one pass over the finest counts, no events read
+    twice."""
+    counts = R.cov_counts(_events(spark, data_dir), R.LOCATION_KEYS)
+    location = R.totals_from_counts(counts, R.LOCATION_KEYS)
+    campaign = R.totals_from_counts(counts, R.CAMPAIGN_KEYS).withColumn("location", F.lit(None).cast("int"))
+    columns = ["level", "date", "location", "campaign", "total"]
+    return campaign.withColumn("level", F.lit("campaign")).select(columns).unionByName(
+        location.withColumn("level", F.lit("location")).select(columns))
+
+
+ENGAGEMENT_FROM_AGGREGATES_SQL = """
+SELECT t.date, t.campaign, coalesce(c.events, 0) AS views, t.total - coalesce(c.events, 0) AS clicks
+FROM {campaign_totals} t LEFT JOIN {campaign_cov_counts} c
+  ON c.date = t.date AND c.campaign = t.campaign AND c.cov = 0
+"""
+
+
+def sql_over_aggregates(events: DataFrame, sql: str = ENGAGEMENT_FROM_AGGREGATES_SQL) -> DataFrame:
+    """Answer a SQL statement over the daily aggregates of ``events``, which may
+    be a lake or one micro-batch of a stream.  The statement names its tables in
+    braces: ``{campaign_cov_counts}``, ``{campaign_totals}``,
+    ``{location_cov_counts}`` and ``{location_totals}``."""
+    return sql_over(
+        sql,
+        campaign_cov_counts=R.cov_counts(events, R.CAMPAIGN_KEYS), campaign_totals=R.totals(events, R.CAMPAIGN_KEYS),
+        location_cov_counts=R.cov_counts(events, R.LOCATION_KEYS), location_totals=R.totals(events, R.LOCATION_KEYS),
+    )
+
+
+def run_sql_over_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and clicks per day and campaign by SQL over the daily aggregates."""
+    return sql_over_aggregates(_events(spark, data_dir))
+
+
 def run_location_cov_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per day, location, campaign and event-kind code."""
     return R.cov_counts(_events(spark, data_dir), R.LOCATION_KEYS)
