@@ -26,6 +26,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickwise.llm.batches import in_batches, rows_of
 
@@ -40,7 +41,7 @@ _LOOK_AHEAD = 4
 _PIECE = re.compile(r"\s*\S+|\s+")
 _UNLIKE_SPACE = re.compile("[\x1c-\x1f]")
 """Characters that ``re`` takes for white space and the split pattern doesn't."""
-_KNOWN_PIECES = 250_000
+_KNOWN_PIECES = 80_000
 _KNOWN_CHARS = 40
 
 
@@ -186,9 +187,14 @@ def decode_documents(encoded: DataFrame, rank_path: str | None = None, *, ids_co
     decodes, also one that ends inside a character."""
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_path or default_ranks()))
 
-    @F.pandas_udf("binary")
-    def decode(ids):
+    schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
-        return ids.map(lambda x: None if x is None else codec.decode(x))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                texts = [None if ids is None else codec.decode(ids) for ids in part[ids_col].to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "decoded"])
 
-    return encoded.withColumn("decoded", decode(F.col(ids_col)))
+    return encoded.mapInArrow(decode, schema)
