@@ -153,25 +153,11 @@ def campaign_overlap(events: DataFrame) -> DataFrame:
     sets = rows.groupBy("date", "guid").agg(F.array_sort(F.collect_set("campaign")).alias("cs"))
     sets = sets.where(F.size("cs") > 1)
     weighted = sets.groupBy("date", "cs").agg(F.count(F.lit(1)).alias("n"))
-    idx = F.sequence(F.lit(0), F.size("cs") - 1)
-    pairs = weighted.select(
-        "date",
-        "n",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    idx,
-                    lambda i: F.transform(
-                        F.slice("cs", i + 2, F.size("cs")),
-                        lambda b: F.struct(F.element_at("cs", i + 1).alias("a"), b.alias("b")),
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
-    return pairs.groupBy(
-        "date", F.col("p.a").alias("campaign_a"), F.col("p.b").alias("campaign_b")
-    ).agg(F.sum("n").alias("shared_users"))
+    # First campaign, then second: pairs stream out, a set's pairs are never one value.
+    firsts = weighted.select("date", "n", "cs", F.posexplode("cs").alias("i", "campaign_a"))
+    later = F.slice("cs", F.col("i") + 2, F.size("cs"))
+    pairs = firsts.select("date", "n", "campaign_a", F.explode(later).alias("campaign_b"))
+    return pairs.groupBy("date", "campaign_a", "campaign_b").agg(F.sum("n").alias("shared_users"))
 
 
 def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, slice_seconds: int = 3600) -> DataFrame:

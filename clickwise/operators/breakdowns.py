@@ -96,15 +96,17 @@ ROLLUP_LEVELS = {
 def engagement_rollup(events: DataFrame) -> DataFrame:
     """Events and views by (day, location, campaign), (day, campaign), day and overall.
 
-    One grouping-sets aggregation; ``grouping_id`` tells a rolled-up column
-    from a NULL key, which stays a group of its own.
+    Events are counted once, at the finest level; a grouping-sets aggregation
+    sums these counts.  ``grouping_id`` tells a rolled-up column from a NULL
+    key, which stays a group of its own.
     """
     cols = ["date", "location", "campaign"]
     sets = [[F.col(c) for c in keys] for keys in ROLLUP_LEVELS.values()]
-    agg = events.groupingSets(sets, *[F.col(c) for c in cols]).agg(
+    finest = events.groupBy(*cols).agg(_events().alias("events"), _views().alias("views"))
+    agg = finest.groupingSets(sets, *[F.col(c) for c in cols]).agg(
         F.grouping_id(*[F.col(c) for c in cols]).alias("gid"),
-        _events().alias("events"),
-        _views().alias("views"),
+        F.sum("events").alias("events"),
+        F.sum("views").alias("views"),
     )
     # grouping_id bit order: date (4), location (2), campaign (1); 1 = rolled up.
     level = (

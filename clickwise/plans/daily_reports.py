@@ -6,8 +6,6 @@ Each ``run_*`` function takes a session and a folder holding ``ad_lake`` and
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +16,6 @@ from clickwise.plans.export import read_report_csv, write_report_csv
 from clickwise.session import scratch_dir
 from clickwise.sources.lake import lake_events, report_input
 
-log = logging.getLogger(__name__)
-
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_input(lake_events(spark, data_dir))
@@ -173,8 +169,8 @@ def run_batch_reports(
 
     Reads both lake tables with merged schemas, keeps the narrow report input
     persisted for the four aggregations, writes each report sorted in report
-    order as ';'-separated CSV with a header (replacing earlier output), logs
-    the first ``preview_rows`` rows of each, and returns the four reports read
+    order as ';'-separated CSV with a header (replacing earlier output), shows
+    the first ``preview_rows`` rows of each (0: none), and returns the four reports read
     back from the files, stacked with a ``report`` column.
     """
     out = output_dir or scratch_dir(spark, "batch_reports")
@@ -187,9 +183,9 @@ def run_batch_reports(
             path = f"{out}/{name}"
             write_report_csv(R.report_order(df, keys), path, sep=";", mode="overwrite")
             written[name] = (path, df.schema)
-            if preview_rows and log.isEnabledFor(logging.INFO):
-                rows = R.preview(df, keys, preview_rows).collect()
-                log.info("%s, first %d rows:\n%s", name, len(rows), "\n".join(map(str, rows)))
+            if preview_rows:
+                print(f"{name}, first rows:")
+                R.preview(df, keys, preview_rows).show(preview_rows, truncate=False)
     finally:
         events.unpersist()
     back = {

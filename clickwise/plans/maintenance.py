@@ -10,6 +10,8 @@ whole, and the staged copy (not the folder being replaced) feeds the write.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,11 +20,12 @@ from clickwise.operators import reports as R
 from clickwise.operators.parse import parse_records
 from clickwise.plans.export import read_report_csv, write_report_csv
 from clickwise.schema import LAKE_COLUMNS, LAKE_SCHEMA, MESSAGE_ID, PARTITION_COLUMNS
-from clickwise.session import remove_own, scratch_dir
+from clickwise.session import complete_folders, read_if_present, remove_own, scratch_dir
 from clickwise.sources.lake import lake_paths, read_lake, report_input, table_path, with_date
 from clickwise.sources.messages import distinct_records, read_messages
 
 ERASURE_TABLE = "erasure_requests"
+ERASURE_LOG = "request_id bigint, guid string, matched_id string, rows_deleted bigint"
 
 
 def read_lake_folder(spark: SparkSession, lake_path: str, merge_schema: bool = True) -> DataFrame:
@@ -71,13 +74,13 @@ def distinct_rows(lake: DataFrame) -> DataFrame:
 
 
 def _in_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Rows whose (year, month, day) is listed in ``partitions`` (NULLs equal)."""
-    r, p = rows.alias("r"), partitions.alias("p")
-    same = None
-    for c in PARTITION_COLUMNS:
-        term = F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}"))
-        same = term if same is None else same & term
-    return r.join(p, same, "left_semi")
+    """Rows whose (year, month, day) is listed in ``partitions`` (NULLs equal).
+
+    The list has one entry per day.  It becomes a filter on the partition
+    columns, so the folders of other days are not read and no row is shuffled.
+    """
+    day = F.concat_ws("-", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in PARTITION_COLUMNS])
+    return rows.where(day.isin([r[0] for r in partitions.select(day).distinct().collect()]))
 
 
 def dedup_lake(spark: SparkSession, lake_path: str) -> None:
@@ -133,39 +136,53 @@ def erase_users(spark: SparkSession, lake_path: str, requests: DataFrame, log_pa
 
     A lake row matches a request when its guid, lower-cased, equals the
     request's id (the submitted guid trimmed of white space and lower-cased;
-    an empty id matches nothing).  The per-request counts are staged first;
-    then only the partitions holding a match are rewritten without the
-    matched rows, and a partition left with no rows is replaced by an empty
-    file.  Finally the report (one row per request) is appended to
-    ``log_path`` as the record of requests carried out, and the log is
-    returned.
+    an empty id matches nothing).  Only the partitions holding a match are
+    rewritten without the matched rows, and a partition left with no rows is
+    replaced by an empty file.
+
+    The report (one row per request) is written to ``log_path/planned`` before
+    the first row goes and to ``log_path/done``, the record of requests carried
+    out, after the last one.  A request that is planned but not done was
+    interrupted: running it again finishes it and reports the planned count if
+    fewer rows are left by then.  Returns the report of this run.
     """
     reqs = erasure_ids(requests).select("request_id", "guid", "matched_id")
     ids = reqs.where(F.col("matched_id") != "").select("matched_id").distinct()
-    lake = read_lake_folder(spark, lake_path)
-    keyed = lake.withColumn("matched_id", F.lower(F.col("guid")))
-    hits = keyed.join(ids, "matched_id", "left_semi")
-    counts = hits.groupBy("matched_id").agg(F.count(F.lit(1)).alias("rows_deleted"))
-    report = reqs.join(counts, "matched_id", "left").select(
-        "request_id", "guid", "matched_id",
-        F.coalesce(F.col("rows_deleted"), F.lit(0)).alias("rows_deleted"),
+    keyed = read_lake_folder(spark, lake_path).withColumn("matched_id", F.lower(F.col("guid")))
+    staged = scratch_dir(spark, "erasure_matches")
+    keyed.join(ids, "matched_id", "left_semi").groupBy("matched_id", *PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n")
+    ).write.parquet(staged)
+    matches = spark.read.parquet(staged)
+
+    planned, done = f"{log_path}/planned", f"{log_path}/done"
+    request = ["request_id", "matched_id"]
+    interrupted = (
+        read_if_present(spark, planned, ERASURE_LOG)
+        .join(read_if_present(spark, done, ERASURE_LOG), request, "left_anti")
+        .groupBy(*request).agg(F.max("rows_deleted").alias("before"))
     )
-    staged_report = scratch_dir(spark, "erasure_report")
-    report.write.parquet(staged_report)
-    touched = hits.select(*PARTITION_COLUMNS).distinct()
-    kept = _in_partitions(keyed, touched).join(ids, "matched_id", "left_anti").select(*LAKE_COLUMNS)
-    # Touched partitions are day folders: a bounded list (one entry per day).
-    emptied = _in_partitions(touched, kept.select(*PARTITION_COLUMNS).distinct())
-    emptied = touched.subtract(emptied).collect()
+    counts = matches.groupBy("matched_id").agg(F.sum("n").alias("now"))
+    report_path = scratch_dir(spark, "erasure_report")
+    reqs.join(counts, "matched_id", "left").join(interrupted, request, "left").select(
+        "request_id", "guid", "matched_id",
+        F.coalesce(F.greatest("now", "before"), F.lit(0)).cast("long").alias("rows_deleted"),
+    ).write.parquet(report_path)
+    report = spark.read.parquet(report_path)
+    report.write.mode("append").parquet(planned)
+
+    kept = _in_partitions(keyed, matches).join(ids, "matched_id", "left_anti").select(*LAKE_COLUMNS)
+    # Day folders: one entry per day.
+    days = [{tuple(r) for r in df.select(*PARTITION_COLUMNS).distinct().collect()} for df in (matches, kept)]
     replace_partitions(spark, kept, lake_path)
     data_schema = T.StructType([f for f in LAKE_SCHEMA.fields if f.name not in PARTITION_COLUMNS])
-    for part in emptied:
+    for part in days[0] - days[1]:
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
-            _partition_folder(lake_path, part)
+            _partition_folder(lake_path, dict(zip(PARTITION_COLUMNS, part)))
         )
-    spark.read.parquet(staged_report).write.mode("append").parquet(log_path)
-    remove_own(spark, staged_report)
-    return spark.read.parquet(log_path)
+    report.write.mode("append").parquet(done)
+    remove_own(spark, staged)
+    return report
 
 
 def row_fingerprint(columns: list[str]) -> list:
@@ -241,24 +258,29 @@ def stratified_sample(
     fraction: float = 0.01,
     fractions: dict[str, float] | None = None,
     seed: int = 17,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Keep each row independently with its stratum's probability.
 
     ``fractions`` maps stratum values to their own probability; other strata
-    (NULL included) use ``fraction``.  The same input and seed give the same
-    sample.
+    (NULL included) use ``fraction``.  With ``row_id``, a column that tells all
+    rows apart, the same rows and seed always give the same sample; without it
+    the sample also depends on how Spark splits the input.
     """
     p = F.lit(fraction)
     if fractions:
         lookup = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(v))])
         p = F.coalesce(lookup[F.col(stratum)], p)
-    return rows.where(F.rand(seed) < p)
+    if row_id is None:
+        return rows.where(F.rand(seed) < p)
+    steps = 1 << 53
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), F.col(row_id)), F.lit(steps)) / steps < p)
 
 
 def run_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-percent sample drawn independently within each campaign."""
-    lake = read_lake(spark, lake_paths(data_dir))
-    return stratified_sample(lake, "campaign", 0.01).select(*LAKE_COLUMNS)
+    lake = read_lake(spark, lake_paths(data_dir), row_id=True)
+    return stratified_sample(lake, "campaign", 0.01, row_id="row_id").select(*LAKE_COLUMNS)
 
 
 def export_report(report: DataFrame, keys: list[str], out_dir: str) -> DataFrame:
@@ -298,12 +320,13 @@ def _profile_delta(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_profiles(spark: SparkSession, events: DataFrame, profile_path: str) -> str:
+def merge_profiles(spark: SparkSession, events: DataFrame, profile_path: str, attempt: str | None = None) -> str:
     """Upsert per-user profiles with new events; returns the new version's path.
 
     Profiles keep their sorted set of active days, so a day seen in both the
     old profile and the new events counts once.  Each merge writes a new
-    version folder; readers use the latest committed one.
+    version folder, whose name ends in ``attempt`` (unique by default); readers
+    use the latest complete one.
     """
     delta = _profile_delta(events)
     current = latest_profile_version(spark, profile_path)
@@ -332,27 +355,14 @@ def merge_profiles(spark: SparkSession, events: DataFrame, profile_path: str) ->
         F.size(F.filter("days", lambda d: d.isNotNull())).cast("long").alias("active_days"),
         F.filter("days", lambda d: d.isNotNull()).alias("days"),
     )
-    path = f"{profile_path}/version={version:08d}"
+    path = f"{profile_path}/version={version:08d}-{attempt or uuid.uuid4().hex}"
     out.write.parquet(path)
     return path
 
 
 def latest_profile_version(spark: SparkSession, profile_path: str) -> tuple[int, str] | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(profile_path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("version=") and fs.exists(done):
-            v = int(name.split("=", 1)[1])
-            if best is None or v > best[0]:
-                best = (v, status.getPath().toString())
-    return best
+    versions = complete_folders(spark, profile_path).items()
+    return max(((int(name.split("=")[1].split("-")[0]), path) for name, path in versions), default=None)
 
 
 def merge_messages_into_profiles(
@@ -361,23 +371,24 @@ def merge_messages_into_profiles(
     """Merge parsed records not merged before into the profiles.
 
     The ledger keeps the ids of merged records, so merging the same records
-    again changes nothing.
+    again changes nothing.  Each merge writes its ids first, in a folder of its
+    own that only counts once the profile version of the same attempt is
+    complete: a merge that stops halfway leaves both as they were.
     """
     fresh = distinct_records(records)
-    try:
-        seen = spark.read.parquet(ledger_path)
-        fresh = fresh.join(seen, MESSAGE_ID, "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    merged = {name.rsplit("-", 1)[-1] for name in complete_folders(spark, profile_path)}
+    seen = [path for attempt, path in complete_folders(spark, ledger_path).items() if attempt in merged]
+    if seen:
+        fresh = fresh.join(spark.read.parquet(*seen), MESSAGE_ID, "left_anti")
     staged = scratch_dir(spark, "profile_input")
     fresh.write.parquet(staged)
     batch = spark.read.parquet(staged)
     path = None
     if not batch.isEmpty():
         parsed = with_date(parse_records(batch, "UTC"))
-        path = merge_profiles(spark, parsed, profile_path)
-        batch.select(*MESSAGE_ID).write.mode("append").parquet(ledger_path)
+        attempt = uuid.uuid4().hex
+        batch.select(*MESSAGE_ID).write.parquet(f"{ledger_path}/{attempt}")
+        path = merge_profiles(spark, parsed, profile_path, attempt)
     remove_own(spark, staged)
     return path
 

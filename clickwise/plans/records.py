@@ -3,6 +3,8 @@ validate, find offset gaps, measure lateness, parse and backfill."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,7 @@ from pyspark.sql import types as T
 from clickwise.operators import records as REC
 from clickwise.operators.parse import clean_file_lines, decode_records, parse_events, parse_records
 from clickwise.schema import EVENT_COLUMNS, EVENT_FIELDS, LAKE_COLUMNS, MESSAGE_ID, PARTITION_COLUMNS
-from clickwise.session import remove_own, scratch_dir
+from clickwise.session import read_if_present, remove_own, scratch_dir
 from clickwise.sources.files import read_file_lines
 from clickwise.sources.messages import distinct_records, read_messages
 
@@ -28,7 +30,7 @@ def run_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_and_route(records: DataFrame, out_dir: str, tz: str = "UTC") -> DataFrame:
     """Validate distinct records, quarantine the bad ones and pass the good ones on.
 
-    The checked records are written once to ``out_dir/checked``; the
+    The checked records are written once to a new folder in ``out_dir/checked``; the
     quarantine (``out_dir/quarantine``: the record with its problems) and the
     lake (``out_dir/lake``, day-partitioned) are then written from that table,
     so the validation runs once and a lost executor recomputes from files.
@@ -36,11 +38,12 @@ def validate_and_route(records: DataFrame, out_dir: str, tz: str = "UTC") -> Dat
     """
     spark = records.sparkSession
     checked = REC.validate_records(distinct_records(records))
-    checked.write.parquet(f"{out_dir}/checked")
-    stored = spark.read.parquet(f"{out_dir}/checked")
+    path = f"{out_dir}/checked/{uuid.uuid4().hex}"
+    checked.write.parquet(path)
+    stored = spark.read.parquet(path)
     stored.where(~F.col("valid")).write.mode("append").parquet(f"{out_dir}/quarantine")
     good = parse_records(stored.where(F.col("valid")), tz)
-    good.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(f"{out_dir}/lake")
+    good.hint("rebalance", *PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(f"{out_dir}/lake")
     return stored.select(*MESSAGE_ID, "field_count", "problems", "valid")
 
 
@@ -72,25 +75,34 @@ def run_parse_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_lines(lines: DataFrame, lake_path: str, ledger_path: str, tz: str = "UTC") -> None:
     """Append file lines to a lake, loading each file at most once.
 
-    Each (file_name, line_no) counts once; files listed in the ledger were
-    loaded before and are skipped; headers and blank lines are dropped.  The
-    ledger of loaded file names is appended after the lake commit.
+    Each (file_name, line_no) counts once; headers and blank lines are dropped.
+    The ledger lists files as ``started`` before the lake changes and as
+    ``loaded`` after it.  Loaded files are skipped.  Files that were started
+    only belong to a load that stopped halfway: of these, the lines that the
+    lake holds already are left out.
     """
     spark = lines.sparkSession
-    fresh = lines.dropDuplicates(["file_name", "line_no"])
-    try:
-        loaded = spark.read.schema("file_name string").parquet(ledger_path)
-        fresh = fresh.join(loaded, "file_name", "left_anti")
-    except Exception as err:  # no ledger yet: nothing was loaded
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    started, loaded = f"{ledger_path}/started", f"{ledger_path}/loaded"
+    finished = read_if_present(spark, loaded, "file_name string")
+    fresh = lines.dropDuplicates(["file_name", "line_no"]).join(finished, "file_name", "left_anti")
+    halfway = read_if_present(spark, started, "file_name string").join(finished, "file_name", "left_anti")
+    if not halfway.isEmpty():
+        line_id = lines.select("file_name", "line_no").schema
+        there = read_if_present(spark, lake_path, line_id).join(halfway, "file_name", "left_semi")
+        fresh = fresh.join(there, ["file_name", "line_no"], "left_anti")
     staged = scratch_dir(spark, "pending_lines")
     fresh.write.parquet(staged)
     pending = spark.read.parquet(staged)
+    files = lines.select("file_name").distinct().join(finished, "file_name", "left_anti")
+    names = scratch_dir(spark, "pending_files")
+    files.write.parquet(names)
+    files = spark.read.parquet(names)
+    files.write.mode("append").parquet(started)
     rows = parse_events(clean_file_lines(pending), "line", keep=["file_name", "line_no"], tz=tz)
-    rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(lake_path)
-    pending.select("file_name").distinct().write.mode("append").parquet(ledger_path)
+    rows.hint("rebalance", *PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(lake_path)
+    files.write.mode("append").parquet(loaded)
     remove_own(spark, staged)
+    remove_own(spark, names)
 
 
 def run_file_backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

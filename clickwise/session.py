@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -50,6 +51,24 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def complete_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """Name and path of each folder in ``root`` that a finished write left."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = [status.getPath().getParent() for status in found or []]
+    return {folder.getName(): folder.toString() for folder in folders}
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, or no rows if nothing was written to ``path`` yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this job created earlier in the same run
     (a path returned by ``scratch_dir``); never call it on a caller's path."""

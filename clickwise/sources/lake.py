@@ -36,10 +36,13 @@ def lake_paths(data_dir: str, include_legacy: bool = True) -> list[str]:
 
 
 def read_lake(
-    spark: SparkSession, paths: Sequence[str], merge_schema: bool = False
+    spark: SparkSession, paths: Sequence[str], merge_schema: bool = False, row_id: bool = False
 ) -> DataFrame:
     """Read lake files as one table with the 28 lake columns, in lake order.
 
+    ``row_id`` adds a column of that name with each row's file and its place in
+    it, which tells all rows apart however Spark splits the files.
+
     With ``merge_schema`` the file footers are merged (Spark's ``mergeSchema``);
     otherwise the declared lake schema is applied, which gives the same rows
     without a footer-reading job, and absent columns read as NULL either way.
@@ -51,8 +54,10 @@ def read_lake(
         else:
             df = spark.read.schema(LAKE_SCHEMA).parquet(path)
         present = set(df.columns)
+        place = [F.struct("_metadata.file_path", "_metadata.row_index").alias("row_id")] if row_id else []
         return df.select(
-            [
+            place
+            + [
                 (F.col(c) if c in present else F.lit(None)).cast(LAKE_SCHEMA[c].dataType).alias(c)
                 for c in LAKE_COLUMNS
             ]

@@ -83,6 +83,62 @@ def test_profile_merge_is_idempotent_and_order_free(spark, sf_small):
     assert merged == {r[0]: tuple(r) for r in expected}
 
 
+class Stopped(Exception):
+    """Stands for a job that dies at a chosen point."""
+
+
+def _stop(*args, **kwargs):
+    raise Stopped
+
+
+def test_profile_merge_stopped_halfway_counts_records_once(spark, sf_small, tmp_path, monkeypatch):
+    from clickwise.sources.messages import read_messages
+
+    records = read_messages(spark, sf_small)
+    whole, cut = str(tmp_path / "whole"), str(tmp_path / "cut")
+    M.merge_messages_into_profiles(spark, records, whole, f"{whole}-ledger")
+    with monkeypatch.context() as patch:
+        patch.setattr(M, "merge_profiles", _stop)
+        with pytest.raises(Stopped):
+            M.merge_messages_into_profiles(spark, records, cut, f"{cut}-ledger")
+    with monkeypatch.context() as patch:
+        patch.setattr(M, "remove_own", _stop)
+        with pytest.raises(Stopped):
+            M.merge_messages_into_profiles(spark, records, cut, f"{cut}-ledger")
+    assert M.merge_messages_into_profiles(spark, records, cut, f"{cut}-ledger") is None
+    assert_same_rows(M.read_profiles(spark, cut).collect(), M.read_profiles(spark, whole).collect(), "profiles")
+
+
+def test_erasure_stopped_after_the_rewrite_keeps_its_counts(spark, sf_medium, tmp_path, monkeypatch):
+    requests = M.read_erasure_requests(spark, sf_medium)
+    log, other = str(tmp_path / "log"), str(tmp_path / "other")
+    expected = M.erase_users(spark, _lake_copy(spark, sf_medium), requests, other).collect()
+    assert sum(r.rows_deleted for r in expected) > 0
+    path, replace = _lake_copy(spark, sf_medium), M.replace_partitions
+
+    def replace_and_stop(*args):
+        replace(*args)
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(M, "replace_partitions", replace_and_stop)
+        with pytest.raises(Stopped):
+            M.erase_users(spark, path, requests, log)
+    assert_same_rows(M.erase_users(spark, path, requests, log).collect(), expected, "rerun")
+    # Carried out before: nothing is left to delete.
+    assert {r.rows_deleted for r in M.erase_users(spark, path, requests, log).collect()} == {0}
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf_medium):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before, first = spark.conf.get(setting), M.run_stratified_sample(spark, sf_medium).collect()
+    spark.conf.set(setting, "65536")
+    try:
+        assert_same_rows(M.run_stratified_sample(spark, sf_medium).collect(), first, "sample")
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_quality_profile_counts_repeats(spark, sf_small):
     rows = M.run_lake_quality_profile(spark, sf_small).collect()
     lake = read_lake(spark, lake_paths(sf_small))

@@ -106,6 +106,26 @@ def test_backfill_loads_each_line_once(spark, sf_small):
     assert set(keys) == wanted
 
 
+def test_backfill_stopped_after_the_lake_append_loads_nothing_twice(spark, sf_small, tmp_path):
+    from clickwise.sources.files import read_file_lines
+
+    lines, lake = read_file_lines(spark, sf_small), str(tmp_path / "lake")
+    records.backfill_lines(lines, lake, str(tmp_path / "ledger"))
+    rows = spark.read.parquet(lake).count()
+    # The state that a load leaves when it stops before its files are listed as loaded.
+    halfway = str(tmp_path / "halfway")
+    spark.read.parquet(str(tmp_path / "ledger" / "started")).write.parquet(f"{halfway}/started")
+    records.backfill_lines(lines, lake, halfway)
+    assert spark.read.parquet(lake).count() == rows > 0
+
+
+def test_validation_can_run_again_on_its_output_folder(spark, sf_small, tmp_path):
+    from clickwise.sources.messages import read_messages
+
+    counts = [records.validate_and_route(read_messages(spark, sf_small), str(tmp_path)).count() for _ in range(2)]
+    assert counts[0] == counts[1] > 0
+
+
 def test_dropped_text_files_read_with_line_numbers(spark, tmp_path):
     from clickwise.operators.parse import clean_file_lines, parse_events
     from clickwise.sources.files import read_dropped_files
