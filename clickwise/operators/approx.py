@@ -86,3 +86,24 @@ def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
     return joined.where(
         F.col("u.guid").isNotNull() & (F.col("u.events") >= F.lit(share) * F.col("t.day_events"))
     ).select(F.col("u.date").alias("date"), F.col("u.guid").alias("guid"), F.col("u.events").alias("events"))
+
+
+def store_daily_sketches(events: DataFrame, path: str) -> None:
+    """Store one user sketch per campaign for each day in ``events``.  ``events``
+    holds whole days: their stored sketches are replaced, other days' stay."""
+    daily = user_sketches(events.where(F.col("date").isNotNull()), CAMPAIGN_KEYS)
+    (
+        daily.repartition("date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(path)
+    )
+
+
+def monthly_reach(daily: DataFrame) -> DataFrame:
+    """Estimated distinct users per month and campaign from daily sketches; a
+    user seen on several days counts once."""
+    month = F.trunc("date", "month").alias("month")
+    months = daily.groupBy(month, "campaign").agg(F.hll_union_agg("sketch", True).alias("sketch"))
+    return months.select("month", "campaign", estimate().alias("users"))

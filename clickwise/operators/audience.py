@@ -7,6 +7,9 @@ guid values compared as exact text.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from clickwise.operators.ranking import top_k
 from clickwise.operators.reports import LOCATION_KEYS, reach
 
 SESSION_GAP_SECONDS = 1800
+# Words that automated clients carry in their agent text.
+AGENT_WORDS = ("bot", "crawler", "spider")
 
 
 def _known_user():
@@ -266,3 +271,56 @@ def top_ips_per_day(events: DataFrame, k: int = 20) -> DataFrame:
     )
     top = top_k(per_ip, ["date"], [F.desc("events"), F.asc("ip")], k, ["ip"])
     return top.select("date", F.col("rank").cast("int"), "ip", "events", "users")
+
+
+def bot_traffic_share(events: DataFrame, agent_words: Sequence[str] = AGENT_WORDS, top_n: int = 20) -> DataFrame:
+    """Per day, the share of events that look automated: the agent text holds
+    one of ``agent_words`` (ASCII letters in any case), or the address is among
+    the day's ``top_n`` busiest.
+
+    Events are counted once per day and address; an address's events without an
+    agent word are what it adds to the day's flagged agents.
+    """
+    by_agent = F.col("user_agent").rlike("(?i)" + "|".join(map(re.escape, agent_words)))
+    per_ip = (
+        events.where(F.col("date").isNotNull())
+        .groupBy("date", "ip")
+        .agg(F.count(F.lit(1)).alias("events"), F.count_if(by_agent).alias("agent_events"))
+    )
+    busiest = top_k(per_ip.where(F.col("ip") != ""), ["date"], [F.desc("events"), F.asc("ip")], top_n, ["ip"])
+    by_address = busiest.groupBy("date").agg(
+        F.sum("events").alias("address_events"),
+        F.sum(F.col("events") - F.col("agent_events")).alias("address_only"),
+    )
+    per_day = per_ip.groupBy("date").agg(F.sum("events").alias("events"), F.sum("agent_events").alias("agent_events"))
+    flagged = per_day.join(by_address, "date", "left").na.fill(0, ["address_events", "address_only"])
+    bot_events = F.col("agent_events") + F.col("address_only")
+    return flagged.select(
+        "date", "events", "agent_events", "address_events",
+        bot_events.alias("bot_events"), (bot_events / F.col("events")).alias("bot_share"),
+    )
+
+
+def campaign_reach_curve(events: DataFrame) -> DataFrame:
+    """How a campaign's reach builds up: per day, users it had not reached
+    before, and its distinct users and events so far.
+
+    A user counts on the day of their first event in the campaign, so the
+    running sum over a campaign's days is its exact number of distinct users.
+    """
+    rows = events.where(F.col("date").isNotNull())
+    per_day = rows.groupBy("date", "campaign").agg(F.count(F.lit(1)).alias("events"))
+    first_days = rows.where(F.col("guid").isNotNull()).groupBy("campaign", "guid").agg(F.min("date").alias("date"))
+    reached = first_days.groupBy("date", "campaign").agg(F.count(F.lit(1)).alias("new_users"))
+    daily = (
+        per_day.withColumn("new_users", F.lit(0).cast("long"))
+        .unionByName(reached.withColumn("events", F.lit(0).cast("long")))
+        .groupBy("date", "campaign")
+        .agg(F.sum("new_users").alias("new_users"), F.sum("events").alias("events"))
+    )
+    so_far = Window.partitionBy("campaign").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "date", "campaign", "new_users",
+        F.sum("new_users").over(so_far).alias("users_to_date"),
+        F.sum("events").over(so_far).alias("events_to_date"),
+    )

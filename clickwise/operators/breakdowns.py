@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.functions.dates import event_hour_start, local_hour, valid_epoch
+from clickwise.functions.dates import SECONDS_PER_DAY, event_hour_start, local_hour, valid_epoch
 from clickwise.functions.text import referer_host, site_name
 
 
-
 def _events():
     return F.count(F.lit(1))
 
@@ -134,3 +133,30 @@ def zone_fill_rate(events: DataFrame) -> DataFrame:
         F.try_divide("events", "users").alias("events_per_user"),
         F.try_divide("timed", "active_hours").alias("events_per_hour"),
     )
+
+
+def campaign_hourly_pacing(events: DataFrame, band: float = 0.5) -> DataFrame:
+    """Per campaign and UTC hour, events against those expected from the
+    campaign's mean share of its day in that hour; more than ``band`` off is
+    ``over`` or ``under`` delivery.  Each day with events has all 24 hours."""
+    rows = events.where(F.col("campaign").isNotNull() & valid_epoch(F.col("time_log"))).select(
+        "campaign",
+        F.floor(F.col("time_log") / SECONDS_PER_DAY).alias("day"),
+        local_hour(F.col("time_log"), "UTC").alias("hour"),
+    )
+    days = rows.groupBy("campaign", "day").agg(
+        _events().alias("day_events"), F.array(*[F.count_if(F.col("hour") == h) for h in range(24)]).alias("hours")
+    )
+    hours = days.select("campaign", "day", "day_events", F.posexplode("hours").alias("hour", "events"))
+    share = F.avg(F.col("events") / F.col("day_events")).over(Window.partitionBy("campaign", "hour"))
+    expected = hours.withColumn("expected_events", F.col("day_events") * share)
+    paced = expected.withColumn("pacing", F.try_divide("events", "expected_events"))
+    # Rounding in the shares must not flag an hour that is exactly on the edge.
+    edge = band + 1e-9
+    return paced.select(
+        "campaign",
+        F.timestamp_seconds(F.col("day") * SECONDS_PER_DAY + F.col("hour") * 3600).alias("window_start"),
+        "events", "expected_events", "pacing",
+        F.when(F.col("pacing") > 1 + edge, "over").when(F.col("pacing") < 1 - edge, "under").otherwise("even")
+        .alias("delivery"),
+    )

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.numbers import reads_as_campaign_number
@@ -232,3 +232,33 @@ def stack_reports(reports: dict[str, DataFrame], extra: Sequence[str] = ()) -> D
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def restatement(published: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Views, clicks and users per day and campaign before and after ``arrived``
+    joins the ``published`` events, for the groups that it changes on days that
+    have published events."""
+    both = published.select("date", "campaign", "guid", "cov", F.lit(1).alias("old")).unionByName(
+        arrived.select("date", "campaign", "guid", "cov", F.lit(0).alias("old"))
+    )
+    view = (F.col("cov") == 0) & _keys_known(CAMPAIGN_KEYS)
+    old = F.col("old") == 1
+    # One row per user first: a user is then counted without a distinct.
+    per_user = both.groupBy(*CAMPAIGN_KEYS, "guid").agg(
+        F.count_if(old).alias("old_events"), F.count(F.lit(1)).alias("new_events"),
+        F.count_if(old & view).alias("old_views"), F.count_if(view).alias("new_views"),
+    )
+    sums = ["old_events", "new_events", "old_views", "new_views"]
+    user = F.col("guid").isNotNull()
+    figures = per_user.groupBy(*CAMPAIGN_KEYS).agg(
+        *[F.sum(c).alias(c) for c in sums],
+        F.count_if(user & (F.col("old_events") > 0)).alias("old_users"), F.count_if(user).alias("new_users"),
+    )
+    day_events = F.sum("old_events").over(Window.partitionBy("date"))
+    changed = figures.withColumn("day_events", day_events).where("day_events > 0 AND new_events > old_events")
+    return changed.select(
+        *CAMPAIGN_KEYS, "old_views", "new_views",
+        (F.col("old_events") - F.col("old_views")).alias("old_clicks"),
+        (F.col("new_events") - F.col("new_views")).alias("new_clicks"),
+        "old_users", "new_users",
+    )

@@ -88,6 +88,16 @@ def run_top_ips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_ips_per_day(_lake(spark, data_dir))
 
 
+def run_bot_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the share of events from automated-looking agents and addresses."""
+    return A.bot_traffic_share(_lake(spark, data_dir))
+
+
+def run_campaign_reach_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign and day, new users and the distinct users reached so far."""
+    return A.campaign_reach_curve(_lake(spark, data_dir))
+
+
 def run_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and views by day-location-campaign, day-campaign, day and overall."""
     return B.engagement_rollup(_lake(spark, data_dir))
@@ -133,6 +143,11 @@ def run_hourly_campaign_engagement(spark: SparkSession, data_dir: str) -> DataFr
     return B.hourly_campaign_engagement(_current_lake(spark, data_dir))
 
 
+def run_campaign_hourly_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign hours with more or fewer events than the campaign's usual share."""
+    return B.campaign_hourly_pacing(_current_lake(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above, over ad_lake and
 # ad_lake_legacy registered under their names; tests compare the jobs with it.
 LAKE_EVENTS_SQL = """
@@ -347,3 +362,44 @@ SELECT make_timestamp(floor(time_log / 3600)::BIGINT * 3600 * 1000000) AS window
   count(*) - count(*) FILTER (WHERE cov = 0) AS clicks
 FROM te GROUP BY ALL
 """
+
+BOT_TRAFFIC_SHARE_SQL = LAKE_EVENTS_SQL + """
+, ips AS (
+  SELECT date, ip, row_number() OVER (PARTITION BY date ORDER BY count(*) DESC, ip) AS rank FROM ev
+  WHERE date IS NOT NULL AND ip <> '' GROUP BY date, ip
+), flagged AS (
+  SELECT ev.date, ips.ip IS NOT NULL AS address,
+    coalesce(regexp_matches(user_agent, '(?i)bot|crawler|spider'), FALSE) AS agent
+  FROM ev LEFT JOIN ips ON ips.date = ev.date AND ips.ip = ev.ip AND rank <= 20 WHERE ev.date IS NOT NULL
+)
+SELECT date, count(*) AS events, count(*) FILTER (WHERE agent) AS agent_events,
+  count(*) FILTER (WHERE address) AS address_events, count(*) FILTER (WHERE agent OR address) AS bot_events,
+  count(*) FILTER (WHERE agent OR address) / count(*) AS bot_share
+FROM flagged GROUP BY date
+"""
+
+CAMPAIGN_REACH_CURVE_SQL = LAKE_EVENTS_SQL + """
+, days AS (SELECT DISTINCT date, campaign FROM ev WHERE date IS NOT NULL)
+SELECT d.date, d.campaign,
+  count(DISTINCT e.guid) - count(DISTINCT e.guid) FILTER (WHERE e.date < d.date) AS new_users,
+  count(DISTINCT e.guid) AS users_to_date, count(*) AS events_to_date
+FROM days d JOIN ev e ON e.campaign IS NOT DISTINCT FROM d.campaign AND e.date <= d.date
+GROUP BY d.date, d.campaign
+"""
+
+CAMPAIGN_HOURLY_PACING_SQL = TIMED_EVENTS_SQL + """
+, d AS (
+  SELECT campaign, floor(time_log / 86400)::BIGINT AS day, count(*) AS total FROM te
+  WHERE campaign IS NOT NULL GROUP BY ALL
+), n AS (
+  SELECT campaign, floor(time_log / 3600)::BIGINT AS hour, count(*) AS events FROM te GROUP BY ALL
+), h AS (
+  SELECT d.campaign, day, h.h, total, coalesce(events, 0) AS events
+  FROM d CROSS JOIN range(24) h(h) LEFT JOIN n ON n.campaign = d.campaign AND n.hour = day * 24 + h.h
+), x AS (SELECT *, total * avg(events / total) OVER (PARTITION BY campaign, h) AS expected FROM h)
+SELECT campaign, make_timestamp((day * 24 + h) * 3600 * 1000000) AS window_start, events, expected,
+  CASE WHEN expected > 0 THEN events / expected END AS pacing,
+  CASE WHEN expected > 0 AND events / expected > 1.5 + 1e-9 THEN 'over'
+    WHEN expected > 0 AND events / expected < 0.5 - 1e-9 THEN 'under' ELSE 'even' END AS delivery
+FROM x
+"""

@@ -7,14 +7,16 @@ Each ``run_*`` function takes a session and a folder holding ``ad_lake`` and
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators import reports as R
 from clickwise.operators.named_sql import sql_over
+from clickwise.operators.parse import parse_records
 from clickwise.plans.export import read_report_csv, write_report_csv
 from clickwise.session import scratch_dir
-from clickwise.sources.lake import lake_events, report_input
+from clickwise.sources.lake import lake_events, on_days, report_input, with_date
+from clickwise.sources.messages import distinct_records, read_messages
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +146,6 @@ def run_location_views_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_report_previews(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """First ``n`` rows of each of the four reports in report order, ranked."""
-    from pyspark.sql import functions as F
-    from pyspark.sql import Window
-
     events = _events(spark, data_dir)
     parts = {}
     for name, df in R.daily_reports(events).items():
@@ -159,6 +158,12 @@ def run_report_previews(spark: SparkSession, data_dir: str, n: int = 20) -> Data
     return stacked.select(*cols)
 
 
+def run_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published day and campaign figures that the archived records change."""
+    arrived = with_date(parse_records(distinct_records(read_messages(spark, data_dir)), "UTC"))
+    return R.restatement(on_days(_events(spark, data_dir), arrived), arrived)
+
+
 def run_batch_reports(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickwise.operators import approx as AP
 from clickwise.operators.attribution import click_view_attribution, traffic_anomalies
 from clickwise.operators.identity import identity_components
+from clickwise.session import scratch_dir
 from clickwise.sources.lake import lake_events
 
 
@@ -20,6 +21,13 @@ def run_approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return AP.approx_daily_users(lake_events(spark, data_dir))
 
 
+def run_monthly_reach_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated monthly users per campaign, from stored daily sketches alone."""
+    path = scratch_dir(spark, "daily_sketches")
+    AP.store_daily_sketches(lake_events(spark, data_dir), path)
+    return AP.monthly_reach(spark.read.schema("campaign string, sketch binary, date date").parquet(path))
+
+
 def run_approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, approximate median and tail of events per user."""
     return AP.approx_user_activity_quantiles(lake_events(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickwise.functions.dates import epoch_day_parts, valid_epoch
 from clickwise.operators import reports as R
 from clickwise.operators.parse import parse_records
 from clickwise.plans.export import read_report_csv, write_report_csv
@@ -119,6 +120,29 @@ def compact_lake(spark: SparkSession, lake_path: str, max_records_per_file: int
     )
 
 
+def redated(lake: DataFrame, tz: str) -> DataFrame:
+    """Lake rows with ``year``, ``month`` and ``day`` as the calendar day of their
+    event time in ``tz``.  A time that only makes sense in milliseconds becomes
+    seconds; rows without event time keep the day they have."""
+    time = F.col("time_log")
+    seconds = F.floor(time / 1000)
+    rows = lake.withColumn("time_log", F.when(~valid_epoch(time) & valid_epoch(seconds), seconds).otherwise(time))
+    parts = dict(zip(PARTITION_COLUMNS, epoch_day_parts(time, tz)))
+    return rows.withColumns({c: F.when(time.isNull(), F.col(c)).otherwise(part) for c, part in parts.items()})
+
+
+def redate_lake(spark: SparkSession, lake: DataFrame, new_lake_path: str, tz: str = "+07:00") -> DataFrame:
+    """Write ``lake`` to a new lake folder by local calendar day and read it back."""
+    rows = redated(lake, tz).select(*LAKE_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
+    rows.write.partitionBy(*PARTITION_COLUMNS).parquet(new_lake_path)
+    return read_lake_folder(spark, new_lake_path, merge_schema=False)
+
+
+def run_lake_redate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both lake tables rewritten to calendar days seven hours ahead of UTC."""
+    return redate_lake(spark, read_lake(spark, lake_paths(data_dir)), scratch_dir(spark, "redated_lake"))
+
+
 def erasure_ids(requests: DataFrame) -> DataFrame:
     """Requests with ``matched_id``: the guid with surrounding white space
     removed and lower-cased (an id that is empty matches nothing)."""
@@ -452,3 +476,19 @@ SELECT date, campaign,
   count(*) - count(*) FILTER (WHERE cov = 0 AND date IS NOT NULL AND campaign IS NOT NULL) AS clicks
 FROM ev GROUP BY date, campaign
 """
+
+LAKE_REDATE_SQL = _LAKE_UNION_SQL + """
+, t AS (
+  SELECT * REPLACE (CASE WHEN time_log NOT BETWEEN -62135596800 AND 253402300799
+      AND time_log BETWEEN -62135596800000 AND 253402300799999
+    THEN floor(time_log / 1000)::BIGINT ELSE time_log END AS time_log) FROM lake
+), d AS (
+  SELECT *, CASE WHEN time_log + 25200 BETWEEN -62135596800 AND 253402300799
+    THEN make_timestamp((time_log + 25200) * 1000000) END AS local_time FROM t
+)
+SELECT """ + ", ".join(LAKE_COLUMNS[:-3]) + """,
+  CASE WHEN time_log IS NULL THEN year ELSE year(local_time) END::INT AS year,
+  CASE WHEN time_log IS NULL THEN month ELSE month(local_time) END::INT AS month,
+  CASE WHEN time_log IS NULL THEN day ELSE day(local_time) END::INT AS day
+FROM d
+"""

@@ -51,6 +51,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` unless it exists, on whatever file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
+
+
 def complete_folders(spark: SparkSession, root: str) -> dict[str, str]:
     """Name and path of each folder in ``root`` that a finished write left."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")

@@ -89,6 +89,17 @@ def lake_events(
     return with_date(read_lake(spark, lake_paths(data_dir, include_legacy), merge_schema))
 
 
+def on_days(lake: DataFrame, days: DataFrame) -> DataFrame:
+    """Lake rows whose ``date`` is one of those in ``days`` (NULL matches NULL).
+
+    The list has one entry per calendar day.  It becomes a filter on the
+    partition columns, so the folders of other days are not read.
+    """
+    listed = [r[0] for r in days.select("date").distinct().collect()]
+    known = F.col("date").isin([d for d in listed if d is not None])
+    return lake.where(known | F.col("date").isNull() if None in listed else known)
+
+
 def report_input(lake: DataFrame) -> DataFrame:
     """The narrow projection the daily reports work on."""
     if "date" not in lake.columns:
