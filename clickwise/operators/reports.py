@@ -129,6 +129,17 @@ def totals_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("events").alias("total"))
 
 
+def engagement_from_counts(counts: DataFrame, keys: Sequence[str], with_total: bool = False) -> DataFrame:
+    """``engagement`` in the stored coding, summed from the per-code counts of a
+    finer or equal grain instead of events."""
+    view = (F.col("cov") == 0) & _keys_known(keys)
+    out = counts.groupBy(*keys).agg(
+        F.sum("events").alias("total"), F.sum(F.when(view, F.col("events")).otherwise(0)).alias("views")
+    )
+    out = out.withColumn("clicks", F.col("total") - F.col("views"))
+    return out.select(*keys, *(["total"] if with_total else []), "views", "clicks")
+
+
 def views_join(events: DataFrame, keys: Sequence[str], view_code: int = 0) -> DataFrame:
     """Each group's total with its view count, NULL where no view matched.
 

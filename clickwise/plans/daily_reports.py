@@ -172,27 +172,38 @@ def run_batch_reports(
 ) -> DataFrame:
     """One batch run over the whole lake writing the four daily reports.
 
-    Reads both lake tables with merged schemas, keeps the narrow report input
-    persisted for the four aggregations, writes each report sorted in report
-    order as ';'-separated CSV with a header (replacing earlier output), shows
-    the first ``preview_rows`` rows of each (0: none), and returns the four reports read
-    back from the files, stacked with a ``report`` column.
+    Reads both lake tables with merged schemas, writes each report sorted in
+    report order as ';'-separated CSV with a header (replacing earlier output),
+    shows the first ``preview_rows`` rows of each (0: none), and returns the four
+    reports read back from the files, stacked with a ``report`` column.
+
+    Only aggregates are persisted, never events: both engagement reports come
+    from one count per day, location, campaign and code, and the sort and the
+    preview of a report reuse its rows.
     """
     out = output_dir or scratch_dir(spark, "batch_reports")
     events = report_input(lake_events(spark, data_dir, merge_schema=True))
-    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = R.cov_counts(events, R.LOCATION_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+    reports = {
+        "campaign_engagement": R.engagement_from_counts(counts, R.CAMPAIGN_KEYS),
+        "location_engagement": R.engagement_from_counts(counts, R.LOCATION_KEYS, with_total=True),
+        "campaign_reach": R.campaign_reach(events),
+        "repeat_users": R.repeat_users(events),
+    }
+    written = {}
     try:
-        written = {}
-        for name, df in R.daily_reports(events).items():
+        for name, report in reports.items():
             keys = R.REPORT_KEYS[name]
             path = f"{out}/{name}"
-            write_report_csv(R.report_order(df, keys), path, sep=";", mode="overwrite")
-            written[name] = (path, df.schema)
+            rows = report.persist(StorageLevel.MEMORY_AND_DISK)
+            write_report_csv(R.report_order(rows, keys), path, sep=";", mode="overwrite")
+            written[name] = (path, rows.schema)
             if preview_rows:
                 print(f"{name}, first rows:")
-                R.preview(df, keys, preview_rows).show(preview_rows, truncate=False)
+                R.preview(rows, keys, preview_rows).show(preview_rows, truncate=False)
+            rows.unpersist()
     finally:
-        events.unpersist()
+        counts.unpersist()
     back = {
         name: read_report_csv(spark, path, schema, sep=";") for name, (path, schema) in written.items()
     }
