@@ -22,7 +22,7 @@ from clickwise.operators.approx import sketch_key
 from clickwise.session import scratch_dir
 from clickwise.sources.messages import stream_archived_messages
 from clickwise.streaming.ingest import lake_rows
-from clickwise.streaming.sinks import merge_changed_rows, read_or_empty
+from clickwise.streaming.sinks import merge_changed_rows
 from clickwise.streaming.triggers import AVAILABLE_NOW, HOURLY, with_trigger
 
 SESSION_BUCKETS = 64
@@ -155,9 +155,6 @@ VIEWS = {
     "reach": (reach_sketches, "date", ["date", "campaign"], None),
 }
 
-# Views whose result is re-emitted whole on every trigger.
-COMPLETE_MODE_VIEWS: set[str] = set()
-
 
 def start_stateful_view(
     records: DataFrame, view: str, out_path: str, checkpoint: str, trigger: str = HOURLY
@@ -165,9 +162,8 @@ def start_stateful_view(
     """Start one stateful view of a record stream, merging changes into ``out_path``."""
     build, part_col, keys, superseded = VIEWS[view]
     result = build(lake_rows(records))
-    mode = "complete" if view in COMPLETE_MODE_VIEWS else "update"
     writer = (
-        result.writeStream.outputMode(mode)
+        result.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, _id: merge_changed_rows(df, out_path, part_col, keys, superseded))
     )
@@ -180,7 +176,6 @@ def run_view(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
         stream_archived_messages(spark, data_dir), view, f"{base}/result", f"{base}/checkpoint", AVAILABLE_NOW
     )
     query.awaitTermination()
-    build, part_col, _, _ = VIEWS[view]
     return spark.read.parquet(f"{base}/result")
 
 
@@ -206,6 +201,3 @@ def run_stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog reach per day and campaign kept as stream state."""
     return run_view(spark, data_dir, "reach").select("date", "campaign", "users")
-
-
-__all__ = ["read_or_empty"]

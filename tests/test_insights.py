@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators import reports as R
+from clickwise.operators.parse import parse_records
 from clickwise.plans import insights, models, records
 from clickwise.sources.lake import lake_events, report_input
+from clickwise.sources.messages import distinct_records, read_messages
 
 
 @pytest.fixture(scope="module")
@@ -57,8 +59,18 @@ def test_activity_quantiles_rank_error(spark, sf_medium):
 
 
 def test_lag_quantiles_rank_error(spark, sf_medium):
-    out = records.run_event_lag_quantiles(spark, sf_medium).collect()
-    assert out and all(r.p50 <= r.p95 <= r.p99 for r in out)
+    parsed = parse_records(distinct_records(read_messages(spark, sf_medium)), "UTC", ["broker_time"])
+    arrival = F.unix_timestamp("broker_time")
+    delays = defaultdict(list)
+    for hour, delay in parsed.where("year IS NOT NULL").select(F.floor(arrival / 3600), arrival - F.col("time_log")).collect():
+        delays[hour].append(delay)
+    out = records.run_event_lag_quantiles(spark, sf_medium).select("*", F.unix_timestamp("hour_start").alias("s")).collect()
+    assert {r.s // 3600 for r in out} == delays.keys()
+    for r in out:
+        values = delays[r.s // 3600]
+        assert r.events == len(values)
+        for q, answer in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            assert _rank_ok(values, q, answer), (r.hour_start, q)
 
 
 def test_heavy_users_cover_threshold(spark, sf_medium):
@@ -109,7 +121,10 @@ def test_click_model_outputs_probabilities(spark, sf_medium):
     rows = models.run_click_probability_model(spark, sf_medium).collect()
     assert rows
     for r in rows:
-        assert 0 <= r.predicted_clicks <= r.rows and 0 <= r.clicks <= r.rows
+        assert 0 <= r.predicted_clicks <= r.rows
+    later = lake_events(spark, sf_medium).where("date > '2026-11-13' AND cov IN (0, 1)")
+    exact = later.groupBy("date", "channel_id").agg(F.count(F.lit(1)), F.count_if(F.col("cov") == 1)).collect()
+    assert {(r.date, r.channel_id, r.rows, r.clicks) for r in rows} == {tuple(r) for r in exact}
 
 
 def test_segments_one_row_per_user(spark, sf_small):

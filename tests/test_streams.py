@@ -16,7 +16,7 @@ from clickwise.operators.parse import parse_events, parse_records
 from clickwise.plans.daily_reports import run_batch_reports
 from clickwise.schema import LAKE_COLUMNS, LAKE_SCHEMA
 from clickwise.sources.lake import with_date
-from clickwise.sources.messages import distinct_records, read_messages
+from clickwise.sources.messages import distinct_records, read_messages, stream_messages
 from clickwise.streaming import ingest, stateful
 from clickwise.streaming.reports import (
     read_batch_reports,
@@ -92,6 +92,21 @@ def test_sketch_reach_state_within_tolerance(spark, sf_small, parsed):
         assert abs(got[k] - v) <= 0.15 * v
 
 
+@pytest.mark.parametrize("view", ["engagement_totals", "hourly_engagement", "reach"])
+def test_state_adds_up_over_several_batches(spark, sf_small, tmp_path, view):
+    records = distinct_records(read_messages(spark, sf_small))
+    # The second delivery repeats the first and adds the other records.
+    for drop in (records.where("kafka_offset % 2 = 1"), records):
+        drop.write.mode("append").parquet(f"{tmp_path}/landing")
+        stateful.start_stateful_view(
+            stream_messages(spark, f"{tmp_path}/landing"), view, f"{tmp_path}/result", f"{tmp_path}/checkpoint", AVAILABLE_NOW
+        ).awaitTermination()
+    columns = {"engagement_totals": ["date", "campaign", "views", "clicks"], "reach": ["date", "campaign", "users"],
+               "hourly_engagement": ["window_start", "campaign", "events", "views", "clicks"]}[view]
+    got = spark.read.parquet(f"{tmp_path}/result").select(columns).collect()
+    assert_same_rows(got, stateful.run_view(spark, sf_small, view).select(columns).collect(), view)
+
+
 def _write_batch(spark, folder, batches):
     rows = parse_events(spark.createDataFrame(golden.lines(batches), "line string"), "line", tz="UTC")
     rows.select(*LAKE_COLUMNS).coalesce(1).write.mode("append").parquet(folder)
