@@ -25,8 +25,12 @@ def _whole(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: NULL texts and those without letters."""
-    known = identify(_whole(docs, "text"), train_on_sample(docs))
+    """Drop documents without a language: NULL texts and those without letters.
+    A table without any label trains no model; its other texts stay."""
+    model = train_on_sample(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identify(_whole(docs, "text"), model)
     return known.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
 
 

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickwise.llm import byte_bpe, jobs, near_dup
 from clickwise.llm.decontamination import find_leaks
 from clickwise.llm.graph import connected_components
@@ -109,6 +110,12 @@ def test_language_on_held_out_documents(spark, sf_medium, odd, empty):
     assert train_on_sample(empty) is None and identify(odd, None).count() == odd.count()
 
 
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, None, None), (3, "12 !", None), (4, "é", None)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 def test_token_files_round_trip(spark, odd, empty):
     from tokenizers import Tokenizer
 
