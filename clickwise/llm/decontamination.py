@@ -149,7 +149,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", tex
 
             def leaks():
                 texts = ((doc_id, plain_words(text)) for doc_id, text in rows_of(batches))
-                for keys, owner, words in stretches(texts, index.longest + 2 * _SLACK):
+                for keys, _, owner, words in stretches(texts, index.longest + 2 * _SLACK):
                     for item, at, document in index.candidates(words, owner):
                         alike = index.similarity(item, at, words, owner, document)
                         if alike >= LEAST_SIMILARITY:

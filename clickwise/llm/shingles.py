@@ -51,22 +51,23 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(shingle_hashes(word_hashes(text), size))
 
 
-def stretches(documents: Iterable[tuple[object, np.ndarray]], overlap: int, at_once: int = 1 << 13) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+def stretches(documents: Iterable[tuple[object, np.ndarray]], overlap: int, at_once: int = 1 << 13) -> Iterator[tuple[list, list[int], np.ndarray, np.ndarray]]:
     """Words of many documents laid end to end, about ``at_once`` at a time.
 
-    Yields the documents' keys, for each word the position of its key, and the
-    words.  A longer document comes in several stretches that share
+    Yields the documents' keys, the number of the first word of each, for each
+    word the position of its key, and the words.  A longer document comes in several stretches that share
     ``overlap`` words, so that no passage up to that length is cut.
     """
-    keys, held, total = [], [], 0
+    keys, starts, held, total = [], [], [], 0
     for key, words in documents:
         for start in range(0, max(1, len(words) - overlap), at_once):
             part = words[start : start + at_once + overlap]
             keys.append(key)
+            starts.append(start)
             held.append(part)
             total += len(part)
             if total >= at_once:
-                yield keys, np.repeat(np.arange(len(keys)), [len(p) for p in held]), np.concatenate(held)
-                keys, held, total = [], [], 0
+                yield keys, starts, np.repeat(np.arange(len(keys)), [len(p) for p in held]), np.concatenate(held)
+                keys, starts, held, total = [], [], [], 0
     if total:
-        yield keys, np.repeat(np.arange(len(keys)), [len(p) for p in held]), np.concatenate(held)
+        yield keys, starts, np.repeat(np.arange(len(keys)), [len(p) for p in held]), np.concatenate(held)

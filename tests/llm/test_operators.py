@@ -156,6 +156,19 @@ def test_licenses(spark, odd, empty):
     assert find_licenses(odd).count() == find_licenses(empty).count() == 0
 
 
+def test_overlapping_and_short_licences(spark):
+    header = ("This program is free software%s you can redistribute it and/or modify it under the terms of the GNU %sGeneral Public License as published by "
+              "the Free Software Foundation%s either version %s of the License, or (at your option) any later version.")
+    two, three, affero = header % (";", "", ";", 2), header % (":", "", ",", 3), header % (":", "Affero ", ",", 3)
+    cases = [(two, {"GPL-2.0"}), (three, {"GPL-3.0"}), (affero, {"AGPL-3.0"}), (two + " " + three, {"GPL-2.0", "GPL-3.0"}),
+             ("SPDX-License-Identifier: MIT", {"MIT"}), ("// SPDX-License-Identifier: MIT-0 */", {"MIT-0"}), ("SPDX-License-Identifier: GPL-2.0-or-later", {"GPL-2.0"}),
+             ("License-Identifier: MIT", set())] + [(prose(1, n) + " " + two + " " + prose(2, 9000), {"GPL-2.0"}) for n in range(8150, 8700, 10)]
+    found = {i: set() for i in range(len(cases))}
+    for r in find_licenses(spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "doc_id bigint, text string")).collect():
+        found[r.doc_id].add(r.license)
+    assert list(found.values()) == [c[1] for c in cases]
+
+
 def test_fingerprints_follow_shared_text(spark, odd):
     a, b = prose(1, 300), prose(2, 300)
     df = spark.createDataFrame([(a, a), (a, b), (a, a[: len(a) * 2 // 3] + b[: len(b) // 3]), ("", ""), ("", a), ("ab", "ab")], "a string, b string")
