@@ -1,15 +1,19 @@
 """Find passages of benchmark items inside documents.
 
 Texts are read as lower-cased words of letters and digits.  Every word
-position of a document starts windows about as long as the items
-and half as long.  A window's SimHash is a 64-bit fingerprint in which each bit
-is the majority vote of its words' hashes, so a changed word flips few bits.
+position of a document starts a window of five words.  A window's SimHash is a
+64-bit fingerprint in which each bit is the majority vote of its words' hashes.
 Item windows are indexed by each of the four 16-bit blocks of their
 fingerprint: two fingerprints that differ in at most three bits agree in at
 least one block, so the index misses none within that radius.  The stretch of
 the document that lines up with the item is then compared exactly: the share of
 the item's five-word shingles found there, each weighted by how few items have
 it, must reach 0.8.
+
+An item is indexed by its rarest windows that together weigh more than a fifth
+of all.  A passage that lacks all of these is below 0.8, and an unchanged window
+has an equal fingerprint, so each passage at 0.8 is compared, with probability
+1, however many words were changed and wherever they stand.
 """
 
 from __future__ import annotations
@@ -32,8 +36,6 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 ITEMS_AT_ONCE = 5_000
 """Items sent to the executors at once; more take further passes."""
-SIZES = (*range(1, 8), 8, 11, 15, 20, 27, 36, 48, 64, 85, 113, 150, 200)
-"""Window lengths in words."""
 _SLACK = 4
 _COMPARED = 1 << 18
 
@@ -59,7 +61,8 @@ def _blocks(prints: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """Items' shingle weights and, for each window length, their fingerprints."""
+    """Items' shingle weights and, for each window length (five words, or the
+    whole of a shorter item), the fingerprints by block."""
 
     items: list[tuple[int, int, dict[int, float]]] = field(default_factory=list)
     windows: dict[int, tuple] = field(default_factory=dict)
@@ -74,41 +77,53 @@ class ItemIndex:
             n = len(words)
             if not n:
                 continue
-            shingles = set(shingle_hashes(words, SHINGLE_WORDS).tolist())
+            shingles = shingle_hashes(words, SHINGLE_WORDS).tolist()
             number = len(index.items)
-            index.items.append((item_id, n, {s: 1 / spread[s] for s in shingles}))
+            weights = {s: 1 / spread[s] for s in shingles}
+            index.items.append((item_id, n, weights))
             index.longest = max(index.longest, n)
-            sums = votes(words)
-            for size in {max(s for s in SIZES if s <= n), max(s for s in SIZES if s <= max(n // 2, min(n, 8)))}:
-                prints = fingerprints(sums, size)
-                found[size] += [(int(prints[at]), number, at) for at in {0, (n - size) // 2, n - size}]
+            size = min(SHINGLE_WORDS, n)
+            prints = fingerprints(votes(words), size).tolist()
+            places = defaultdict(list)
+            for at, shingle in enumerate(shingles):
+                places[shingle].append(at)
+            enough, held = (1 - LEAST_SIMILARITY) * sum(weights.values()) + 1e-9, 0.0
+            for shingle in sorted(places, key=lambda s: (-weights[s], s)):
+                found[size] += [(prints[at], number, at) for at in places[shingle]]
+                held += weights[shingle]
+                if held > enough:
+                    break
         for size, entries in found.items():
             prints = np.array([e[0] for e in entries], np.uint64)
-            known = np.zeros((_BLOCKS, 1 << 16), bool)
-            for block, values in enumerate(_blocks(prints).T):
-                known[block, values] = True
-            index.windows[size] = (known, prints, [e[1:] for e in entries])
+            blocks = []
+            for values in _blocks(prints).T:
+                starts = np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << 16))])
+                blocks.append((starts, np.argsort(values, kind="stable")))
+            index.windows[size] = (blocks, prints, [e[1:] for e in entries])
         return index
 
     def candidates(self, words: np.ndarray, owner: np.ndarray) -> set[tuple[int, int, int]]:
         """(item number, word where it would begin, position of the document)
         for each pair of windows within the radius."""
         found, sums = set(), votes(words)
-        for size, (known, prints, places) in self.windows.items():
+        for size, (blocks, prints, places) in self.windows.items():
             if len(words) < size:
                 continue
             seen = fingerprints(sums, size)
-            blocks = _blocks(seen)
-            hit = known[0][blocks[:, 0]]
-            for block in range(1, _BLOCKS):
-                hit |= known[block][blocks[:, block]]
-            hit &= owner[: len(seen)] == owner[size - 1 :]
-            hits = np.flatnonzero(hit)
-            some = max(1, _COMPARED // len(prints))
-            for part in (hits[i : i + some] for i in range(0, len(hits), some)):
-                near = np.argwhere(np.bitwise_count(seen[part][:, None] ^ prints) <= RADIUS)
-                for at, i in zip(part[near[:, 0]].tolist(), near[:, 1].tolist()):
-                    found.add((places[i][0], at - places[i][1], int(owner[at])))
+            inside = owner[: len(seen)] == owner[size - 1 :]
+            for (starts, order), values in zip(blocks, _blocks(seen).T):
+                first = starts[values]
+                count = np.where(inside, starts[values.astype(np.int64) + 1] - first, 0)
+                hits = np.flatnonzero(count)
+                total = np.cumsum(count[hits])
+                cuts = np.searchsorted(total, np.arange(_COMPARED, total[-1] if len(total) else 0, _COMPARED))
+                for part in np.split(hits, np.unique(cuts)):
+                    many = count[part]
+                    at = np.repeat(part, many)
+                    entry = order[np.arange(len(at)) - np.repeat(np.cumsum(many) - many - first[part], many)]
+                    near = np.bitwise_count(seen[at] ^ prints[entry]) <= RADIUS
+                    for place, i in zip(at[near].tolist(), entry[near].tolist()):
+                        found.add((places[i][0], place - places[i][1], int(owner[place])))
         return found
 
     def similarity(self, number: int, at: int, words: np.ndarray, owner: np.ndarray, document: int) -> float:

@@ -148,6 +148,23 @@ def test_leaks(spark, odd, empty):
     assert find_leaks(odd, items).count() == find_leaks(empty, items).count() == find_leaks(odd, items.limit(0)).count() == 0
 
 
+def test_leaks_with_several_changed_words_equal_brute_force(spark):
+    rng, items, docs, expected = random.Random(5), [], [], set()
+    shingles = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    for i in range(150):
+        item = prose(1000 + i, rng.randrange(30, 220)).split()
+        changed = list(item)
+        for at in rng.sample(range(len(item)), rng.randrange(1, 2 + len(item) // 25)):
+            changed[at] = f"other{at}"
+        items.append((i, " ".join(item)))
+        docs.append((i, " ".join([prose(i, 40), *changed, prose(i + 500, 40)])))
+        own = shingles(item)
+        if len(own & shingles(changed)) / len(own) >= 0.8:
+            expected.add((i, i))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert len(expected) > 80 and {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_licenses(spark, odd, empty):
     docs = ["x y\nReleased under the MIT License.", "licensed under the gnu general public license version 3", "a license", None,
             prose(1, 9000) + " Licensed under CC BY-NC 4.0. " + prose(2, 9000), "Released under the", "MIT License."]
