@@ -24,11 +24,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.batches import in_batches, rows_of
+from clickwise.llm.graph import stored
 from clickwise.llm.shingles import mix, plain_words, shingle_hashes, stretches
+from clickwise.session import scratch_dir
 
 RADIUS = 3
 _BLOCKS = RADIUS + 1
@@ -138,6 +140,20 @@ class ItemIndex:
         return sum(w for s, w in weights.items() if s in there) / sum(weights.values())
 
 
+def _spread(bank: DataFrame, slice_of: Column) -> DataFrame:
+    """Shingles that several items of the whole table have: ``shingle``,
+    ``items`` (how many) and ``slices``, the numbers of the slices with such
+    items."""
+    schema = pa.schema([("slice", pa.int64()), ("shingle", pa.int64())])
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(((number, s) for number, text in rows_of(batches)
+                           for s in np.unique(shingle_hashes(plain_words(text), SHINGLE_WORDS)).view(np.int64).tolist()), schema)
+
+    found = bank.select(slice_of.cast("long").alias("slice"), "text").mapInArrow(shingles, "slice bigint, shingle bigint")
+    return found.groupBy("shingle").agg(F.count("*").alias("items"), F.collect_set("slice").alias("slices")).where("items > 1")
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id``, ``item_id`` and the
@@ -145,6 +161,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", tex
 
     Items are read in slices of about ``ITEMS_AT_ONCE`` so that what the
     executors hold stays bounded; each slice is one pass over the documents.
+    Shingles are weighted by the whole table, so slices don't change the result.
     NULL and blank texts match nothing, nor do rows without an id; an item
     shorter than a shingle must occur as it is.
     """
@@ -153,10 +170,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", tex
     bank = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     passes = max(1, -(-bank.count() // ITEMS_AT_ONCE))
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64())])
+    slice_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    shared_shingles = stored(_spread(bank, slice_of), scratch_dir(spark, "item-shingles")) if passes > 1 else None
     found = None
     for number in range(passes):
-        rows = [tuple(r) for r in bank.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()]
+        rows = [tuple(r) for r in bank.where(slice_of == number).collect()]
         spread = Counter(s for _, text in rows for s in set(shingle_hashes(plain_words(text), SHINGLE_WORDS).tolist()))
+        if shared_shingles is not None:
+            elsewhere = shared_shingles.where(F.array_contains("slices", F.lit(number).cast("long"))).select("shingle", "items").collect()
+            spread.update({shingle % (1 << 64): items - spread[shingle % (1 << 64)] for shingle, items in elsewhere})
         shared = spark.sparkContext.broadcast(ItemIndex.of(rows, spread))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

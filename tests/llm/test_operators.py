@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickwise.llm import byte_bpe, jobs, near_dup
+from clickwise.llm import byte_bpe, decontamination, jobs, near_dup
 from clickwise.llm.decontamination import find_leaks
 from clickwise.llm.graph import connected_components
 from clickwise.llm.language import identify, train_on_sample
@@ -165,6 +165,15 @@ def test_leaks_with_several_changed_words_equal_brute_force(spark):
     assert len(expected) > 80 and {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_leaks_do_not_depend_on_slices(spark, monkeypatch):
+    common = prose(1, 89)
+    items = spark.createDataFrame([(i, f"{common} {prose(10 + i, 15)}") for i in range(6)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, f"{common} {prose(12, 15)}")], "doc_id bigint, text string")
+    whole = find_leaks(docs, items).collect()
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 1)
+    assert [r.item_id for r in whole] == [2] and find_leaks(docs, items).collect() == whole
+
+
 def test_licenses(spark, odd, empty):
     docs = ["x y\nReleased under the MIT License.", "licensed under the gnu general public license version 3", "a license", None,
             prose(1, 9000) + " Licensed under CC BY-NC 4.0. " + prose(2, 9000), "Released under the", "MIT License."]
