@@ -7,13 +7,17 @@ boilerplate, a negative one the cost of calling it content.  Edges between
 neighbouring blocks, stronger inside the same element, are the cost of a change
 of label.  The minimum cut is the cheapest labelling of the whole page, so that
 a short line inside an article stays with it and a long one inside a menu goes.
+
+Class names can mislead: a wrapper around the whole page may be named after its
+sidebar.  An article inside one such wrapper is therefore judged afresh if the
+page has no longer content elsewhere, and the element ``main`` always is.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -44,6 +48,13 @@ _BOILERPLATE_NAMES = frozenset((
     "share sharing social follow related recommended recommendations trending popular more "
     "newsletter subscribe subscription signup login register search form tags").split())
 _CONTENT_NAMES = frozenset("article articlebody post entry story content main body text maincontent".split())
+# Names of places that hold articles of their own beside the main text.
+_OTHER_TEXTS = frozenset((
+    "comment comments commentlist reply replies respond discussion disqus responses feedback reviews "
+    "related recommended recommendations trending popular more ad ads advert adverts advertisement advertising sponsor sponsored promo promotion").split())
+# Class names about the layout of a page that only mention a part of it, such
+# as has-sidebar and content-sidebar-wrap.
+_LAYOUT = re.compile(r"(?:has|with|without|no)-.+|(?:.+-)?(?:content|main)-(?:(?:left|right)-)?(?:sidebar|side|rail|aside)-(?:wrap|wrapper|container|layout|grid|row)")
 
 
 @dataclass
@@ -53,6 +64,11 @@ class _Element:
     in_article: bool
     hidden: bool
     number: int
+    doubt: int = 0
+    """Number of the only ancestor, if there is just one, whose name alone speaks
+    against the text; 0 for none."""
+    rescued: int = 0
+    """That ancestor's number, once an article inside is judged afresh."""
 
 
 @dataclass
@@ -70,18 +86,27 @@ def _open(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
     """An element with the evidence of its ancestors and its own."""
     score, hidden = parent.score, parent.hidden
     values = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    named = " ".join(values.get(k, "") for k in ("class", "id"))
-    names = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower())) if named else ()
-    in_article = parent.in_article or tag in ("article", "main") or values.get("role") in ("main", "article")
-    if tag in _BOILERPLATE_TAGS or values.get("role") in _BOILERPLATE_ROLES or (tag == "header" and not parent.in_article):
+    named = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", " ".join(values.get(k, "") for k in ("class", "id"))).lower()
+    names = {n for whole in named.split() if not _LAYOUT.fullmatch(re.sub(r"[^a-z]+", "-", whole)) for n in re.split(r"[^a-z]+", whole)}
+    is_main = tag == "main" or values.get("role") == "main"
+    is_article = is_main or tag == "article" or values.get("role") == "article"
+    in_article = parent.in_article or is_article
+    doubt, rescued = parent.doubt, parent.rescued
+    content_name = values.get("itemprop") == "articleBody" or any(len(p := re.split(r"[^a-z]+", n)) > 1 and _CONTENT_NAMES.issuperset(p) for n in named.split())
+    if score < 0 and (is_main or doubt and (is_article or content_name)) and not names & _BOILERPLATE_NAMES and tag not in _BOILERPLATE_TAGS:
+        score, doubt, rescued = 3, 0, 0 if is_main else doubt
+    elif tag in _BOILERPLATE_TAGS or values.get("role") in _BOILERPLATE_ROLES or (tag == "header" and not parent.in_article):
+        # A form can span the whole page.
+        doubt = number if tag == "form" and score >= 0 else 0
         score = min(score, 0) - 8
-    elif names and names & _BOILERPLATE_NAMES and tag not in ("html", "body", "main") and not (tag == "article" and not parent.in_article):
+    elif names & _BOILERPLATE_NAMES and tag not in ("html", "body", "main") and not (tag == "article" and not parent.in_article):
+        doubt = number if score >= 0 and not names & _OTHER_TEXTS else 0
         score = min(score, 0) - 8
-    elif score >= 0 and (in_article and not parent.in_article or names and (names & _CONTENT_NAMES or values.get("itemprop") == "articleBody")):
+    elif score >= 0 and (in_article and not parent.in_article or names & _CONTENT_NAMES or values.get("itemprop") == "articleBody"):
         score = min(score + 3, 5)
     if "hidden" in values or values.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", "")):
         hidden = True
-    return _Element(tag, score, in_article, hidden, number)
+    return _Element(tag, score, in_article, hidden, number, doubt, rescued)
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -145,6 +170,14 @@ def blocks_of(page: str) -> list[Block]:
             prose = 1.0 if length >= 80 else 0.5 if block.text[-1] in ".!?:;\"'”»…" or block.element.tag in ("h1", "h2", "h3") else -0.5
             block.score = block.element.score + prose - 3 * min(1.0, block.linked / length)
             found.append(block)
+    prose = Counter()
+    for block in found:
+        if block.score > 0:
+            prose[block.element.rescued] += len(block.text) - block.linked
+    longest = max(prose.values(), default=0)
+    for block in found:
+        if block.element.rescued and prose[block.element.rescued] < longest:
+            block.score -= 11
     return found
 
 

@@ -240,6 +240,19 @@ def test_main_text():
     assert main_text("<p>" + "word " * 50_000).count("word") == 50_000
 
 
+def test_main_text_inside_misleading_wrappers():
+    text = "This is the first long sentence of an article that everybody wants to read, and it goes on."
+    article, side = f"<article><h1>Title</h1><p>{text}</p></article>", "<aside class=sidebar><p>Read these other pages, which have nothing to do with the one that you opened.</p></aside>"
+    for wrapper in ('div class="has-sidebar"', 'div class="content-sidebar-wrap"', 'div id="rightSidebar"', 'div class="page sidebar-right"', "form"):
+        assert main_text(f"<body><{wrapper}>{article}{side}</{wrapper.split()[0]}></body>") == f"Title {text}"
+    assert main_text(f'<div class="banner"><main><p>{text}</p></main></div>') == text
+    assert main_text(f'<div class="has-sidebar"><p>{text}</p>{side}</div>') == text
+    assert main_text(f'<div class="modal"><div class="entry-content"><p>{text}</p></div></div>') == text
+    teaser = "<article><p>A few words about another article, which are not part of this page at all.</p></article>"
+    assert main_text(f'{article}<div class="sidebar">{teaser}</div><div class="related">{teaser}</div>') == f"Title {text}"
+    assert main_text(f'<div class="related">{teaser}</div><div class="main-nav-wrapper">Home and many other places to go to.</div>') == ""
+
+
 def test_least_cut_equals_brute_force():
     rng = random.Random(2)
     for _ in range(60):
