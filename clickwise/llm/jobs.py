@@ -96,7 +96,7 @@ def run_warc(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, prefix = scratch_dir(spark, "archives"), "urn:page:"
     pages = _table(spark, data_dir, "pages").select(F.concat(F.lit(prefix), F.col("page_id").cast("string")).alias("record_id"), "url", F.col("html").alias("payload"), "page_id")
     write_archives(pages, folder, rank_col="page_id")
-    number = lambda name: F.substring(name, len(prefix) + 1, 20).cast("long")
+    number = lambda name: F.when(F.col(name).startswith(prefix), F.substring(name, len(prefix) + 1, 20).cast("long"))
     return read_archives(spark, folder, with_data=False).select(
         number("record_id").alias("page_id"), "payload_bytes", F.when(F.col("record_type") == "response", F.col("sha1")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"))

@@ -23,28 +23,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.batches import in_batches, open_folder, rows_of
+from clickwise.session import scratch_dir
 
 CHUNK_CHARS = 1 << 18
 READ_BYTES = 1 << 16
 LEAST_REVISIT_BYTES = 1000
+NAMELESS = "urn:row:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNKS = "record_id string, url string, record_type string, refers_to string, payload_bytes bigint, payload_digest string, chunk int, chunks int, data binary, sha1 string"
 
 
 def with_record_types(pages: DataFrame, *, least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
-    """Which records hold their payload.  ``pages`` has ``record_id``, ``rank``
-    and ``payload``; returns ``record_id``, ``payload_bytes``,
+    """Which records hold their payload.  ``pages`` has ``key``, unique for each
+    row, ``record_id``, ``rank`` and ``payload``; returns ``key``, ``payload_bytes``,
     ``payload_digest`` (SHA-1, hexadecimal), ``record_type`` and ``refers_to``.
 
     Of equal payloads of at least ``least_bytes`` bytes the one of the highest
     rank is the response and the others revisit it.
     """
-    slim = pages.select("record_id", "rank", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1(F.col("payload").cast("binary")).alias("payload_digest"))
+    slim = pages.select("key", "record_id", "rank", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1(F.col("payload").cast("binary")).alias("payload_digest"))
     first = slim.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest").agg(
-        F.max(F.struct("rank", "record_id")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    other = F.col("first.record_id") != F.col("record_id")
+        F.max(F.struct("rank", "record_id", "key")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    other = F.col("first.key") != F.col("key")
     return slim.join(first, "payload_digest", "left").select(
-        "record_id", "payload_bytes", "payload_digest",
+        "key", "payload_bytes", "payload_digest",
         F.when(other, "revisit").otherwise("response").alias("record_type"), F.when(other, F.col("first.record_id")).alias("refers_to"))
 
 
@@ -65,15 +67,22 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "record_id",
     folder that all executors share; returns the list of archives, which is
     also stored as ``folder/archives``.
 
-    ``id_col`` holds URIs, each once and not NULL.  NULL payloads are empty.
+    ``id_col`` holds URIs.  Rows that repeat one have a record each under the
+    same id; a row without one gets an id of its own that begins with
+    ``NAMELESS``.  NULL payloads are empty.
     The dates are a fixed one, so equal input gives equal archives.
     """
-    rows = pages.select(F.col(id_col).alias("record_id"), F.col(url_col).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).alias("payload"),
+    spark = pages.sparkSession
+    rows = pages.select(F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("record_id"), F.col(url_col).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).alias("payload"),
                         F.col(rank_col or id_col).alias("rank"))
+    # Stored, as the keys of a second reading could differ.
+    keyed = scratch_dir(spark, "archive-rows")
+    rows.withColumn("record_id", F.coalesce("record_id", F.concat(F.lit(NAMELESS), F.col("key").cast("string")))).write.option("compression", "zstd").parquet(keyed)
+    rows = spark.read.parquet(keyed)
     chunks = F.greatest(F.ceil(F.char_length("payload") / CHUNK_CHARS), F.lit(1)).cast("int")
     held = F.when(F.col("record_type") == "response", F.col("payload")).otherwise("")
     table = (
-        rows.select("record_id", "url", "payload").join(with_record_types(rows), "record_id")
+        rows.select("key", "record_id", "url", "payload").join(with_record_types(rows), "key")
         .withColumn("payload", held).withColumn("chunks", chunks)
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select("record_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "chunk", "chunks",
@@ -99,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "record_id",
             yield from in_batches([(name, records)], pa.schema([("archive", pa.string()), ("records", pa.int64())]))
 
     table.mapInArrow(write, "archive string, records bigint").write.parquet(f"{folder}/archives")
-    return pages.sparkSession.read.parquet(f"{folder}/archives")
+    return spark.read.parquet(f"{folder}/archives")
 
 
 class _Unpacked:

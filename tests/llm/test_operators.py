@@ -230,6 +230,16 @@ def test_archives_round_trip(spark):
     assert sum(r.record_id == "u:2" for r in rows) > 1
 
 
+def test_archives_keep_rows_without_id_and_repeated_ones(spark, tmp_path):
+    long = "<p>a" * 500
+    pages = [(None, "a", long), (None, "b", "x"), (1, "c", long), (1, "c", long), (1, "c", "y"), (2, "d", None)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = jobs.run_warc(spark, str(tmp_path)).collect()
+    digest = lambda text: hashlib.sha1((text or "").encode()).hexdigest()
+    assert sorted((r.page_id or 0, r.payload_digest) for r in rows) == sorted((i or 0, digest(text)) for i, _, text in pages)
+    assert sorted((r.page_id or 0, r.refers_to) for r in rows if r.record_type == "revisit") == [(0, 1), (1, 1)]
+
+
 def test_main_text():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a></header><div class="cookie-notice">We use cookies on this page to make it better for everyone who reads it.</div>
     <main><article><h1>A &amp; B</h1><p>First <b>bold</b>ness<br>line.<p>Short.<div class="advert">Buy now, this is a long advert with many words that wants to be read.</div><p>Last one.</article>
