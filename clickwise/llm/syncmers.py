@@ -1,46 +1,69 @@
 """Document fingerprints from closed syncmers, in DataFrame functions only.
 
-A text is read as pieces of up to three visible characters.  Of all runs of
-four pieces, those are anchors whose smallest inner pair (by hash) is the first
-or the last one.  Whether a run is an anchor depends on the run alone, so an
-edit changes only the anchors it touches and the others still match by place.
-The fingerprint keeps the 64 smallest anchor hashes, a uniform sample of all
-anchors; two fingerprints estimate the share of anchors the texts have in
-common.
+White space is left out.  From every character on, eight characters make a gram.
+Of all runs of five neighbouring grams, those are anchors whose smallest gram
+(by hash) is the first or the last one and among the smaller quarter of all
+hashes.  Whether a run is an anchor depends on the run alone, so an edit changes
+only the anchors it touches, and all others move with the text.
+
+The fingerprint keeps the anchors of the smallest hashes with their places: all
+of a short text, and a fixed share of a long one's.  Two fingerprints are
+compared by the anchors that both have at a consistent offset, so the same
+passages in another order are no match as a whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEPT = 64
-PIECE_CHARS = 3
+"""Anchors kept at least, if a text has so many."""
+ONE_IN = 16
+"""Of more anchors, one in so many is kept."""
+GRAM_CHARS = 8
+DRIFT = 100
+"""Characters by which the offsets of one match may differ."""
+_SMALL = -(1 << 62)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def with_anchors(df: DataFrame, *, text_col: str = "text", name: str = "anchors") -> DataFrame:
     """``df`` with the array ``name``: a struct of ``place`` (number of the
-    first piece, from -1) and ``hash`` for each anchor of the text.
+    first character, without white space) and ``hash`` for each anchor.
 
-    Two marks before the text give short texts anchors too.  NULL, empty and
-    blank texts have none.
+    A text too short for an anchor is one as a whole.  NULL, empty and blank
+    texts have none.
     """
-    pieces, pairs = f"{name}_pieces", f"{name}_pairs"
-    hashed = F.transform(F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(rf"\S{{1,{PIECE_CHARS}}}"), F.lit(0)), lambda p: F.xxhash64(p))
-    marked = df.withColumn(pieces, hashed).withColumn(pieces, F.when(F.size(pieces) > 0, F.concat(F.array(F.lit(1), F.lit(2)).cast("array<bigint>"), pieces)))
-    paired = marked.withColumn(pairs, F.expr(f"zip_with(slice({pieces}, 1, size({pieces}) - 1), slice({pieces}, 2, size({pieces}) - 1), (a, b) -> xxhash64(a, b))"))
-    # A run of four pieces from i on has the inner pairs i, i+1 and i+2.
-    places = f"""CASE WHEN size({pairs}) < 3 THEN array() ELSE
-        filter(sequence(0, size({pairs}) - 3), i -> least({pairs}[i], {pairs}[i + 2]) <= {pairs}[i + 1]) END"""
-    anchors = f"transform({places}, i -> struct(i - 1 AS place, xxhash64({pairs}[i], {pairs}[i + 2]) AS hash))"
-    whole = f"array(struct(-1 AS place, xxhash64({pairs}[0], {pairs}[size({pairs}) - 1]) AS hash))"
-    found = F.expr(f"CASE WHEN {pieces} IS NULL THEN array() WHEN size({pairs}) < 3 THEN {whole} ELSE {anchors} END")
-    return paired.withColumn(name, found).drop(pieces, pairs)
+    flat, grams, small = f"{name}_flat", f"{name}_grams", f"{name}_small"
+    found = df.withColumn(flat, F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"\s+", ""))
+    found = found.withColumn(grams, F.transform(F.regexp_extract_all(flat, F.lit(rf"(?s)(?=(.{{{GRAM_CHARS}}}))"), F.lit(1)), lambda g: F.xxhash64(g)))
+    found = found.withColumn(small, F.expr(f"CASE WHEN size({grams}) < 5 THEN array() ELSE filter(sequence(0, size({grams}) - 1), i -> {grams}[i] < {_SMALL}) END"))
+    g = grams
+    first = f"filter({small}, i -> i + 4 < size({g}) AND {g}[i] <= least({g}[i + 1], {g}[i + 2], {g}[i + 3], {g}[i + 4]))"
+    last = f"filter({small}, i -> i >= 4 AND {g}[i] <= least({g}[i - 1], {g}[i - 2], {g}[i - 3], {g}[i - 4]))"
+    starts = f"concat({first}, transform({last}, i -> i - 4))"
+    found = found.withColumn(name, F.expr(f"transform({starts}, i -> struct(i AS place, xxhash64({g}[i], {g}[i + 4]) AS hash))"))
+    whole = F.expr(f"CASE WHEN {flat} = '' THEN array() ELSE array(struct(0 AS place, xxhash64({flat}) AS hash)) END")
+    return found.withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(whole)).drop(flat, grams, small)
+
+
+def _hash(anchor: Column) -> Column:
+    return F.shiftright(anchor, 32)
 
 
 def sketch(anchors: Column) -> Column:
-    """The ``KEPT`` smallest distinct anchor hashes, in order."""
-    return F.slice(F.array_sort(F.array_distinct(F.transform(anchors, lambda a: a["hash"]))), 1, KEPT)
+    """The anchors of the smallest hashes, in order: 32 bits of the hash, then
+    32 bits of the first place that has it."""
+    packed = F.array_sort(F.transform(anchors, lambda a: F.shiftleft(_hash(a["hash"]), 32).bitwiseOR(a["place"].cast("long"))))
+    once = _with(packed, lambda all_: F.filter(all_, lambda a, i: F.when(i == 0, True).otherwise(_hash(a) != _hash(F.get(all_, i - 1)))))
+    return _with(once, lambda all_: F.slice(all_, 1, F.greatest(F.lit(KEPT), F.ceil(F.size(all_) / ONE_IN).cast("int"))))
 
 
 def as_text(kept: Column) -> Column:
@@ -49,9 +72,22 @@ def as_text(kept: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share (0 to 1) of two texts' anchors that are in both, twice
-    the common ones over the sum; exact while both have at most ``KEPT``.  Two texts without anchors are
-    alike, one without is unlike any other."""
-    together = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
-    common = F.size(F.array_intersect(F.array_intersect(together, a), b))
-    return F.when(F.size(together) == 0, F.lit(1.0)).otherwise(2 * common / (F.size(together) + common))
+    """Estimated share (0 to 1) of two texts' anchors that are in both at a
+    consistent offset: twice the common ones over the sum; exact while both have
+    fewer than ``KEPT``.  Two texts without anchors are alike, one without is
+    unlike any other."""
+    # Up to the smaller of the largest hashes, both sketches are complete.
+    end = lambda kept: F.when(F.size(kept) >= KEPT, _hash(F.element_at(kept, -1))).otherwise(F.lit(1 << 31))
+
+    def common(both: Column) -> Column:
+        offset = lambda x, i: F.when((i > 0) & (F.get(both, i - 1)["hash"] == x["hash"]), x["place"] - F.get(both, i - 1)["place"])
+        offsets = F.array_sort(F.filter(F.transform(both, offset), lambda o: o.isNotNull()))
+        # The most offsets within DRIFT: the stretch grows whenever it can.
+        longest = lambda all_: F.aggregate(F.transform(all_, lambda o, i: F.struct(o.alias("o"), i.alias("i"))), F.lit(0),
+                                           lambda n, x: n + F.when(x["o"] - F.get(all_, x["i"] - n) <= DRIFT, 1).otherwise(0))
+        return F.when(F.size(both) == 0, F.lit(1.0)).otherwise(2 * _with(offsets, longest) / F.size(both))
+
+    side = lambda kept, number, upto: F.transform(F.filter(kept, lambda x: _hash(x) <= upto), lambda x: F.struct(
+        _hash(x).alias("hash"), F.lit(number).alias("side"), x.bitwiseAND(F.lit((1 << 32) - 1)).alias("place")))
+    both = lambda x: _with(F.least(end(x["a"]), end(x["b"])), lambda upto: F.array_sort(F.concat(side(x["a"], 0, upto), side(x["b"], 1, upto))))
+    return _with(F.struct(a.alias("a"), b.alias("b")), lambda x: _with(both(x), common))

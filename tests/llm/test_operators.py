@@ -204,6 +204,15 @@ def test_fingerprints_follow_shared_text(spark, odd):
     assert with_anchors(odd).count() == odd.count()
 
 
+def test_fingerprints_follow_places_and_single_characters(spark):
+    a, b = prose(1, 600), prose(2, 600)
+    signs = "".join(random.Random(3).choices([chr(0x4E00 + i) for i in range(800)], k=2000))  # made-up text without spaces
+    pairs = [(f"{a} {b}", f"{b} {a}"), (signs, signs[:5] + "x" + signs[5:]), (a, f"{prose(4, 9000)} {a} {prose(5, 9000)}"), (a * 3, a * 3), (f"{a} {b}", f"{a} x {b}")]
+    df = with_anchors(with_anchors(spark.createDataFrame(pairs, "a string, b string"), text_col="a", name="x"), text_col="b", name="y")
+    turned, inserted, part, repeated, near = [r[0] for r in df.select(likeness(sketch(F.col("x")), sketch(F.col("y")))).collect()]
+    assert 0.3 < turned < 0.7 and inserted > 0.95 and 0.02 < part < 0.2 and repeated == 1 and near > 0.95
+
+
 def test_rollup_counts_each_batch_once(spark):
     docs = lambda *rows: count_tokens(spark.createDataFrame(rows, "text string, source string, lang string"))
     rollup = TokenRollup(spark, scratch_dir(spark, "rollup"))
