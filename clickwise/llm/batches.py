@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyarrow import fs
 FLUSH_BYTES = 4 << 20
 """Rows are sent back to Spark once their large values reach this size."""
 
+_LONG_TEXT = 1 << 22
+
 
 def in_batches(rows: Iterable[tuple], schema: pa.Schema, flush_bytes: int = FLUSH_BYTES) -> Iterator[pa.RecordBatch]:
     """Pack result rows into record batches, each flushed at a bounded size so
@@ -35,6 +38,11 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in part.columns))
 
 
+def matches(pattern: re.Pattern, text: str) -> Iterable[str]:
+    """What ``pattern`` finds, without a list of it if the text is very long."""
+    return pattern.findall(text) if len(text) < _LONG_TEXT else (m[0] for m in pattern.finditer(text))
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder that all executors share."""
     return fs.FileSystem.from_uri(uri)

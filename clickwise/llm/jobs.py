@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwise.llm import syncmers
+from clickwise.llm import syncmers, toxicity
 from clickwise.llm.byte_bpe import decode_documents, encode_documents
 from clickwise.llm.decontamination import find_leaks
 from clickwise.llm.graph import stored
@@ -106,3 +106,11 @@ def run_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out of training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train_on_sample(docs, _table(spark, data_dir, "labels"), may_learn=~held_out)
+    return toxicity.with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

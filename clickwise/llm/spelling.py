@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.llm.batches import in_batches, rows_of
+from clickwise.llm.batches import in_batches, matches, rows_of
 from clickwise.llm.graph import stored
 from clickwise.session import remove_own, scratch_dir
 
@@ -35,7 +35,6 @@ LEAST_COUNT = 5
 RATIO = 5
 """A word's form is at least so many times as frequent."""
 _WORDS_HELD = 200_000
-_LONG_TEXT = 1 << 22
 _RANGE_BITS = 40
 _ROOT = -1
 
@@ -48,8 +47,7 @@ def count_words(docs: DataFrame, *, text_col: str = "text", letters: str = LETTE
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, seen = re.compile(f"[{letters}]+"), Counter()
         for (text,) in rows_of(batches):
-            text = (text or "").encode().lower().decode()
-            seen.update(run.findall(text) if len(text) < _LONG_TEXT else (m[0] for m in run.finditer(text)))
+            seen.update(matches(run, (text or "").encode().lower().decode()))
             if len(seen) > _WORDS_HELD:
                 yield from in_batches(seen.items(), schema)
                 seen = Counter()
