@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.llm import syncmers, toxicity
+from clickwise.llm.alignment import align_tokens, with_pair_counts
 from clickwise.llm.byte_bpe import decode_documents, encode_documents
 from clickwise.llm.decontamination import find_leaks
 from clickwise.llm.graph import stored
@@ -114,3 +115,13 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity.train_on_sample(docs, _table(spark, data_dir, "labels"), may_learn=~held_out)
     return toxicity.with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level and sentence-piece tokens of every document, aligned: how many,
+    a digest of their groups, and how common their links are in all documents."""
+    aligned = align_tokens(_table(spark, data_dir, "documents")).withColumn("row", F.monotonically_increasing_id())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), scratch_dir(spark, "aligned-tokens"))
+    found = aligned.drop("pairs", "times").join(with_pair_counts(aligned, "row"), "row", "left")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
