@@ -62,32 +62,45 @@ def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def _beside_next(docs: DataFrame) -> tuple[DataFrame, Window]:
+    """``docs`` (doc_id, text) dealt once into ranges of ids, with the window
+    in which each document is followed by the next one, by descending id.
+
+    Each range also holds, marked as ``guest``, the document that follows its
+    last one: the first of the next range, and after the last range the very first.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = sorted(set(docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts)))
+    limits = F.array(*[F.lit(int(b)) for b in bounds]).cast("array<bigint>")
+    # Rows without an id come last.
+    part = F.when(F.col("doc_id").isNull(), len(bounds)).otherwise(F.size(F.filter(limits, lambda b: b > F.col("doc_id"))))
+    # One row for each range.
+    firsts = docs.groupBy(part.alias("part")).agg(F.max("doc_id").alias("doc_id")).where("doc_id IS NOT NULL").orderBy("part").collect()
+    host = F.lit(None).cast("int")
+    if firsts:
+        host = F.create_map(*[F.lit(x) for i, row in enumerate(firsts) for x in (row.doc_id, firsts[i - 1].part)])[F.col("doc_id")]
+    place = lambda part, guest: F.struct(part.alias("part"), F.lit(guest).alias("guest"))
+    places = F.array_compact(F.array(place(part, False), F.when(host.isNotNull(), place(host, True))))
+    dealt = docs.select("doc_id", "text", F.explode(places).alias("place")).select("doc_id", "text", "place.*")
+    return dealt.repartitionById(len(bounds) + 1, F.col("part")), Window.partitionBy("part").orderBy("guest", F.desc("doc_id"))
+
+
 def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, compared with the document after it (by
     descending id, the last one with the first) and with its own text after the
     last third was replaced by the beginning of that next document."""
     docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    folder = scratch_dir(spark, "fingerprints")
-    printed = syncmers.with_anchors(docs).select("doc_id", F.char_length("text").alias("n_chars"), syncmers.sketch(F.col("anchors")).alias("print"))
-    prints = stored(printed, f"{folder}/prints")
-
-    # Who comes before whom: inside ranges of ids by a window for each range,
-    # between ranges through one row for each.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = stored(prints.select("doc_id", "n_chars").repartitionByRange(parts, F.desc("doc_id")).withColumn("range", F.spark_partition_id()), f"{folder}/order")
-    me = F.struct("doc_id", "n_chars")
-    across = Window.orderBy("range")
-    ends = ranged.groupBy("range").agg(F.min(me).alias("end"))
-    ends = ends.select("range", F.coalesce(F.lag("end").over(across), F.last("end").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("end"))
-    before = F.coalesce(F.lag(me).over(Window.partitionBy("range").orderBy(F.desc("doc_id"))), F.col("end"))
-    order = ranged.join(ends, "range").withColumn("before", before).select("doc_id", F.col("before.doc_id").alias("taker"), F.expr("before.n_chars div 3").cast("int").alias("taken"))
-
-    heads = docs.join(order, "doc_id").join(prints.select("doc_id", F.col("print").alias("next_print")), "doc_id").select(
-        F.col("taker").alias("doc_id"), "taken", F.expr("substring(text, 1, taken)").alias("head"), "next_print")
-    edited = docs.join(heads, "doc_id").join(prints, "doc_id").withColumn("edited", F.expr("concat(substring(text, 1, n_chars - taken), head)"))
-    found = syncmers.with_anchors(edited, text_col="edited").withColumn("edited_print", syncmers.sketch(F.col("anchors")))
+    dealt, order = _beside_next(docs)
+    length = F.char_length("text")
+    taken = F.floor(length / 3).cast("int")
+    found = dealt.withColumn("head", F.coalesce(F.substring(F.lead("text").over(order), F.lit(1), taken), F.lit("")))
+    found = found.withColumn("n_chars", length).withColumn("kept", length - taken)
+    found = syncmers.with_edited_anchors(found, F.col("kept"), F.col("head"))
+    found = found.select("doc_id", "part", "guest", "n_chars", F.sha2(F.concat(F.substring("text", F.lit(1), F.col("kept")), "head"), 256).alias("edited_sha256"),
+                         syncmers.sketch(F.col("anchors")).alias("print"), syncmers.sketch(F.col("edited_anchors")).alias("edited_print"))
+    found = found.withColumn("next_print", F.lead("print").over(order)).where("NOT guest")
     return found.select(
-        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
         syncmers.as_text(F.col("print")).alias("fingerprint"), syncmers.as_text(F.col("edited_print")).alias("edited_fingerprint"),
         syncmers.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"), syncmers.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
 

@@ -24,6 +24,7 @@ KEPT = 64
 ONE_IN = 16
 """Of more anchors, one in so many is kept."""
 GRAM_CHARS = 8
+_RUN = 5
 DRIFT = 100
 """Characters by which the offsets of one match may differ."""
 _SMALL = -(1 << 62)
@@ -34,6 +35,27 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _flat(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", "")
+
+
+def _found(df: DataFrame, flat: str, name: str) -> DataFrame:
+    """``df`` with the anchors of the column ``flat``, none for a short text."""
+    g, small = f"{name}_grams", f"{name}_small"
+    found = df.withColumn(g, F.transform(F.regexp_extract_all(flat, F.lit(rf"(?s)(?=(.{{{GRAM_CHARS}}}))."), F.lit(1)), lambda gram: F.xxhash64(gram)))
+    found = found.withColumn(small, F.expr(f"CASE WHEN size({g}) < {_RUN} THEN array() ELSE filter(sequence(0, size({g}) - 1), i -> {g}[i] < {_SMALL}) END"))
+    first = f"filter({small}, i -> i + 4 < size({g}) AND {g}[i] <= least({g}[i + 1], {g}[i + 2], {g}[i + 3], {g}[i + 4]))"
+    last = f"filter({small}, i -> i >= 4 AND {g}[i] <= least({g}[i - 1], {g}[i - 2], {g}[i - 3], {g}[i - 4]))"
+    starts = f"concat({first}, transform({last}, i -> i - 4))"
+    return found.withColumn(name, F.expr(f"transform({starts}, i -> struct(i AS place, xxhash64({g}[i], {g}[i + 4]) AS hash))")).drop(g, small)
+
+
+def _or_whole(anchors: str, flat: Column) -> Column:
+    """The anchors, or if there are none, one for the whole text."""
+    whole = F.when(flat == "", F.expr("array()")).otherwise(F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(flat).alias("hash"))))
+    return F.when(F.size(anchors) > 0, F.col(anchors)).otherwise(whole)
+
+
 def with_anchors(df: DataFrame, *, text_col: str = "text", name: str = "anchors") -> DataFrame:
     """``df`` with the array ``name``: a struct of ``place`` (number of the
     first character, without white space) and ``hash`` for each anchor.
@@ -41,17 +63,28 @@ def with_anchors(df: DataFrame, *, text_col: str = "text", name: str = "anchors"
     A text too short for an anchor is one as a whole.  NULL, empty and blank
     texts have none.
     """
-    flat, grams, small = f"{name}_flat", f"{name}_grams", f"{name}_small"
-    found = df.withColumn(flat, F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"\s+", ""))
-    found = found.withColumn(grams, F.transform(F.regexp_extract_all(flat, F.lit(rf"(?s)(?=(.{{{GRAM_CHARS}}}))"), F.lit(1)), lambda g: F.xxhash64(g)))
-    found = found.withColumn(small, F.expr(f"CASE WHEN size({grams}) < 5 THEN array() ELSE filter(sequence(0, size({grams}) - 1), i -> {grams}[i] < {_SMALL}) END"))
-    g = grams
-    first = f"filter({small}, i -> i + 4 < size({g}) AND {g}[i] <= least({g}[i + 1], {g}[i + 2], {g}[i + 3], {g}[i + 4]))"
-    last = f"filter({small}, i -> i >= 4 AND {g}[i] <= least({g}[i - 1], {g}[i - 2], {g}[i - 3], {g}[i - 4]))"
-    starts = f"concat({first}, transform({last}, i -> i - 4))"
-    found = found.withColumn(name, F.expr(f"transform({starts}, i -> struct(i AS place, xxhash64({g}[i], {g}[i + 4]) AS hash))"))
-    whole = F.expr(f"CASE WHEN {flat} = '' THEN array() ELSE array(struct(0 AS place, xxhash64({flat}) AS hash)) END")
-    return found.withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(whole)).drop(flat, grams, small)
+    flat = f"{name}_flat"
+    found = _found(df.withColumn(flat, _flat(F.col(text_col))), flat, name)
+    return found.withColumn(name, _or_whole(name, F.col(flat))).drop(flat)
+
+
+def with_edited_anchors(df: DataFrame, kept: Column, added: Column, *, text_col: str = "text", name: str = "anchors", edited: str = "edited_anchors") -> DataFrame:
+    """``df`` with the anchors ``name`` of a text and those, ``edited``, of its
+    first ``kept`` characters followed by the text ``added``.
+
+    The anchors inside the kept part are those of the text itself; only the
+    seam and the added text are searched anew.
+    """
+    flat, before, after, seam = (f"{name}_{part}" for part in ("flat", "before", "after", "seam"))
+    reach = GRAM_CHARS + _RUN - 1
+    found = _found(df.withColumn(flat, _flat(F.col(text_col))), flat, name)
+    found = found.withColumn(before, _flat(F.substring(text_col, F.lit(1), kept))).withColumn(after, _flat(added))
+    found = _found(found.withColumn(seam, F.concat(F.right(before, F.lit(reach - 1)), F.col(after))), seam, edited)
+    length = F.char_length(before)
+    old = F.filter(name, lambda a: a["place"] + reach <= length)
+    new = F.transform(edited, lambda a: F.struct((a["place"] + length - F.least(length, F.lit(reach - 1))).alias("place"), a["hash"].alias("hash")))
+    found = found.withColumn(edited, F.concat(old, new))
+    return found.withColumn(edited, _or_whole(edited, F.concat(before, after))).withColumn(name, _or_whole(name, F.col(flat))).drop(flat, before, after, seam)
 
 
 def _hash(anchor: Column) -> Column:
