@@ -80,10 +80,11 @@ def with_edited_anchors(df: DataFrame, kept: Column, added: Column, *, text_col:
     found = _found(df.withColumn(flat, _flat(F.col(text_col))), flat, name)
     found = found.withColumn(before, _flat(F.substring(text_col, F.lit(1), kept))).withColumn(after, _flat(added))
     found = _found(found.withColumn(seam, F.concat(F.right(before, F.lit(reach - 1)), F.col(after))), seam, edited)
-    length = F.char_length(before)
-    old = F.filter(name, lambda a: a["place"] + reach <= length)
-    new = F.transform(edited, lambda a: F.struct((a["place"] + length - F.least(length, F.lit(reach - 1))).alias("place"), a["hash"].alias("hash")))
-    found = found.withColumn(edited, F.concat(old, new))
+    # The length is bound once: inside the functions below it would be counted for every anchor.
+    joined = lambda length: F.concat(
+        F.filter(name, lambda a: a["place"] + reach <= length),
+        F.transform(edited, lambda a: F.struct((a["place"] + length - F.least(length, F.lit(reach - 1))).alias("place"), a["hash"].alias("hash"))))
+    found = found.withColumn(edited, _with(F.char_length(before), joined))
     return found.withColumn(edited, _or_whole(edited, F.concat(before, after))).withColumn(name, _or_whole(name, F.col(flat))).drop(flat, before, after, seam)
 
 
