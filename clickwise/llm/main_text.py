@@ -28,10 +28,13 @@ from pyspark.sql import functions as F
 from clickwise.llm.batches import in_batches, rows_of
 
 _UNSEEN = "script style noscript template svg math iframe object canvas audio video title textarea select datalist"
+# Attributes end before the next tag, so that a "<" that begins none costs no
+# search through the rest of the page.
+_INSIDE = r"""(?:[^<>"']|"[^"]*"|'[^']*')*"""
 # Elements whose content is no text of the page, in one piece up to their end tag.
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_UNSEEN.split())})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_UNSEEN.split())})\b{_INSIDE}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/<>]*)({_INSIDE})>|<[!?/][^<>]*>", re.I | re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|aria-hidden|itemprop)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -64,6 +67,10 @@ class _Element:
     in_article: bool
     hidden: bool
     number: int
+    place: int = 0
+    """Its place in the stack of open elements."""
+    holder: _Element | None = None
+    """The nearest element around it that isn't inline."""
     doubt: int = 0
     """Number of the only ancestor, if there is just one, whose name alone speaks
     against the text; 0 for none."""
@@ -106,13 +113,14 @@ def _open(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
         score = min(score + 3, 5)
     if "hidden" in values or values.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", "")):
         hidden = True
-    return _Element(tag, score, in_article, hidden, number, doubt, rescued)
+    return _Element(tag, score, in_article, hidden, number, parent.place + 1, parent if parent.tag not in _INLINE else parent.holder, doubt, rescued)
 
 
 def blocks_of(page: str) -> list[Block]:
     """Visible blocks of text in page order, scored by the classifier."""
     root = _Element("", 0.0, False, False, 0)
-    stack, blocks, block, links, at, number = [root], [], Block(), 0, 0, 0
+    stack, blocks, block, at, number = [root], [], Block(), 0, 0
+    opened = Counter({"": 1})
 
     def end():
         nonlocal block
@@ -124,10 +132,10 @@ def blocks_of(page: str) -> list[Block]:
         if text and not stack[-1].hidden:
             block.parts.append(text)
             if text.strip():
-                block.element = block.element or next(e for e in reversed(stack) if e.tag not in _INLINE)
+                block.element = block.element or (stack[-1].holder if stack[-1].tag in _INLINE else stack[-1])
                 if stack[-1].score < block.element.score:
                     block.element = stack[-1]
-                block.linked += len(text) if links else 0
+                block.linked += len(text) if opened["a"] else 0
 
     for match in _TAG.finditer(page):
         add(page[at : match.start()])
@@ -136,10 +144,10 @@ def blocks_of(page: str) -> list[Block]:
         if not tag:
             continue
         if match[2]:
-            if any(e.tag == tag for e in stack):
+            if opened[tag]:
                 while stack[-1].tag != tag:
-                    links -= stack.pop().tag == "a"
-                links -= stack.pop().tag == "a"
+                    opened[stack.pop().tag] -= 1
+                opened[stack.pop().tag] -= 1
             if tag not in _INLINE:
                 end()
             continue
@@ -149,17 +157,16 @@ def blocks_of(page: str) -> list[Block]:
         if tag not in _INLINE:
             end()
             ends = _ENDS_SAME.get(tag, {"p"} if tag in _ENDS_PARAGRAPH else ())
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in ends:
-                    links -= sum(e.tag == "a" for e in stack[depth:])
-                    del stack[depth:]
-                    break
-                if stack[depth].tag not in _INLINE and stack[depth].tag not in ("td", "th"):
-                    break
+            outer = stack[-1].holder if stack[-1].tag in _INLINE else stack[-1]
+            while outer.tag in ("td", "th") and outer.tag not in ends:
+                outer = outer.holder
+            if outer.tag in ends:
+                opened.subtract(e.tag for e in stack[outer.place :])
+                del stack[outer.place :]
         if tag not in _EMPTY:
             number += 1
             stack.append(_open(tag, match[4], stack[-1], number))
-            links += tag == "a"
+            opened[tag] += 1
     add(page[at:])
     end()
     found = []

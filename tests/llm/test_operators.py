@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 import zlib
 
 import numpy as np
@@ -281,3 +282,23 @@ def test_least_cut_equals_brute_force():
         cost = lambda keep: sum(abs(s) for s, k in zip(scores, keep) if (s > 0) != k) + sum(c for a, b, c in edges if keep[a] != keep[b])
         best = min(cost([bool(m >> i & 1) for i in range(n)]) for m in range(1 << n))
         assert abs(cost(least_cut(scores, edges)) - best) < 1e-6
+
+
+def test_main_text_takes_time_in_proportion_to_the_page():
+    # Made-up pages with signs that look like tags, or tags that never end.
+    parts = ["if a <b then c; ", "</ ", "<script ", "<! ", '<i "', "<b>x", "<td>x", "<div>", "<b><p>x</p>", "</i>x"]
+    for part in parts:
+        times = []
+        for n in (20_000, 80_000):
+            start = time.process_time()
+            main_text("<p>" + part * n)
+            times.append(time.process_time() - start)
+        assert times[1] < 10 * times[0] + 1, part
+    assert main_text("<p>If a <b then c, and if 2 < 3 then <i>this</i> is text as well.</p>") == "If a <b then c, and if 2 < 3 then this is text as well."
+
+
+def test_main_text_without_telling_names():
+    text = "This is a long sentence of an article that everybody wants to read, and it goes on for a while."
+    links = "".join(f"<li><a href=/{i}>Place number {i}</a></li>" for i in range(9))
+    page = f'<body><div class="x1"><ul>{links}</ul></div><div class="q7"><h1>Title</h1><p>{text}</p><p>Short one.</p><p>{text}</p></div><div class="z3"><a href=/a>About</a> <a href=/b>Jobs</a></div></body>'
+    assert main_text(page) == f"Title {text} Short one. {text}"
