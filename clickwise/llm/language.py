@@ -13,9 +13,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.operators.ranking import top_k
 
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
@@ -123,12 +124,11 @@ def train_on_sample(docs: DataFrame, *, may_learn: Column | None = None, id_col:
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"),
                            (F.lit(True) if may_learn is None else may_learn).alias("may_learn"))
     room = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1
-    rows = (
+    texts = (
         labelled.where(F.col("may_learn") & F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("label", F.xxhash64("id").alias("rank"), F.substring("text", F.pmod(F.xxhash64("id", F.lit(1)), room).cast("int") + 1, F.lit(SAMPLE_CHARS)).alias("text"))
-        .withColumn("row", F.row_number().over(Window.partitionBy("label").orderBy("rank", "text")))
-        .where(F.col("row") <= per_language).orderBy("label", "row").collect()
+        .select("label", F.xxhash64("id").alias("order"), F.substring("text", F.pmod(F.xxhash64("id", F.lit(1)), room).cast("int") + 1, F.lit(SAMPLE_CHARS)).alias("text"))
     )
+    rows = top_k(texts, ["label"], [F.col("order"), F.col("text")], per_language, ["order"]).orderBy("label", "rank").collect()
     return train([r.text for r in rows], [r.label for r in rows]) if rows else None
 
 
