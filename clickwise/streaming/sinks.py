@@ -52,8 +52,8 @@ def merge_changed_rows(
     spark = changed.sparkSession
     stage_in = scratch_dir(spark, "changed")
     changed.write.parquet(stage_in)
-    fresh = spark.read.parquet(stage_in)
-    schema = fresh.schema
+    schema = changed.schema
+    fresh = spark.read.schema(schema).parquet(stage_in)
     current = read_or_empty(spark, path, schema)
     touched = fresh.select(part_col).distinct()
     existing = current.join(touched, _null_safe_on(current, touched, [part_col]), "left_semi")
@@ -65,7 +65,7 @@ def merge_changed_rows(
     stage_out = scratch_dir(spark, "merged")
     merged.write.parquet(stage_out)
     (
-        spark.read.parquet(stage_out)
+        spark.read.schema(schema).parquet(stage_out)
         .repartition(part_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

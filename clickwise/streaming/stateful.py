@@ -22,7 +22,7 @@ from clickwise.operators.approx import sketch_key
 from clickwise.session import scratch_dir
 from clickwise.sources.messages import stream_archived_messages
 from clickwise.streaming.ingest import lake_rows
-from clickwise.streaming.sinks import merge_changed_rows
+from clickwise.streaming.sinks import merge_changed_rows, read_or_empty
 from clickwise.streaming.triggers import AVAILABLE_NOW, HOURLY, with_trigger
 
 SESSION_BUCKETS = 64
@@ -171,12 +171,10 @@ def start_stateful_view(
 
 
 def run_view(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
-    base = scratch_dir(spark, view)
-    query = start_stateful_view(
-        stream_archived_messages(spark, data_dir), view, f"{base}/result", f"{base}/checkpoint", AVAILABLE_NOW
-    )
+    base, records = scratch_dir(spark, view), stream_archived_messages(spark, data_dir)
+    query = start_stateful_view(records, view, f"{base}/result", f"{base}/checkpoint", AVAILABLE_NOW)
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/result")
+    return read_or_empty(spark, f"{base}/result", VIEWS[view][0](lake_rows(records)).schema)
 
 
 def run_stream_engagement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
