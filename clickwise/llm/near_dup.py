@@ -10,9 +10,10 @@ At a similarity of 0.8 a pair shares no bucket once in about 300,000 cases.
 Inside a bucket all documents are compared with the smallest one, a star
 instead of all pairs, and confirmed links merge documents into groups.  A star
 misses a link between two documents that are both unlike its centre.  So where
-the documents around a centre still fall into several groups, they are dealt
-into blocks, and each pair of blocks is compared as two matrices of shingles:
-every pair that shares a bucket is then either compared or in one group.
+the documents around a centre still fall into several groups, their shingles are
+put in order of rarity.  Two sets as alike as asked have one of their rarest
+shingles in common, early in both orders, and only such pairs of different groups are
+compared: every link is found, and common wording alone makes no pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -33,9 +34,6 @@ from clickwise.session import remove_own, scratch_dir
 
 BANDS = 32
 ROWS = 5
-BLOCK = 256
-"""Documents in a block, about."""
-_COLUMNS = 4096
 _BINS = BANDS * ROWS
 _EDGES = (np.arange(_BINS, dtype=np.float64) * (2.0**64 / _BINS)).astype(np.uint64)
 
@@ -98,39 +96,32 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return sides.mapInArrow(check, "a bigint, b bigint")
 
 
-def _left_out(members: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between documents that share a centre but not a group."""
+def _left_out(members: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """Pairs (a, b) that may be links between different groups, among the
+    documents around a centre whose documents form several groups."""
     around = members.select(F.col("centre.set_id").alias("centre"), "set_id").distinct().join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("centre", "set_id", F.coalesce("component", "set_id").alias("component"))
     mixed = around.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low != high AND size > 2")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    cells = (
-        around.join(mixed.select("centre", blocks.alias("blocks")), "centre").withColumn("block", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("centre", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_id", "component")
-        .join(texts, "set_id")
-    )
-
-    def compare(cell: pa.Table) -> pa.Table:
-        ids, component = (np.array(cell[c]) for c in ("set_id", "component"))
-        sets = [shingle_set(text.as_py(), words) for text in cell["text"]]
-        size = np.array([len(s) for s in sets])
-        shingle, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(len(sets)), size)[count[column] > 1]
-        column = np.cumsum(count > 1)[column[count[column] > 1]] - 1
-        order = np.argsort(column, kind="stable")
-        row, column, both = row[order], column[order], np.zeros((len(sets), len(sets)), np.float32)
-        for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
-            part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
-            has = np.zeros((len(sets), _COLUMNS), np.float32)
-            has[row[part], column[part] - start] = 1
-            both += has @ has.T
-        linked = (100 * both >= percent * (size[:, None] + size - both)) & (component[:, None] != component) & (ids[:, None] < ids)
-        a, b = np.nonzero(linked)
-        return pa.table({"a": ids[a], "b": ids[b]})
-
-    return cells.groupBy("centre", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
+    left = around.join(mixed.select("centre"), "centre").select("set_id", "component").distinct().join(texts, "set_id").select("set_id", "component", "text")
+    schema = pa.schema([("set_id", pa.int64()), ("component", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(((set_id, component, shingle_set(text, words).view(np.int64)) for set_id, component, text in rows_of(batches)), schema)
+
+    left = stored(left.mapInArrow(sets, "set_id bigint, component bigint, shingles array<bigint>"), f"{folder}/left")
+    single = left.select("set_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    spread = single.groupBy("shingle").agg(F.count("*").alias("spread")).where("spread > 1")
+    # Shingles of one document alone come first in its order and can't match.
+    shared = single.join(spread, "shingle")
+    own = Window.partitionBy("set_id")
+    placed = shared.withColumn("place", F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("spread", "shingle")))
+    rare = stored(placed.where(100 * (F.col("n") - F.col("place") + 1) >= percent * F.col("n")), f"{folder}/rare")
+    a, b = rare.alias("a"), rare.alias("b")
+    # What both can still share from here on must be enough.
+    most = 1 + F.least(F.expr("a.n - a.place"), F.expr("b.n - b.place"))
+    enough = most * (100 + percent) >= percent * F.expr("a.n + b.n")
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")) & enough).select(
+        F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,7 +156,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     links = stored(_confirmed(pairs, texts, shingle_words, percent), f"{folder}/links-0")
     groups = connected_components(links, f"{folder}/groups-0")
 
-    rest = stored(_left_out(members, groups, texts, shingle_words, percent), f"{folder}/links-1")
+    more = stored(_left_out(members, groups, texts, shingle_words, percent, folder), f"{folder}/pairs-1")
+    rest = stored(_confirmed(more, texts, shingle_words, percent), f"{folder}/links-1")
     if not rest.isEmpty():
         groups = connected_components(links.unionByName(rest), f"{folder}/groups-1")
 

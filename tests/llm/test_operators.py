@@ -87,14 +87,26 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty):
     assert near_dup.near_duplicates(empty).count() == 0
 
 
-def test_blocks_find_links_that_a_star_misses(spark, monkeypatch):
-    monkeypatch.setattr(near_dup, "BLOCK", 2)
+def test_links_that_a_star_misses(spark):
     words = prose(3, 100).split()
     chain = [" ".join(words[i * 8 : i * 8 + 60]) for i in range(5)]
     docs = spark.createDataFrame([(d, t) for d, t in zip((9, 3, 7, 1, 5), chain)], "doc_id bigint, text string")
     assert {r.component_id for r in near_dup.near_duplicates(docs, percent=70).collect()} == {1}
 
 
+def test_pairs_grow_with_rare_wording_only(spark):
+    """Many documents of one bucket that share most of their text but are no
+    near duplicates give no pairs; two of them that are, give one."""
+    common = prose(8, 300)
+    texts = [f"{common} {prose(500 + i, 100)}" for i in range(60)]
+    texts.append(" ".join([*texts[7].split()[:-12], "other end"]))
+    table = spark.createDataFrame(list(enumerate(texts)), "set_id bigint, text string")
+    members = table.selectExpr("named_struct('set_id', 0L) AS centre", "set_id")
+    groups = spark.createDataFrame([], "node bigint, component bigint")
+    pairs = near_dup._left_out(members, groups, table, 5, 80, scratch_dir(spark, "pairs")).collect()
+    assert [tuple(r) for r in pairs] == [(7, 60)]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(links, scratch_dir(spark, "path")).collect()
