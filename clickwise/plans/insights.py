@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import approx as AP
+from clickwise.operators import audience_sets
 from clickwise.operators.attribution import click_view_attribution, traffic_anomalies
 from clickwise.operators.identity import identity_components
 from clickwise.session import scratch_dir
@@ -28,6 +29,13 @@ def run_monthly_reach_from_daily(spark: SparkSession, data_dir: str) -> DataFram
     return AP.monthly_reach(spark.read.schema("campaign string, sketch binary, date date").parquet(path))
 
 
+def run_audience_set_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users shared by the largest campaign and each other one, from stored summaries."""
+    path = scratch_dir(spark, "audience_sketches")
+    audience_sets.audience_sketches(lake_events(spark, data_dir)).write.parquet(path)
+    return audience_sets.compared_with_largest(spark.read.schema("campaign string, sketch binary, events bigint").parquet(path))
+
+
 def run_approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, approximate median and tail of events per user."""
     return AP.approx_user_activity_quantiles(lake_events(spark, data_dir))

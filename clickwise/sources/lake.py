@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.dates import event_date
-from clickwise.schema import LAKE_COLUMNS, LAKE_SCHEMA
+from clickwise.schema import LAKE_COLUMNS, LAKE_SCHEMA, PARTITION_COLUMNS
 
 # Table names of a lake snapshot folder: current files and the older writer's.
 LAKE_TABLE = "ad_lake"
@@ -48,11 +48,11 @@ def read_lake(
     without a footer-reading job, and absent columns read as NULL either way.
     """
 
-    def read(path: str) -> DataFrame:
+    def read(some: Sequence[str]) -> DataFrame:
         if merge_schema:
-            df = spark.read.option("mergeSchema", "true").parquet(path)
+            df = spark.read.option("mergeSchema", "true").parquet(*some)
         else:
-            df = spark.read.schema(LAKE_SCHEMA).parquet(path)
+            df = spark.read.schema(LAKE_SCHEMA).parquet(*some)
         present = set(df.columns)
         place = [F.struct("_metadata.file_path", "_metadata.row_index").alias("row_id")] if row_id else []
         return df.select(
@@ -63,9 +63,16 @@ def read_lake(
             ]
         )
 
-    # Each path is a table of its own: the day folders of two tables have no
-    # common root that Spark could read the partition columns from.
-    return reduce(DataFrame.unionByName, map(read, paths))
+    # Plain files are read together in one scan.  A table in day folders is read
+    # by itself: two of them have no common root to read the partition columns from.
+    by_day = [path for path in paths if _has_day_folders(spark, path)]
+    plain = [path for path in paths if path not in by_day]
+    return reduce(DataFrame.unionByName, map(read, [*([plain] if plain else []), *([path] for path in by_day)]))
+
+
+def _has_day_folders(spark: SparkSession, path: str) -> bool:
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{PARTITION_COLUMNS[0]}=*")
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
