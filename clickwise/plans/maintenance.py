@@ -107,7 +107,9 @@ def dedup_lake(spark: SparkSession, lake_path: str) -> None:
 
 def compact_lake(spark: SparkSession, lake_path: str, max_records_per_file: int | None = None) -> None:
     """Rewrite every day partition of a lake folder that has more than one
-    file as a single file (rows unchanged); compact partitions are not touched."""
+    file as a single file (rows unchanged); compact partitions are not touched.
+    For times without readers: they could meet a day that is being replaced.
+    ``versions.compact_to_version`` compacts a lake that is in use."""
     lake = read_lake_folder(spark, lake_path)
     files = lake.select(*PARTITION_COLUMNS, F.input_file_name().alias("file")).distinct()
     scattered = (
