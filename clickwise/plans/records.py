@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from clickwise.operators import records as REC
 from clickwise.operators.parse import clean_file_lines, decode_records, parse_events, parse_records
-from clickwise.schema import EVENT_COLUMNS, EVENT_FIELDS, LAKE_COLUMNS, MESSAGE_ID, PARTITION_COLUMNS
+from clickwise.schema import EVENT_COLUMNS, EVENT_FIELDS, LAKE_SCHEMA, MESSAGE_ID, PARTITION_COLUMNS
 from clickwise.session import read_if_present, remove_own, scratch_dir
 from clickwise.sources.files import read_file_lines
 from clickwise.sources.messages import distinct_records, read_messages
@@ -113,8 +113,8 @@ def run_file_backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill_lines(lines, lake, ledger)
     # A second delivery of the same files adds nothing.
     backfill_lines(lines, lake, ledger)
-    cols = ["file_name", "line_no"] + LAKE_COLUMNS
-    return spark.read.parquet(lake).select(*cols)
+    schema = T.StructType([*lines.select("file_name", "line_no").schema.fields, *LAKE_SCHEMA.fields])
+    return read_if_present(spark, lake, schema).select(*schema.names)
 
 
 # Reference SQL (DuckDB dialect) for the jobs above.  Numeric fields follow
