@@ -14,6 +14,7 @@ MODULES = [
     "clickwise.plans.insights",
     "clickwise.plans.records",
     "clickwise.plans.maintenance",
+    "clickwise.plans.campaigns",
 ]
 
 
