@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.graph import connected_components, stored
-from clickwise.operators.identity import guid_ip_edges
+from clickwise.operators.identity import address_node, guid_ip_edges, node_name, user_node
 from clickwise.session import scratch_dir
 
 
@@ -46,13 +46,13 @@ def coordinated_traffic_groups(events: DataFrame) -> DataFrame:
         if mark == before:
             break
     dense = links.join(users.select("guid"), "guid").join(addresses.select("ip"), "ip")
-    # Users sort before addresses, so the smallest node of a group is a user.
-    user, address = F.concat(F.lit("0"), "guid"), F.concat(F.lit("1"), "ip")
-    dense = stored(dense.select(user.alias("a"), address.alias("b")), f"{folder}/dense")
+    dense = stored(dense.select(user_node().alias("a"), address_node().alias("b")), f"{folder}/dense")
     groups = connected_components(dense, f"{folder}/groups")
-    members = users.select(user.alias("node"), "strength").unionByName(addresses.select(address.alias("node"), "strength"))
-    degrees = dense.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links")).unionByName(dense.groupBy(F.col("b").alias("node")).agg(F.count("*").alias("links")))
-    return members.join(degrees, "node").join(groups, "node", "left").select(
-        F.when(F.col("node").startswith("0"), "user").otherwise("address").alias("kind"), F.substring("node", 2, 2**31 - 1).alias("member"),
-        F.col("strength").cast("int").alias("strength"), "links", F.substring(F.coalesce("component", "node"), 2, 2**31 - 1).alias("group_id"),
+    members = users.select(user_node().alias("node"), "strength").unionByName(addresses.select(address_node().alias("node"), "strength"))
+    ends = dense.select(F.col("a").alias("node")).unionByName(dense.select(F.col("b").alias("node")))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("links"))
+    named = members.join(degrees, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return named.select(
+        F.when(F.col("node").startswith("0"), "user").otherwise("address").alias("kind"), node_name("node").alias("member"),
+        F.col("strength").cast("int").alias("strength"), "links", node_name("component").alias("group_id"),
     )

@@ -1,22 +1,32 @@
 """Connected households: user ids linked through shared client addresses.
 
-The graph is kept bipartite (user id -- address) and components are found by
-minimum-label propagation: each address takes the smallest label among its
-users, each user the smallest label among its addresses and itself, until no
-label changes.  User-to-user pairs are never materialised, so an address
-shared by very many ids costs one partially aggregated group, not a
-quadratic number of edges.  Lineage is cut with ``checkpoint()`` every few
-rounds.
+The graph is kept bipartite (user id -- address).  User-to-user pairs are never
+materialised, so an address shared by very many ids costs one partially aggregated
+group, not a quadratic number of edges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.session import shared_root
+from clickwise.operators.graph import connected_components
+from clickwise.session import scratch_dir
 
-CHECKPOINT_EVERY = 4
+
+def user_node() -> Column:
+    """A user as a node.  Users sort before addresses, so that the smallest node of
+    a component is its smallest user id."""
+    return F.concat(F.lit("0"), "guid")
+
+
+def address_node() -> Column:
+    return F.concat(F.lit("1"), "ip")
+
+
+def node_name(node: str) -> Column:
+    """The user id or address behind a node."""
+    return F.expr(f"substring({node}, 2)")
 
 
 def guid_ip_edges(events: DataFrame) -> DataFrame:
@@ -25,39 +35,12 @@ def guid_ip_edges(events: DataFrame) -> DataFrame:
     return events.where(ok_guid & ok_ip).select("guid", "ip").distinct()
 
 
-def identity_components(events: DataFrame, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
+def identity_components(events: DataFrame) -> DataFrame:
     """One row per user id: its component (smallest id in it) and size."""
-    shared_root(events.sparkSession)
+    links = guid_ip_edges(events).select(user_node().alias("a"), address_node().alias("b"))
+    found = connected_components(links, scratch_dir(events.sparkSession, "households"))
+    users = found.where(F.col("node").startswith("0")).select(node_name("node").alias("guid"), node_name("component").alias("component"))
     nodes = events.where(F.col("guid").isNotNull() & (F.col("guid") != "")).select("guid").distinct()
-    edges = guid_ip_edges(events).persist()
-    labels = edges.select("guid").distinct().withColumn("label", F.col("guid"))
-    held = None
-    rounds = 0
-    while True:
-        rounds += 1
-        ip_label = edges.join(labels, "guid").groupBy("ip").agg(F.min("label").alias("label"))
-        offers = edges.join(ip_label, "ip").select("guid", "label", F.lit(None).cast("string").alias("own"))
-        own = labels.select("guid", "label", F.col("label").alias("own"))
-        # Each user takes the smallest label offered by its addresses or its own.
-        step = offers.unionByName(own).groupBy("guid").agg(
-            F.min("label").alias("label"), F.min("own").alias("own")
-        )
-        step = step.persist()
-        if rounds % checkpoint_every == 0:
-            # Cut the lineage (read back from the checkpoint folder, not recomputed).
-            cut = step.checkpoint()
-            step.unpersist()
-            step = cut.persist()
-        moved = step.where(F.col("label") < F.col("own")).limit(1).count()
-        if held is not None:
-            held.unpersist()
-        held = step
-        labels = step.select("guid", "label")
-        if moved == 0:
-            break
-    edges.unpersist()
-    comp = nodes.join(labels, "guid", "left").select(
-        "guid", F.coalesce(F.col("label"), F.col("guid")).alias("component")
-    )
+    comp = nodes.join(users, "guid", "left").select("guid", F.coalesce("component", "guid").alias("component"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("guid", "component", "size")
