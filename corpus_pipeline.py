@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from clickwise.llm.byte_bpe import encode_documents
 from clickwise.llm.decontamination import find_leaks
-from clickwise.llm.graph import stored
 from clickwise.llm.language import UNDETERMINED, identify, train_on_sample
 from clickwise.llm.near_dup import near_duplicates
+from clickwise.operators.graph import stored
 from clickwise.session import scratch_dir
 
 
