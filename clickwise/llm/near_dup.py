@@ -34,6 +34,7 @@ from clickwise.session import remove_own, scratch_dir
 
 BANDS = 32
 ROWS = 5
+_SLICES = 64
 _BINS = BANDS * ROWS
 _EDGES = (np.arange(_BINS, dtype=np.float64) * (2.0**64 / _BINS)).astype(np.uint64)
 
@@ -102,7 +103,10 @@ def _left_out(members: DataFrame, groups: DataFrame, texts: DataFrame, words: in
     around = members.select(F.col("centre.set_id").alias("centre"), "set_id").distinct().join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("centre", "set_id", F.coalesce("component", "set_id").alias("component"))
     mixed = around.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low != high AND size > 2")
-    left = around.join(mixed.select("centre"), "centre").select("set_id", "component").distinct().join(texts, "set_id").select("set_id", "component", "text")
+    # A centre may have very many documents: they are dealt over slices.
+    sliced = around.withColumn("slice", F.pmod(F.hash("set_id"), F.lit(_SLICES)))
+    wanted = mixed.select("centre", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))).alias("slice"))
+    left = sliced.join(wanted, ["centre", "slice"]).select("set_id", "component").distinct().join(texts, "set_id").select("set_id", "component", "text")
     schema = pa.schema([("set_id", pa.int64()), ("component", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
