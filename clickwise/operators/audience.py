@@ -121,27 +121,23 @@ def rolling_reach(events: DataFrame, days: int = 7) -> DataFrame:
     """Distinct users per campaign over the ``days`` days ending on each day
     the campaign has rows.
 
-    Each distinct (campaign, user, day) is credited to the ``days`` window
-    ends it falls in (a fixed fan-out) and counted exactly per window end; a
-    window end is kept when the campaign has a row on that very day, which the
-    same pass records, so no join is needed.
+    A user enters a campaign's reach on each day with an event and leaves it
+    ``days`` days later, or on the next day with an event, where they enter
+    again.  So each distinct (campaign, user, day) is held once, whatever
+    ``days`` is, and the running sum of entries less exits counts the users.
     """
     rows = events.where(F.col("date").isNotNull())
     distinct_rows = rows.select("date", "campaign", "guid").distinct()
-    credited = distinct_rows.select(
-        F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1))).alias("end_date"),
-        "date",
-        "campaign",
-        "guid",
-    )
+    by_user = Window.partitionBy("campaign", "guid").orderBy("date")
+    leaves = F.least(F.date_add("date", days), F.lead("date").over(by_user))
+    known = F.col("guid").isNotNull().cast("long")
+    enters = F.struct("date", known.alias("change"), F.lit(True).alias("active"))
+    exits = F.struct(leaves.alias("date"), (-known).alias("change"), F.lit(False).alias("active"))
+    changes = distinct_rows.select("campaign", F.array(enters, exits).alias("both")).select("campaign", F.inline("both"))
+    daily = changes.groupBy("date", "campaign").agg(F.sum("change").alias("change"), F.max("active").alias("active"))
     col = f"users_{days}d"
-    counts = credited.groupBy("end_date", "campaign").agg(
-        F.count_distinct("guid").alias(col),
-        F.max(F.col("end_date") == F.col("date")).alias("active"),
-    )
-    return counts.where(F.col("active")).select(
-        F.col("end_date").alias("date"), "campaign", F.col(col).cast("long").alias(col)
-    )
+    so_far = F.sum("change").over(Window.partitionBy("campaign").orderBy("date"))
+    return daily.withColumn(col, so_far).where(F.col("active")).select("date", "campaign", col)
 
 
 def campaign_overlap(events: DataFrame) -> DataFrame:

@@ -43,6 +43,13 @@ def test_rolling_reach_counts_a_user_once(events):
     ])
 
 
+def test_rolling_reach_holds_no_row_for_each_day_of_the_window(events):
+    """A window longer than any list of its days could be: all users so far."""
+    assert_same_rows(A.rolling_reach(events, 2_000_000_000).collect(), [
+        (D1, "a", 3), (D1, "b", 2), (D1, None, 1), (D2, "b", 2), (D3, "a", 4), (D9, "a", 4),
+    ])
+
+
 def test_overlap_counts_shared_users(events):
     assert_same_rows(A.campaign_overlap(events).collect(), [(D1, "a", "b", 2)])
 
