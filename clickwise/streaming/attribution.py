@@ -1,24 +1,22 @@
 """Clicks matched to earlier views while both are still streaming in.
 
-Each user's views and clicks of a campaign are state.  A click is reported with
-the views seen so far and again when a late view changes its figures, so clicks
-without a view are there at once and the stored result is right at any time,
+The views and clicks of each user, campaign and week are stream state, one copy of
+each record.  When a record adds to them, the clicks of that week are matched anew, so
+clicks without a view are there at once and the stored result is right at any time,
 whatever the order of arrival.
 
-Broker time carries the watermark: an event's own time lies within fixed bounds of
-it, which tells the oldest event that can still arrive, and with it the views and
-clicks that no later record can touch.  These leave the state.
+An event's own time lies within fixed bounds of its record's broker time, which tells
+the oldest event that can still arrive, and with it the weeks that no later record can
+touch.  These leave the state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwise.functions.dates import event_time, valid_epoch
+from clickwise.functions.dates import event_time
 from clickwise.operators.parse import parse_records
 from clickwise.schema import MESSAGE_ID
 from clickwise.session import read_if_present, scratch_dir
@@ -27,6 +25,7 @@ from clickwise.streaming.sinks import merge_changed_rows
 from clickwise.streaming.triggers import AVAILABLE_NOW, HOURLY, with_trigger
 
 LOOKBACK = 86_400
+WEEK = 7 * 86_400
 OLDEST = 7 * 86_400
 """Seconds by which an event may be older than its record's broker time."""
 NEWEST = 86_400
@@ -36,71 +35,46 @@ ARRIVAL_DELAY = "7 days"
 
 CLICKS = ("topic string, kafka_partition int, kafka_offset bigint, guid string, campaign string, click_time timestamp, "
           "views bigint, last_view_time timestamp, day date")
-_CHANGED = "topic string, kafka_partition int, kafka_offset bigint, guid string, campaign string, click bigint, views bigint, last_view bigint"
-_STATE = "views array<bigint>, counts array<bigint>, clicks array<bigint>, topics array<string>, partitions array<int>, offsets array<bigint>"
-
-
-def _match(key: tuple, batches: Iterator, state) -> Iterator:
-    """Add new events of one user and campaign; give the clicks that changed."""
-    import numpy as np
-    import pandas as pd
-
-    if state.hasTimedOut:
-        state.remove()
-        return
-    seen, counts, *clicks = state.get if state.exists else ([], [], [], [], [], [])
-    arrived, old = [], len(clicks[0])
-    clicks = [list(values) for values in clicks]
-    for batch in batches:
-        for cov, *event in zip(*(batch[c].tolist() for c in ("cov", "time_log", *MESSAGE_ID))):
-            if cov == 0:
-                arrived.append(event[0])
-            else:
-                for values, value in zip(clicks, event):
-                    values.append(value)
-    arrived, click = np.sort(np.array(arrived, "int64")), np.array(clicks[0], "int64")
-    times, at = np.unique(np.concatenate([np.array(seen, "int64"), arrived]), return_inverse=True)
-    number = np.bincount(at, np.concatenate([np.array(counts, "int64"), np.ones(len(arrived), "int64")]), len(times)).astype("int64")
-    low, high = np.searchsorted(times, click - LOOKBACK), np.searchsorted(times, click, "right")
-    total = np.concatenate([[0], np.cumsum(number)])
-    late = np.searchsorted(arrived, click, "right") > np.searchsorted(arrived, click - LOOKBACK)
-    changed = np.flatnonzero((np.arange(len(click)) >= old) | late).tolist()
-    if changed:
-        rows = [(*(values[i] for values in clicks[1:]), *key, clicks[0][i], int(total[high[i]] - total[low[i]]), int(times[high[i] - 1]) if high[i] > low[i] else None) for i in changed]
-        found = pd.DataFrame(rows, columns=[*MESSAGE_ID, "guid", "campaign", "click", "views", "last_view"])
-        yield found.astype({"last_view": "Int64"})
-
-    watermark = state.getCurrentWatermarkMs() // 1000
-    views_kept, clicks_kept = times >= watermark - OLDEST - LOOKBACK, click >= watermark - OLDEST
-    times, number = times[views_kept], number[views_kept]
-    clicks = [[value for value, keep in zip(values, clicks_kept) if keep] for values in clicks]
-    if not len(times) and not clicks[0]:
-        if state.exists:
-            state.remove()
-        return
-    needed = max([*(times[-1:] + LOOKBACK).tolist(), *clicks[0]]) + OLDEST
-    state.update((times.tolist(), number.tolist(), *clicks))
-    state.setTimeoutTimestamp(int(max(needed, watermark) + 1) * 1000)
 
 
-def attributed_clicks(records: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Clicks of a record stream with their ``views`` in the day before and the
-    ``last_view_time``; a click comes again whenever these change."""
-    once = records.withWatermark("broker_time", arrival_delay).dropDuplicates([*MESSAGE_ID, "broker_time"])
-    rows = parse_records(once, keep=[*MESSAGE_ID, "broker_time"])
+def events_by_week(records: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
+    """``events`` of a record stream per user, campaign and ``period``: a week and the
+    ``LOOKBACK`` before it.  A period with clicks comes again whenever it gains an event."""
+    rows = parse_records(records, keep=[*MESSAGE_ID, "broker_time"])
     time = event_time(F.col("time_log"))
-    near = time.between(F.col("broker_time") - F.make_dt_interval(secs=F.lit(OLDEST)), F.col("broker_time") + F.make_dt_interval(secs=F.lit(NEWEST)))
-    known = F.col("campaign").isNotNull() & (F.col("guid") != "") & F.col("cov").isin(0, 1) & valid_epoch(F.col("time_log"))
-    events = rows.where(known).where(near).select("guid", "campaign", "cov", "time_log", *MESSAGE_ID, "broker_time")
-    changed = events.groupBy("guid", "campaign").applyInPandasWithState(_match, _CHANGED, _STATE, "update", "EventTimeTimeout")
-    return changed.select(*MESSAGE_ID, "guid", "campaign", F.timestamp_seconds("click").alias("click_time"), "views",
-                          F.timestamp_seconds("last_view").alias("last_view_time"), F.to_date(F.timestamp_seconds("click")).alias("day"))
+    oldest = F.col("broker_time") - F.make_dt_interval(secs=F.lit(OLDEST))
+    newest = F.col("broker_time") + F.make_dt_interval(secs=F.lit(NEWEST))
+    # Times out of bounds are moved to the bound, so that they can't push the watermark.
+    timed = rows.withColumn("bounded_time", F.least(F.greatest(time, oldest), newest))
+    timed = timed.withWatermark("bounded_time", f"{arrival_delay} {OLDEST + NEWEST} seconds")
+    known = F.col("campaign").isNotNull() & (F.col("guid") != "") & F.col("cov").isin(0, 1)
+    period = F.window("bounded_time", f"{WEEK + LOOKBACK} seconds", f"{WEEK} seconds").alias("period")
+    groups = timed.where(known & (F.col("bounded_time") == time)).groupBy("guid", "campaign", period)
+    events = groups.agg(F.collect_set(F.struct("time_log", "cov", *MESSAGE_ID)).alias("events"))
+    return events.where(F.exists("events", lambda event: event["cov"] == 1))
+
+
+def attributed_clicks(periods: DataFrame) -> DataFrame:
+    """Clicks of ``events_by_week`` with their ``views`` in the day before and the
+    ``last_view_time``."""
+    events = periods.select("guid", "campaign", "period", F.inline("events"))
+    view = F.when(F.col("cov") == 0, F.col("time_log"))
+    by_time = Window.partitionBy("guid", "campaign", "period").orderBy("time_log")
+    so_far = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    too_old = by_time.rangeBetween(Window.unboundedPreceding, -LOOKBACK - 1)
+    matched = events.withColumns({"views": F.count(view).over(so_far) - F.count(view).over(too_old), "last_view": F.max(view).over(so_far)})
+    # A click in the first day of a period belongs to the week before.
+    own = F.col("time_log") >= F.unix_seconds("period.start") + LOOKBACK
+    click_time = F.timestamp_seconds("time_log")
+    return matched.where((F.col("cov") == 1) & own).select(
+        *MESSAGE_ID, "guid", "campaign", click_time.alias("click_time"), "views",
+        F.when(F.col("views") > 0, F.timestamp_seconds("last_view")).alias("last_view_time"), F.to_date(click_time).alias("day"))
 
 
 def start_click_attribution(records: DataFrame, out_path: str, checkpoint: str, trigger: str = HOURLY, arrival_delay: str = ARRIVAL_DELAY) -> StreamingQuery:
     """Keep the table of attributed clicks at ``out_path``, by click day."""
-    writer = attributed_clicks(records, arrival_delay).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return with_trigger(writer.foreachBatch(lambda df, _: merge_changed_rows(df, out_path, "day", MESSAGE_ID)), trigger).start()
+    writer = events_by_week(records, arrival_delay).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return with_trigger(writer.foreachBatch(lambda df, _: merge_changed_rows(attributed_clicks(df), out_path, "day", MESSAGE_ID)), trigger).start()
 
 
 def run_live_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

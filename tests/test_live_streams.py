@@ -61,6 +61,34 @@ def test_clicks_find_their_views(spark, records, files):
     assert len(rows) == len(expected) > 50 and {tuple(r) for r in rows} == expected
 
 
+def test_views_of_the_day_before_count_on_every_weekday(spark):
+    """Made-up users, one for each day of a week, with events around its midnight."""
+    rows, expected = [], set()
+    for day in range(7):
+        midnight, user = int(START.timestamp()) + day * 86_400, f"user{day}"
+        for cov, after in [(0, -86_401), (0, -86_400), (0, -1), (0, 0), (1, -1), (1, 0), (1, 86_400), (1, 86_401)]:
+            fields = [""] * 25
+            for name, value in (("time_log", midnight + after), ("guid", user), ("cov", cov), ("campaign", "1")):
+                fields[POSITIONS[name]] = str(value)
+            broker = START + dt.timedelta(days=day, seconds=after)
+            rows.append(("t", 0, len(rows), broker, None, "\t".join(fields).encode()))
+        expected |= {(user, midnight + after, views, last if last is None else midnight + last)
+                     for after, views, last in [(-1, 3, -1), (0, 3, 0), (86_400, 1, 0), (86_401, 0, None)]}
+    base = scratch_dir(spark, "clicks")
+    attribution.start_click_attribution(streamed(spark, rows, 3), f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW, arrival_delay="9 days").awaitTermination()
+    found = spark.read.schema(attribution.CLICKS).parquet(f"{base}/out").selectExpr("guid", "unix_seconds(click_time)", "views", "unix_seconds(last_view_time)").collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_users_are_matched_without_a_python_call_for_each(spark, records, capsys):
+    base = scratch_dir(spark, "clicks")
+    query = attribution.start_click_attribution(streamed(spark, records, 1), f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 @pytest.mark.parametrize("files", [1, 4])
 def test_silences(spark, records, files):
     wait, expected = dt.timedelta(minutes=60), set()
