op7_fingerprints: sort and search anchors without an expression for each pair

Symptom: fingerprinting took 2103 CPU seconds a GB of documents, nearly all of it in one stage.
Evidence: thread samples showed most tasks in interpreted array functions: array_sort evaluated a comparison expression for each pair of anchors, and each look at a gram's hash read it out of a row again.
Fix: sort with sort_array, which compares values directly, and search the anchors in the array of hashes itself before it is written to a row. Anchors and fingerprints stay the same.
Effect: at 0.6 GB of input CPU 2158 -> 1345 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 19674 -> 11183 s, shuffle 6.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 139 -> 73 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 930 -> 651 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -41,13 +41,21 @@ def _flat(text: Column) -> Column:
 
 def _found(df: DataFrame, flat: str, name: str) -> DataFrame:
     """``df`` with the anchors of the column ``flat``, none for a short text."""
-    g, small = f"{name}_grams", f"{name}_small"
-    found = df.withColumn(g, F.transform(F.regexp_extract_all(flat, F.lit(rf"(?s)(?=(.{{{GRAM_CHARS}}}))."), F.lit(1)), lambda gram: F.xxhash64(gram)))
-    found = found.withColumn(small, F.expr(f"CASE WHEN size({g}) < {_RUN} THEN array() ELSE filter(sequence(0, size({g}) - 1), i -> {g}[i] < {_SMALL}) END"))
-    first = f"filter({small}, i -> i + 4 < size({g}) AND {g}[i] <= least({g}[i + 1], {g}[i + 2], {g}[i + 3], {g}[i + 4]))"
-    last = f"filter({small}, i -> i >= 4 AND {g}[i] <= least({g}[i - 1], {g}[i - 2], {g}[i - 3], {g}[i - 4]))"
-    starts = f"concat({first}, transform({last}, i -> i - 4))"
-    return found.withColumn(name, F.expr(f"transform({starts}, i -> struct(i AS place, xxhash64({g}[i], {g}[i + 4]) AS hash))")).drop(g, small)
+    grams = F.transform(F.regexp_extract_all(flat, F.lit(rf"(?s)(?=(.{{{GRAM_CHARS}}}))."), F.lit(1)), lambda gram: F.xxhash64(gram))
+
+    def anchors(g: Column) -> Column:
+        small = F.filter(F.sequence(F.lit(0), F.greatest(F.size(g) - 1, F.lit(0))), lambda i: F.get(g, i) < _SMALL)
+
+        def smallest(i: Column, step: int) -> Column:
+            """Whether no other gram of the run from ``i`` on (back, if ``step`` is -1) is
+            smaller.  The end of a run that the text cuts off is NULL, and so is this."""
+            *inner, end = [F.get(g, i + step * k) for k in range(1, _RUN)]
+            return (F.get(g, i) <= end) & (F.get(g, i) <= F.least(*inner))
+
+        starts = lambda at: F.concat(F.filter(at, lambda i: smallest(i, 1)), F.transform(F.filter(at, lambda i: smallest(i, -1)), lambda i: i - (_RUN - 1)))
+        return F.transform(_with(small, starts), lambda i: F.struct(i.alias("place"), F.xxhash64(F.get(g, i), F.get(g, i + _RUN - 1)).alias("hash")))
+
+    return df.withColumn(name, _with(grams, anchors))
 
 
 def _or_whole(anchors: str, flat: Column) -> Column:
@@ -95,8 +103,9 @@ def _hash(anchor: Column) -> Column:
 def sketch(anchors: Column) -> Column:
     """The anchors of the smallest hashes, in order: 32 bits of the hash, then
     32 bits of the first place that has it."""
-    packed = F.array_sort(F.transform(anchors, lambda a: F.shiftleft(_hash(a["hash"]), 32).bitwiseOR(a["place"].cast("long"))))
-    once = _with(packed, lambda all_: F.filter(all_, lambda a, i: F.when(i == 0, True).otherwise(_hash(a) != _hash(F.get(all_, i - 1)))))
+    # sort_array compares values directly, array_sort by an expression for each pair.
+    packed = F.sort_array(F.transform(anchors, lambda a: a["hash"].bitwiseAND(F.lit(-1 << 32)).bitwiseOR(a["place"].cast("long"))))
+    once = _with(packed, lambda all_: F.filter(all_, lambda a, i: ~_hash(a).eqNullSafe(_hash(F.get(all_, i - 1)))))
     return _with(once, lambda all_: F.slice(all_, 1, F.greatest(F.lit(KEPT), F.ceil(F.size(all_) / ONE_IN).cast("int"))))
 
 
@@ -115,7 +124,7 @@ def likeness(a: Column, b: Column) -> Column:
 
     def common(both: Column) -> Column:
         offset = lambda x, i: F.when((i > 0) & (F.get(both, i - 1)["hash"] == x["hash"]), x["place"] - F.get(both, i - 1)["place"])
-        offsets = F.array_sort(F.filter(F.transform(both, offset), lambda o: o.isNotNull()))
+        offsets = F.sort_array(F.filter(F.transform(both, offset), lambda o: o.isNotNull()))
         # The most offsets within DRIFT: the stretch grows whenever it can.
         longest = lambda all_: F.aggregate(F.transform(all_, lambda o, i: F.struct(o.alias("o"), i.alias("i"))), F.lit(0),
                                            lambda n, x: n + F.when(x["o"] - F.get(all_, x["i"] - n) <= DRIFT, 1).otherwise(0))
@@ -123,5 +132,5 @@ def likeness(a: Column, b: Column) -> Column:
 
     side = lambda kept, number, upto: F.transform(F.filter(kept, lambda x: _hash(x) <= upto), lambda x: F.struct(
         _hash(x).alias("hash"), F.lit(number).alias("side"), x.bitwiseAND(F.lit((1 << 32) - 1)).alias("place")))
-    both = lambda x: _with(F.least(end(x["a"]), end(x["b"])), lambda upto: F.array_sort(F.concat(side(x["a"], 0, upto), side(x["b"], 1, upto))))
+    both = lambda x: _with(F.least(end(x["a"]), end(x["b"])), lambda upto: F.sort_array(F.concat(side(x["a"], 0, upto), side(x["b"], 1, upto))))
     return _with(F.struct(a.alias("a"), b.alias("b")), lambda x: _with(both(x), common))
