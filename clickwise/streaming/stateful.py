stream_user_sessions: let Spark's session windows merge the sessions

Symptom: keeping user sessions as stream state took 4902 CPU seconds a GB of records, 4431 of them in Python.
Evidence: one stage had 126 of the task seconds but 3 s of JVM time: it called a Python function once for each user, which built a data frame and read and wrote the user's whole state.
Fix: events are grouped by user and session window, so Spark merges late events and sessions itself and keeps one state row for each session. Only sessions with an event of the current trigger are passed on; the rows are the same. Each trigger now goes over all stored sessions. A stream that is already running has to start on a new checkpoint.
Effect: at 1 GB of input CPU 2452 -> 558 s, shuffle 0.71 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 17 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 12096 -> 1367 s, shuffle 4.20 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 70 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2350 -> 575 s, shuffle 0.71 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -3,9 +3,7 @@
 Each stream keeps one copy of each Kafka record, parses it as the lake ingest
 does, and maintains its result as Structured Streaming state: running
 engagement totals per day and campaign, hourly event-time windows, user
-sessions (per-user session lists kept with ``applyInPandasWithState``), and
-HyperLogLog sketches of reach.  No watermark
-is put on event time, so late events still count in their own day, hour or
+sessions, and HyperLogLog sketches of reach.  No watermark is put on event time, so late events still count in their own day, hour or
 session.  Changed rows are merged into a Parquet result table after every
 trigger (``sinks.merge_changed_rows``); a replayed trigger merges the same
 rows again and changes nothing.
@@ -67,74 +65,34 @@ def reach_sketches(rows: DataFrame, lg_k: int = 12) -> DataFrame:
 
 
 SESSION_GAP_SECONDS = 1800
-SESSION_OUTPUT = (
-    "guid string, session_start long, session_end long, events long, campaigns long, bucket int"
-)
-SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>, campaign_sets array<array<string>>"
-
-
-def _merge_sessions(key, batches, state):
-    """Merge one user's new events into its stored sessions; emit the sessions
-    that changed.  Sessions are intervals [first, last event]; an event or
-    session less than the gap after the previous one's end joins it, so a
-    late event that bridges two sessions merges them."""
-    import numpy as np
-    import pandas as pd
-
-    guid = key[0]
-    frames = [b for b in batches if len(b)]
-    times = np.concatenate([b["time_log"].to_numpy(dtype="int64") for b in frames]) if frames else np.array([], "int64")
-    camps = [c for b in frames for c in b["campaign"].tolist()]
-    items = []  # (start, end, count, campaigns, is_new)
-    if state.exists:
-        starts, ends, counts, sets = state.get
-        for s0, e0, n0, c0 in zip(starts, ends, counts, sets):
-            items.append((int(s0), int(e0), int(n0), set(c0 or []), False))
-    for t, c in zip(times.tolist(), camps):
-        items.append((t, t, 1, {c} if c is not None else set(), True))
-    items.sort(key=lambda x: (x[0], x[1]))
-    merged = []
-    for s0, e0, n0, c0, new in items:
-        if merged and s0 - merged[-1][1] < SESSION_GAP_SECONDS:
-            ms, me, mn, mc, mnew = merged[-1]
-            merged[-1] = (ms, max(me, e0), mn + n0, mc | c0, mnew or new)
-        else:
-            merged.append((s0, e0, n0, set(c0), new))
-    state.update((
-        [m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged],
-        [sorted(m[3]) for m in merged],
-    ))
-    changed = [m for m in merged if m[4]]
-    bucket = None
-    if changed:
-        import zlib
-
-        bucket = zlib.crc32(guid.encode("utf-8", "surrogatepass")) % SESSION_BUCKETS
-    yield pd.DataFrame(
-        {
-            "guid": [guid] * len(changed),
-            "session_start": [m[0] for m in changed],
-            "session_end": [m[1] for m in changed],
-            "events": [m[2] for m in changed],
-            "campaigns": [len(m[3]) for m in changed],
-            "bucket": [bucket] * len(changed),
-        }
-    )
 
 
 def session_updates(rows: DataFrame) -> DataFrame:
-    """Changed user sessions per trigger, with open and closed sessions of
-    every user kept as streaming state (``applyInPandasWithState``)."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    """The user sessions that a trigger changed, with every session kept as state.
 
+    Spark merges new events into the stored sessions, late events included.
+    Without a watermark it can only return all sessions (output mode
+    "complete"); those without an event of the current trigger are left out.
+    """
     ok = F.col("guid").isNotNull() & (F.col("guid") != "") & valid_epoch(F.col("time_log"))
-    events = rows.where(ok).select("guid", "time_log", "campaign")
-    changed = events.groupBy("guid").applyInPandasWithState(
-        _merge_sessions, SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+    events = rows.where(ok).select(
+        "guid", event_time(F.col("time_log")).alias("time"), "campaign", F.current_timestamp().alias("trigger")
+    )
+    # An event exactly one gap after the last would still join Spark's session; times are whole seconds.
+    session = F.session_window("time", f"{SESSION_GAP_SECONDS - 1} seconds")
+    sessions = events.groupBy("guid", session).agg(
+        F.max("time").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.size(F.collect_set("campaign")).cast("long").alias("campaigns"),
+        F.max("trigger").alias("trigger"),
+    )
+    # Later than now if the clock was set back.
+    changed = sessions.where(F.col("trigger") >= F.current_timestamp())
+    bucket = F.pmod(F.crc32("guid"), F.lit(SESSION_BUCKETS)).cast("int")
+    return changed.select(
+        "guid", F.col("session_window.start").alias("session_start"), "session_end", "events", "campaigns",
+        bucket.alias("bucket"),
     )
-    # Spark's timestamps hold all years from 1 to 9999, those of pandas don't.
-    times = {c: F.timestamp_seconds(c) for c in ("session_start", "session_end")}
-    return changed.withColumns(times)
 
 
 def _sessions_superseded(existing: DataFrame, changed: DataFrame) -> DataFrame:
@@ -149,10 +107,10 @@ def _sessions_superseded(existing: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 VIEWS = {
-    "engagement_totals": (engagement_totals, "date", ["date", "campaign"], None),
-    "hourly_engagement": (hourly_engagement, "day", ["window_start", "campaign"], None),
-    "user_sessions": (session_updates, "bucket", ["guid", "session_start"], _sessions_superseded),
-    "reach": (reach_sketches, "date", ["date", "campaign"], None),
+    "engagement_totals": (engagement_totals, "date", ["date", "campaign"], None, "update"),
+    "hourly_engagement": (hourly_engagement, "day", ["window_start", "campaign"], None, "update"),
+    "user_sessions": (session_updates, "bucket", ["guid", "session_start"], _sessions_superseded, "complete"),
+    "reach": (reach_sketches, "date", ["date", "campaign"], None, "update"),
 }
 
 
@@ -160,10 +118,10 @@ def start_stateful_view(
     records: DataFrame, view: str, out_path: str, checkpoint: str, trigger: str = HOURLY
 ) -> StreamingQuery:
     """Start one stateful view of a record stream, merging changes into ``out_path``."""
-    build, part_col, keys, superseded = VIEWS[view]
+    build, part_col, keys, superseded, mode = VIEWS[view]
     result = build(lake_rows(records))
     writer = (
-        result.writeStream.outputMode("update")
+        result.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, _id: merge_changed_rows(df, out_path, part_col, keys, superseded))
     )

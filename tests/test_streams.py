@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -179,3 +180,47 @@ def test_late_event_merges_two_sessions(spark, tmp_path):
         q.awaitTermination()
         results.append(sorted((r.events, r.campaigns) for r in spark.read.parquet(out).collect()))
     assert results == [[(1, 1), (1, 1)], [(3, 3)]]
+
+
+def _plain_sessions(events):
+    """(guid, first, last, events, campaigns) of each session, from (guid, time, campaign)."""
+    found = []
+    for guid, time, campaign in sorted((e for e in events if e[0] and e[1] is not None), key=lambda e: e[:2]):
+        if not -62135596800 <= time <= 253402300799:
+            continue
+        if not found or found[-1][0] != guid or time - found[-1][2] >= 1800:
+            found.append([guid, time, time, 0, set()])
+        found[-1][2] = time
+        found[-1][3] += 1
+        found[-1][4] |= {campaign} - {None}
+    return [(*session[:4], len(session[4])) for session in found]
+
+
+def test_sessions_over_several_batches(spark, tmp_path):
+    from clickwise.schema import EVENT_COLUMNS, MESSAGE_SCHEMA
+
+    # Made-up records: gaps around half an hour, equal times, years 1 and 9999, missing users, campaigns and values.
+    rng = random.Random(5)
+    times = [1796000000 + 1799 * a + 1800 * b + c for a in range(4) for b in range(3) for c in (0, 0, 1)]
+    events = [(g, t, c) for g in ("a", "A", "é", "") for t, c in zip(times, rng.choices(["1", "2", "", "3"], k=len(times)))]
+    events += [("a", t, "1") for t in (-62135596800, 253402300799, 253402300798, 1796000000000, "x")]
+    rng.shuffle(events)
+    records = []
+    for offset, (guid, time, campaign) in enumerate(events):
+        fields = ["0"] * len(EVENT_COLUMNS)
+        fields[0], fields[6], fields[11] = str(time), guid, campaign
+        records.append(("adlog.events", 0, offset, dt.datetime(2026, 11, 29), None, "\t".join(fields).encode()))
+    records.append(("adlog.events", 1, 0, dt.datetime(2026, 11, 29), None, None))
+    for part in (records[:50], records[40:90], records[:5], records[80:]):  # some come again
+        spark.createDataFrame(part, MESSAGE_SCHEMA).write.mode("append").parquet(f"{tmp_path}/in")
+        stateful.start_stateful_view(
+            stream_messages(spark, f"{tmp_path}/in"), "user_sessions", f"{tmp_path}/out", f"{tmp_path}/checkpoint", AVAILABLE_NOW
+        ).awaitTermination()
+    parsed = parse_records(spark.createDataFrame(records, MESSAGE_SCHEMA), "UTC").select("guid", "time_log", "campaign").collect()
+    got = spark.read.parquet(f"{tmp_path}/out").select("guid", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "events", "campaigns")
+    assert_same_rows(got.collect(), _plain_sessions(map(tuple, parsed)), "sessions")
+
+
+def test_sessions_are_merged_without_python(spark, sf_small):
+    rows = stateful.lake_rows(stream_messages(spark, f"{sf_small}/ad_messages.parquet"))
+    assert "Pandas" not in stateful.session_updates(rows)._jdf.queryExecution().analyzed().toString()
