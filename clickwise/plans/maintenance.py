@@ -176,10 +176,12 @@ def erase_users(spark: SparkSession, lake_path: str, requests: DataFrame, log_pa
     ids = reqs.where(F.col("matched_id") != "").select("matched_id").distinct()
     keyed = read_lake_folder(spark, lake_path).withColumn("matched_id", F.lower(F.col("guid")))
     staged = scratch_dir(spark, "erasure_matches")
-    keyed.join(ids, "matched_id", "left_semi").groupBy("matched_id", *PARTITION_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n")
-    ).write.parquet(staged)
-    matches = spark.read.parquet(staged)
+    # Rows per user and day; those of all users who stay have no ``erased_id``.
+    keyed.join(ids.withColumn("erased_id", F.col("matched_id")), "matched_id", "left").groupBy(
+        "erased_id", *PARTITION_COLUMNS
+    ).agg(F.count(F.lit(1)).alias("n")).write.parquet(staged)
+    per_day = spark.read.parquet(staged)
+    matches, staying = per_day.where("erased_id IS NOT NULL"), per_day.where("erased_id IS NULL")
 
     planned, done = f"{log_path}/planned", f"{log_path}/done"
     request = ["request_id", "matched_id"]
@@ -188,7 +190,7 @@ def erase_users(spark: SparkSession, lake_path: str, requests: DataFrame, log_pa
         .join(read_if_present(spark, done, ERASURE_LOG), request, "left_anti")
         .groupBy(*request).agg(F.max("rows_deleted").alias("before"))
     )
-    counts = matches.groupBy("matched_id").agg(F.sum("n").alias("now"))
+    counts = matches.groupBy(F.col("erased_id").alias("matched_id")).agg(F.sum("n").alias("now"))
     report_path = scratch_dir(spark, "erasure_report")
     reqs.join(counts, "matched_id", "left").join(interrupted, request, "left").select(
         "request_id", "guid", "matched_id",
@@ -199,7 +201,7 @@ def erase_users(spark: SparkSession, lake_path: str, requests: DataFrame, log_pa
 
     kept = _in_partitions(keyed, matches).join(ids, "matched_id", "left_anti").select(*LAKE_COLUMNS)
     # Day folders: one entry per day.
-    days = [{tuple(r) for r in df.select(*PARTITION_COLUMNS).distinct().collect()} for df in (matches, kept)]
+    days = [{tuple(r) for r in df.select(*PARTITION_COLUMNS).distinct().collect()} for df in (matches, staying)]
     replace_partitions(spark, kept, lake_path)
     data_schema = T.StructType([f for f in LAKE_SCHEMA.fields if f.name not in PARTITION_COLUMNS])
     for part in days[0] - days[1]:

@@ -238,6 +238,33 @@ def test_erasure_empties_a_partition_of_only_erased_rows(spark, tmp_path):
     assert [(r.guid, r.day) for r in left] == [("stays", 2)]
 
 
+def test_erasure_reads_each_lake_row_twice(spark, tmp_path, monkeypatch):
+    """Once to count the rows of each user and day, once to rewrite the days."""
+    from clickwise.schema import LAKE_SCHEMA
+
+    # Made-up lake: users in other letter case, missing and blank ones, repeated rows, and a day without a date.
+    users = [("GONE", 1), ("gone", 1), (None, 2), ("", 2), ("Gone", 2), ("Gone", 2), ("stays", 3), ("gone", None), (None, None)]
+    base = {c: None for c in LAKE_COLUMNS} | {"year": 2026, "month": 1}
+    lake, read, seen = str(tmp_path / "lake"), M.read_lake_folder, spark.sparkContext.accumulator(0)
+    spark.createDataFrame([tuple((base | {"guid": g, "day": d})[c] for c in LAKE_COLUMNS) for g, d in users], LAKE_SCHEMA).write.partitionBy(
+        *PARTITION_COLUMNS
+    ).parquet(lake)
+
+    @F.udf("boolean")
+    def count(_):
+        seen.add(1)
+        return True
+
+    monkeypatch.setattr(M, "read_lake_folder", lambda *args: read(*args).where(count("guid")))
+    requests = spark.createDataFrame([(1, " Gone\t"), (2, "gone"), (3, " "), (4, "nobody")], "request_id long, guid string")
+    report = M.erase_users(spark, lake, requests, str(tmp_path / "log")).collect()
+    assert sorted((r.request_id, r.rows_deleted) for r in report) == [(1, 5), (2, 5), (3, 0), (4, 0)]
+    left = [(r.guid, r.day) for r in read(spark, lake).collect()]
+    assert sorted(left, key=str) == sorted([(None, 2), ("", 2), ("stays", 3), (None, None)], key=str)
+    # Day 3 holds no match and is left alone.
+    assert seen.value == len(users) + len(users) - 1
+
+
 def test_batch_report_files_are_sorted_semicolon_csv(spark, sf_small, tmp_path):
     from clickwise.plans.daily_reports import run_batch_reports
 
